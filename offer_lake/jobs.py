@@ -13,8 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offer_lake import session
 from offer_lake.operators import captures as C
+from offer_lake.operators import details as D
 from offer_lake.operators import gold as G
+from offer_lake.operators import history as Hs
 from offer_lake.operators import offers as O
+from offer_lake.operators import search as S
+from offer_lake.operators import similarity as Sim
+from offer_lake.operators import technologies as Tech
 from offer_lake.sources import tables as T
 
 
@@ -192,3 +197,125 @@ def experience_by_keyword(spark, folder):
 
 def offer_skills(spark, folder):
     return G.offer_skills(_silver(spark, folder))
+
+
+# --- technologies --------------------------------------------------------
+
+
+
+def _matches(spark, folder, silver):
+    return Tech.extract_technologies(silver, T.tech_terms(spark, folder))
+
+
+def extract_technologies(spark, folder):
+    return _matches(spark, folder, _silver(spark, folder))
+
+
+def skill_source_coverage(spark, folder):
+    silver = _silver(spark, folder)
+    return Tech.skill_source_coverage(silver, _matches(spark, folder, silver))
+
+
+def technology_demand_by_keyword(spark, folder):
+    captures = _captures(spark, folder)
+    silver = O.silver_offers(captures)
+    return Tech.technology_demand_by_keyword(O.offer_query_map(captures), _matches(spark, folder, silver))
+
+
+def technology_weekly_trend(spark, folder):
+    captures = _captures(spark, folder)
+    silver = O.silver_offers(captures)
+    return Tech.technology_weekly_trend(O.sightings(captures), _matches(spark, folder, silver))
+
+
+def technology_cooccurrence(spark, folder):
+    return Tech.technology_cooccurrence(_matches(spark, folder, _silver(spark, folder)))
+
+
+def salary_by_technology(spark, folder):
+    silver = _silver(spark, folder)
+    return Tech.salary_by_technology(silver, _matches(spark, folder, silver))
+
+
+# --- search --------------------------------------------------------------
+
+def search_offers(spark, folder):
+    captures = _captures(spark, folder)
+    return S.search_offers(captures, O.silver_offers(captures))
+
+
+def search_smoke_count(spark, folder):
+    return S.search_smoke_count(_silver(spark, folder))
+
+
+def search_parity(spark, folder):
+    captures = _captures(spark, folder)
+    return S.search_parity(captures, O.sightings(captures), O.silver_offers(captures))
+
+
+# --- history and profiling ------------------------------------------------
+
+def _sightings(spark, folder):
+    return O.sightings(_captures(spark, folder))
+
+
+def offer_lifecycle(spark, folder):
+    captures = _captures(spark, folder)
+    return Hs.offer_lifecycle(O.sightings(captures), O.silver_offers(captures))
+
+
+def daily_new_and_removed_offers(spark, folder):
+    return Hs.daily_new_and_removed_offers(_sightings(spark, folder))
+
+
+def offer_version_history(spark, folder):
+    return Hs.offer_version_history(_sightings(spark, folder))
+
+
+def rank_stability(spark, folder):
+    return Hs.rank_stability(_sightings(spark, folder))
+
+
+def data_quality_daily(spark, folder):
+    return Hs.data_quality_daily(_sightings(spark, folder), T.occupation_codes(spark, folder))
+
+
+def schema_drift_daily(spark, folder):
+    return Hs.schema_drift_daily(_sightings(spark, folder))
+
+
+def profile_fields(spark, folder):
+    return Hs.profile_fields(_sightings(spark, folder))
+
+
+def approx_distinct_offers_by_keyword_day(spark, folder):
+    return Hs.approx_distinct_offers_by_keyword_day(_sightings(spark, folder))
+
+
+# --- detail records -------------------------------------------------------
+
+def compare_details(spark, folder):
+    return D.compare_details(_silver(spark, folder), T.offer_details(spark, folder))
+
+
+def detail_refresh_queue(spark, folder):
+    return D.detail_refresh_queue(_silver(spark, folder), T.offer_details(spark, folder))
+
+
+def enrich_offers_with_details(spark, folder):
+    return D.enrich_offers_with_details(_silver(spark, folder), T.offer_details(spark, folder))
+
+
+# --- similarity -----------------------------------------------------------
+
+def repost_groups(spark, folder):
+    return Sim.repost_groups(_silver(spark, folder))
+
+
+def near_duplicate_offers(spark, folder):
+    return Sim.near_duplicate_offers(_silver(spark, folder))
+
+
+def distinctive_terms_by_keyword(spark, folder):
+    captures = _captures(spark, folder)
+    return Sim.distinctive_terms_by_keyword(O.offer_query_map(captures), O.silver_offers(captures))
