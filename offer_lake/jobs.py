@@ -20,6 +20,8 @@ from offer_lake.operators import offers as O
 from offer_lake.operators import search as S
 from offer_lake.operators import similarity as Sim
 from offer_lake.operators import technologies as Tech
+from offer_lake.plans import bronze as B
+from offer_lake.plans import landing_writer as LW
 from offer_lake.sources import tables as T
 
 
@@ -201,8 +203,6 @@ def offer_skills(spark, folder):
 
 # --- technologies --------------------------------------------------------
 
-
-
 def _matches(spark, folder, silver):
     return Tech.extract_technologies(silver, T.tech_terms(spark, folder))
 
@@ -319,3 +319,45 @@ def near_duplicate_offers(spark, folder):
 def distinctive_terms_by_keyword(spark, folder):
     captures = _captures(spark, folder)
     return Sim.distinctive_terms_by_keyword(O.offer_query_map(captures), O.silver_offers(captures))
+
+
+# --- landing and bronze ---------------------------------------------------
+
+BRONZE_COLUMNS_OUT = [
+    "raw_directory_path", "offer_id", "search_date", "query", "range", "source", "saved_at", "payload",
+]
+
+
+def land_captures(spark, folder):
+    """Land every capture into a new landing tree; one row per directory written."""
+    root = session.new_work_dir(spark, "landing")
+    return LW.land_captures(_captures(spark, folder), root)
+
+
+def ingest_run_report(spark, folder):
+    """Land the captures, then report batches and offers per day and keyword."""
+    return LW.run_report(land_captures(spark, folder))
+
+
+def _collect(spark, folder):
+    work = session.new_work_dir(spark, "collect")
+    root = f"{work}/landing"
+    LW.land_captures(_captures(spark, folder), root)
+    table = f"bronze_{work.rsplit('-', 1)[-1]}.offers"
+    rejected = B.load_bronze(spark, root, table, f"{work}/lake", strict=False, zone_depth=0)
+    rejected.write.mode("overwrite").parquet(f"{work}/rejected_batches")
+    return work, table
+
+
+def collect_to_bronze(spark, folder):
+    """Land the captures and load the tree into a new bronze table."""
+    _, table = _collect(spark, folder)
+    return spark.table(table).select(*BRONZE_COLUMNS_OUT)
+
+
+def export_bronze_jsonl(spark, folder):
+    """Collect to bronze, export it as JSON lines per date, and read the export back."""
+    work, table = _collect(spark, folder)
+    out = f"{work}/export"
+    B.export_bronze_jsonl(spark.table(table), out)
+    return B.read_export(spark, out)
