@@ -106,3 +106,21 @@ def run_report(landed: DataFrame) -> DataFrame:
         F.count_if(F.col("status_code").isin(200, 206)).alias("n_ok"),
         F.max("status_code").alias("max_status"),
     )
+
+
+def bronze_rows(w: DataFrame) -> DataFrame:
+    """Bronze rows of freshly landed winners, without reading the files back.
+
+    Same rules as loading the landing tree: a directory whose capture has
+    an element without a string ``id`` is skipped whole.
+    """
+    e = w.select(
+        "batch_dir", "search_date", "query", "range", "saved_at",
+        F.posexplode(J.results(F.col("body"))).alias("position", "payload"),
+    ).withColumn("offer_id", J.string_id(F.col("payload")))
+    bad = e.groupBy("batch_dir").agg(F.bool_or(F.col("offer_id").isNull()).alias("bad"))
+    good = e.join(bad.where(~F.col("bad")).select("batch_dir"), "batch_dir", "left_semi")
+    return good.where(F.length("offer_id") > 0).select(
+        "batch_dir", F.col("position").cast("int").alias("position"), "offer_id", "search_date",
+        "query", "range", F.lit(SOURCE).alias("source"), "saved_at", "payload",
+    )
