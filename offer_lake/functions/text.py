@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Characters removed by ``clean``: ASCII whitespace, the no-break space and
 # the other Unicode space separators, as Python's str.strip would.
@@ -67,12 +68,12 @@ def fold_text(text: str | None) -> str | None:
     return _drop_marks(text.lower())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _slug_udf(queries: pd.Series) -> pd.Series:
     return queries.map(slug_text, na_action="ignore")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _fold_udf(texts: pd.Series) -> pd.Series:
     return texts.map(fold_text, na_action="ignore")
 
