@@ -5,6 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offer_lake import session
+
+
+def _slices(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
+    """Rows range partitioned on ``keys`` with their slice number.
+
+    Range bounds come from sampling at run time, so two evaluations could
+    cut different slices; the sliced rows are therefore written once to the
+    shared checkpoint folder and every later step reads the same slices.
+    """
+    spark = df.sparkSession
+    session.ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id()).checkpoint()
+
 
 def previous_in_group(
     df: DataFrame,
@@ -23,9 +38,7 @@ def previous_in_group(
     from a small per-slice summary.  ``order`` must make rows unique within
     a group.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *group, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = _slices(df, [*group, *order], partitions)
     local = Window.partitionBy("_slice", *group).orderBy(*order)
     with_lag = sliced.withColumn(out, F.lag(value).over(local)).withColumn(
         "_first", F.row_number().over(local) == 1
@@ -57,10 +70,7 @@ def rank_within(
     shifted by the row counts of the earlier slices of the same group.
     ``order`` must make rows unique within a group.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*group, *order]
-    sliced = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
+    sliced = _slices(df, [*group, *order], partitions)
     local = Window.partitionBy("_slice", *group).orderBy(*order)
     numbered = sliced.withColumn("_local", F.row_number().over(local) - 1)
     sizes = sliced.groupBy("_slice", *group).agg(F.count("*").alias("_size"))
