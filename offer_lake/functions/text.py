@@ -106,3 +106,13 @@ def range_start(col: Column | str) -> Column:
 def range_end(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.when(valid_range(c), F.substring_index(c, "-", -1).try_cast("bigint"))
+
+
+# DuckDB form of the slug, for reference SQL over the stored tables: strip
+# blanks, lower-case, blank runs to '_', keep letters, digits, '_' and '-',
+# remove accents.  ``{q}`` is the query expression.
+SLUG_SQL = (
+    "strip_accents(regexp_replace(regexp_replace(lower(regexp_replace({q}, "
+    "'^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')), '[\\s\\p{{Z}}]+', '_', 'g'), "
+    "'[^\\p{{L}}\\p{{N}}_-]', '', 'g'))"
+)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offer_lake.functions import http as H
 from offer_lake.functions import json as J
-from offer_lake.functions.text import range_start, slug, valid_range
+from offer_lake.functions.text import SLUG_SQL, slug, valid_range
 from offer_lake.operators.offers import sightings
 from offer_lake.operators.ordering import previous_in_group
 
@@ -322,3 +322,146 @@ def page_overwrite_diff(captures: DataFrame) -> DataFrame:
     return both.select(
         "batch_dir", "capture_id", "prev_capture_id", "offer_id", change.alias("change")
     ).where(F.col("change").isNotNull())
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+
+def _header_sql(name: str, headers: str = "response_headers") -> str:
+    return f"(list_filter({headers}, lambda h: lower(h.name) = '{name}'))[1].value"
+
+
+def _int_sql(expr: str) -> str:
+    return f"CASE WHEN regexp_matches({expr}, '^\\s*[+-]?[0-9]+\\s*$') THEN TRY_CAST(trim({expr}) AS INTEGER) END"
+
+
+_CR = _header_sql("content-range")
+_CR_PATTERN = "'^(?:\\w+ )?(\\d+)-(\\d+)(?:/(\\d+))?$'"
+
+
+def _cr_part(i: int) -> str:
+    return f"CASE WHEN regexp_matches({_CR}, {_CR_PATTERN}) THEN TRY_CAST(NULLIF(regexp_extract({_CR}, {_CR_PATTERN}, {i}), '') AS BIGINT) END"
+
+
+DISTINCT_CAPTURES_CTE = """
+cap AS (SELECT DISTINCT ON (capture_id) * FROM captures)"""
+
+RESULT_COUNT_SQL = (
+    "CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN "
+    "CASE WHEN json_type(body, '$.resultats') = 'ARRAY' THEN json_array_length(body, '$.resultats')::INTEGER "
+    "WHEN NOT list_contains(json_keys(body), 'resultats') THEN 0 END END"
+)
+
+CAPTURE_METADATA_SQL = "WITH " + DISTINCT_CAPTURES_CTE + f"""
+SELECT capture_id, 'offres_api' AS source, 'https://api.jobsearch.example/v2/offres/search' AS endpoint,
+       query, "range", status_code, {_CR} AS content_range, {_header_sql('accept-range')} AS accept_range,
+       {RESULT_COUNT_SQL} AS result_count, saved_at
+FROM cap"""
+
+HEADER_LOG_CTE = DISTINCT_CAPTURES_CTE + f""",
+log AS (
+  SELECT capture_id, query, saved_at, status_code,
+         {_cr_part(1)} AS first_pos, {_cr_part(2)} AS last_pos, {_cr_part(3)} AS total,
+         {_int_sql(_header_sql('accept-range'))} AS page_limit,
+         {_int_sql(_header_sql('x-ratelimit-burst-capacity-clientidlimiter'))} AS burst_capacity,
+         {_int_sql(_header_sql('x-ratelimit-remaining-clientidlimiter'))} AS remaining,
+         {_int_sql(_header_sql('x-ratelimit-replenish-rate-clientidlimiter'))} AS replenish_rate,
+         {_int_sql(_header_sql('x-ratelimit-requested-tokens-clientidlimiter'))} AS requested_tokens,
+         {SLUG_SQL.format(q='query')} AS slug
+  FROM cap
+)"""
+
+HEADER_LOG_SQL = "WITH " + HEADER_LOG_CTE + """
+SELECT capture_id, query, saved_at, status_code, first_pos, last_pos, total, page_limit,
+       burst_capacity, remaining, replenish_rate, requested_tokens
+FROM log"""
+
+CREDENTIAL_EXPOSURE_AUDIT_SQL = "WITH " + DISTINCT_CAPTURES_CTE + """,
+found AS (
+  SELECT capture_id,
+         len(list_filter(request_headers, lambda h: lower(h.name) = 'authorization')) > 0 AS has_auth_header,
+         COALESCE(len(list_filter(response_headers, lambda h: lower(h.name) = 'set-cookie')), 0)::INTEGER AS n_cookies,
+         COALESCE(regexp_matches(lower(url), 'bearer|access_token'), false) AS token_in_url
+  FROM cap
+)
+SELECT * FROM found WHERE has_auth_header OR n_cookies > 0 OR token_in_url"""
+
+CAPTURE_ERROR_RATE_SQL = "WITH " + DISTINCT_CAPTURES_CTE + """,
+flags AS (
+  SELECT search_date, status_code,
+         json_valid(body) AND json_type(body) = 'OBJECT' AS is_object,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.resultats') = 'ARRAY'
+              THEN json_array_length(body, '$.resultats') END AS n_results
+  FROM cap
+)
+SELECT search_date, count(*) AS n_captures,
+       count(*) FILTER (WHERE status_code >= 400) AS n_error,
+       count(*) FILTER (WHERE status_code = 204 OR n_results = 0) AS n_empty,
+       count(*) FILTER (WHERE status_code < 400 AND NOT COALESCE(is_object, false)) AS n_malformed,
+       count(*) FILTER (WHERE status_code < 400 AND COALESCE(is_object, false) AND n_results IS NULL) AS n_no_results
+FROM flags GROUP BY search_date"""
+
+RATE_LIMIT_PRESSURE_SQL = "WITH " + HEADER_LOG_CTE + """
+SELECT hour(saved_at AT TIME ZONE 'UTC')::INTEGER AS hour_utc, count(*) AS n_captures,
+       count(*) FILTER (WHERE status_code = 429) AS n_throttled,
+       (count(*) FILTER (WHERE status_code = 429))::DOUBLE / count(*) AS share_throttled,
+       min(remaining) AS min_remaining, avg(remaining) AS avg_remaining
+FROM log GROUP BY 1"""
+
+PAGE_LIMIT_STABILITY_SQL = "WITH " + HEADER_LOG_CTE + """
+SELECT slug, count(*) AS n_captures, min(page_limit) AS min_limit, max(page_limit) AS max_limit,
+       count(DISTINCT page_limit) AS n_distinct, count(*) FILTER (WHERE page_limit IS NULL) AS n_missing
+FROM log WHERE status_code IN (200, 206) GROUP BY slug"""
+
+TOTAL_DRIFT_SQL = "WITH " + HEADER_LOG_CTE + """,
+ordered AS (
+  SELECT slug, capture_id, saved_at, total,
+         lag(total) OVER (PARTITION BY slug ORDER BY saved_at, capture_id) AS prev_total
+  FROM log WHERE total IS NOT NULL
+)
+SELECT slug, capture_id, saved_at, total, prev_total, total - prev_total AS change,
+       hour(saved_at AT TIME ZONE 'UTC')::INTEGER AS hour_utc
+FROM ordered"""
+
+LANDING_PARTITIONS_SQL = "WITH " + DISTINCT_CAPTURES_CTE + f""",
+dirs AS (
+  SELECT capture_id, {SLUG_SQL.format(q='query')} AS slug,
+         CASE WHEN regexp_full_match("range", '[0-9]+-[0-9]+')
+              THEN 'offres_api/offres/search_date=' || strftime(search_date, '%Y-%m-%d') || '/query='
+                   || {SLUG_SQL.format(q='query')} || '/range=' || "range" END AS batch_dir
+  FROM cap
+)
+SELECT capture_id, slug, batch_dir,
+       CASE WHEN batch_dir IS NOT NULL THEN count(*) OVER (PARTITION BY batch_dir) END AS n_same_dir
+FROM dirs"""
+
+PLAN_PAGES_CTE = HEADER_LOG_CTE + """,
+latest AS (
+  SELECT l.search_date, l.slug, arg_max(l.total, (l.saved_at, l.capture_id)) AS total
+  FROM (SELECT c.search_date, g.* FROM log g JOIN cap c USING (capture_id)) l
+  WHERE l.total IS NOT NULL GROUP BY ALL
+),
+pages AS (
+  SELECT search_date, slug, total, unnest(range(0, total, 150)) AS page_start FROM latest WHERE total > 0
+),
+landed AS (
+  SELECT DISTINCT c.search_date, g.slug, c."range" FROM cap c JOIN log g USING (capture_id)
+  WHERE c.status_code IN (200, 206)
+),
+planned AS (
+  SELECT p.search_date, p.slug, p.page_start || '-' || least(p.page_start + 149, p.total - 1) AS "range",
+         p.page_start, p.total
+  FROM pages p
+),
+plan AS (
+  SELECT p.*, l."range" IS NOT NULL AS landed
+  FROM planned p LEFT JOIN landed l ON l.search_date = p.search_date AND l.slug = p.slug AND l."range" = p."range"
+)"""
+
+PLAN_PAGES_SQL = "WITH " + PLAN_PAGES_CTE + """
+SELECT search_date, slug, "range", page_start, total, landed FROM plan"""
+
+DAILY_CAPTURE_COMPLETENESS_SQL = "WITH " + PLAN_PAGES_CTE + """
+SELECT search_date, slug, count(*) AS pages_needed, count(*) FILTER (WHERE landed) AS pages_landed,
+       count(*) = count(*) FILTER (WHERE landed) AS complete, any_value(total) AS total
+FROM plan GROUP BY search_date, slug"""

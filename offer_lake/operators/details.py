@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offer_lake.functions.text import clean
+from offer_lake.operators.offers import SILVER_CTE
 
 
 def latest_details(details: DataFrame) -> DataFrame:
@@ -81,3 +82,16 @@ def enrich_offers_with_details(silver: DataFrame, details: DataFrame) -> DataFra
         clean(pick("nombrePostes")).try_cast("int").alias("positions"),
         F.when(newer, "detail").otherwise("search").alias("source"),
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+DETAIL_REFRESH_QUEUE_SQL = "WITH " + SILVER_CTE + """,
+fetched AS (SELECT offer_id, max(fetched_at) AS last_fetched_at FROM offer_details WHERE status_code = 200 GROUP BY offer_id),
+joined AS (
+  SELECT s.offer_id, s.date_updated, f.last_fetched_at,
+         CASE WHEN f.last_fetched_at IS NULL THEN 'never_fetched'
+              WHEN s.date_updated > f.last_fetched_at THEN 'stale' END AS reason
+  FROM silver s LEFT JOIN fetched f USING (offer_id)
+)
+SELECT * FROM joined WHERE reason IS NOT NULL"""

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offer_lake.functions.text import folded, slug, words
+from offer_lake.functions.text import SLUG_SQL, folded, slug, words
+from offer_lake.operators.offers import SIGHTINGS_CTE, SILVER_CTE
 
 
 def ratio(num: Column | str, den: Column | str) -> Column:
@@ -394,3 +395,155 @@ def offer_skills(silver: DataFrame) -> DataFrame:
         F.col("skill.libelle").alias("label"),
         F.col("skill.code").isNotNull().alias("is_coded"),
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+
+KEYWORD_OFFERS_CTE = SIGHTINGS_CTE + """,
+keyword_offers AS (
+  SELECT DISTINCT """ + SLUG_SQL.format(q="query") + """ AS keyword, offer_id FROM sightings
+)"""
+
+KEYWORD_OVERLAP_SQL = "WITH " + KEYWORD_OFFERS_CTE + """,
+per_offer AS (SELECT offer_id, count(*) AS n FROM keyword_offers GROUP BY offer_id)
+SELECT count(*) AS n_offers, count(*) FILTER (WHERE n >= 2) AS n_multi,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE n >= 2))::DOUBLE / count(*) END AS share
+FROM per_offer"""
+
+KEYWORD_JACCARD_MATRIX_SQL = "WITH " + KEYWORD_OFFERS_CTE + """,
+sizes AS (SELECT keyword, count(*) AS n FROM keyword_offers GROUP BY keyword),
+pairs AS (
+  SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, count(*) AS n_both
+  FROM keyword_offers a JOIN keyword_offers b ON a.offer_id = b.offer_id AND a.keyword < b.keyword
+  GROUP BY ALL
+)
+SELECT keyword_a, keyword_b, sa.n AS n_a, sb.n AS n_b, n_both, n_both::DOUBLE / (sa.n + sb.n - n_both) AS jaccard
+FROM pairs JOIN sizes sa ON sa.keyword = keyword_a JOIN sizes sb ON sb.keyword = keyword_b"""
+
+SALARY_LABEL_SQL = "NULLIF(trim(payload -> 'salaire' ->> 'libelle'), '')"
+SALARY_RAW_SQL = f"COALESCE({SALARY_LABEL_SQL}, NULLIF(trim(payload -> 'salaire' ->> 'commentaire'), ''))"
+SALARY_PATTERN_SQL = "'^(Annuel|Mensuel|Horaire) de ([0-9]+(?:\\.[0-9]+)?) Euros(?: à ([0-9]+(?:\\.[0-9]+)?) Euros)?(?: sur ([0-9]+(?:\\.[0-9]+)?) mois)?$'"
+
+SALARY_INFO_SQL = "WITH " + SILVER_CTE + f"""
+SELECT offer_id, {SALARY_RAW_SQL} AS salary_raw, {SALARY_RAW_SQL} IS NOT NULL AS has_salary_info FROM silver"""
+
+SALARY_RANGES_CTE = SILVER_CTE + f""",
+ranges AS (
+  SELECT offer_id, rome_code, postcode,
+         regexp_extract({SALARY_LABEL_SQL}, {SALARY_PATTERN_SQL}, 1) AS period,
+         TRY_CAST(regexp_extract({SALARY_LABEL_SQL}, {SALARY_PATTERN_SQL}, 2) AS DECIMAL(12,2)) AS min_amount,
+         TRY_CAST(COALESCE(NULLIF(regexp_extract({SALARY_LABEL_SQL}, {SALARY_PATTERN_SQL}, 3), ''),
+                           regexp_extract({SALARY_LABEL_SQL}, {SALARY_PATTERN_SQL}, 2)) AS DECIMAL(12,2)) AS max_amount,
+         TRY_CAST(NULLIF(regexp_extract({SALARY_LABEL_SQL}, {SALARY_PATTERN_SQL}, 4), '') AS DECIMAL(5,2)) AS months
+  FROM silver WHERE regexp_matches({SALARY_LABEL_SQL}, {SALARY_PATTERN_SQL})
+),
+annual AS (
+  SELECT *, ((min_amount + max_amount) / 2)::DOUBLE AS midpoint FROM ranges WHERE period = 'Annuel'
+)"""
+
+SALARY_RANGES_SQL = "WITH " + SALARY_RANGES_CTE + """
+SELECT offer_id, period, min_amount, max_amount, months FROM ranges"""
+
+SALARY_COVERAGE_SQL = "WITH " + SALARY_RANGES_CTE + f"""
+SELECT count(*) AS n_offers,
+       count(*) FILTER (WHERE {SALARY_RAW_SQL} IS NOT NULL) AS n_text,
+       (SELECT count(*) FROM ranges) AS n_parsed,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE {SALARY_RAW_SQL} IS NOT NULL))::DOUBLE / count(*) END AS share_text,
+       CASE WHEN count(*) > 0 THEN (SELECT count(*) FROM ranges)::DOUBLE / count(*) END AS share_parsed
+FROM silver"""
+
+COMPANY_COVERAGE_SQL = "WITH " + SILVER_CTE + """
+SELECT count(*) AS n_offers, count(company_name) AS n_named,
+       CASE WHEN count(*) > 0 THEN count(company_name)::DOUBLE / count(*) END AS share
+FROM silver"""
+
+SALARY_BY_ROME_CODE_SQL = "WITH " + SALARY_RANGES_CTE + """
+SELECT a.rome_code, o.label, count(*) AS n_offers, min(min_amount)::DOUBLE AS min_pay,
+       max(max_amount)::DOUBLE AS max_pay, avg(midpoint) AS avg_mid, median(midpoint) AS median_mid
+FROM annual a LEFT JOIN occupation_codes o ON o.rome_code = a.rome_code
+GROUP BY a.rome_code, o.label"""
+
+DEPARTMENT_SQL = (
+    "CASE WHEN regexp_matches(postcode, '^[0-9]{5}$') THEN "
+    "CASE WHEN regexp_matches(postcode, '^9[78]') THEN substr(postcode, 1, 3) ELSE substr(postcode, 1, 2) END END"
+)
+
+OFFERS_BY_DEPARTMENT_SQL = "WITH " + SILVER_CTE + f""",
+counts AS (SELECT {DEPARTMENT_SQL} AS dept_code, count(*) AS n_offers FROM silver GROUP BY 1)
+SELECT c.dept_code, d.dept_name, COALESCE(d.in_idf, false) AS in_idf, c.n_offers
+FROM counts c LEFT JOIN departments d ON d.dept_code = c.dept_code"""
+
+OFFERS_BY_DEPARTMENT_IDF_SQL = "WITH " + SILVER_CTE + f""",
+counts AS (SELECT {DEPARTMENT_SQL} AS dept_code, count(*) AS n FROM silver GROUP BY 1),
+idf AS (
+  SELECT d.dept_code, d.dept_name, COALESCE(c.n, 0) AS n_offers
+  FROM departments d LEFT JOIN counts c ON c.dept_code = d.dept_code WHERE d.in_idf
+)
+SELECT dept_code, dept_name, n_offers,
+       CASE WHEN sum(n_offers) OVER () > 0 THEN n_offers::DOUBLE / sum(n_offers) OVER () END AS share
+FROM idf"""
+
+SALARY_BY_DEPARTMENT_SQL = "WITH " + SALARY_RANGES_CTE + f""",
+by_dept AS (
+  SELECT {DEPARTMENT_SQL} AS dept_code, count(*) AS n_offers, avg(midpoint) AS avg_mid, median(midpoint) AS median_mid
+  FROM annual GROUP BY 1
+)
+SELECT b.dept_code, b.n_offers, b.avg_mid, b.median_mid, COALESCE(d.in_idf, false) AS in_idf
+FROM by_dept b LEFT JOIN departments d ON d.dept_code = b.dept_code"""
+
+OFFERS_NEAR_POINT_SQL = "WITH " + SILVER_CTE + """,
+located AS (
+  SELECT offer_id, postcode,
+         TRY_CAST(trim(payload -> 'lieuTravail' ->> 'latitude') AS DOUBLE) AS lat,
+         TRY_CAST(trim(payload -> 'lieuTravail' ->> 'longitude') AS DOUBLE) AS lon
+  FROM silver
+),
+dist AS (
+  SELECT offer_id, postcode,
+         2 * 6371.0 * asin(sqrt(least(1.0,
+           pow(sin(radians(lat - 48.8566) / 2), 2)
+           + cos(radians(lat)) * cos(radians(48.8566)) * pow(sin(radians(lon - 2.3522) / 2), 2)))) AS distance_km
+  FROM located WHERE lat IS NOT NULL AND lon IS NOT NULL
+)
+SELECT offer_id, distance_km, postcode FROM dist WHERE distance_km <= 20.0"""
+
+DEPARTMENT_CONTRACT_ROLLUP_SQL = "WITH " + SILVER_CTE + f""",
+base AS (SELECT {DEPARTMENT_SQL} AS dept_code, contract_type FROM silver)
+SELECT CASE grouping(dept_code, contract_type) WHEN 0 THEN 'cell' WHEN 1 THEN 'department' ELSE 'total' END AS level,
+       dept_code, contract_type, count(*) AS n_offers
+FROM base GROUP BY ROLLUP (dept_code, contract_type)"""
+
+ROME_PROFILE_SQL = "WITH " + SILVER_CTE + """,
+counts AS (SELECT rome_code, count(*) AS n_offers FROM silver GROUP BY rome_code)
+SELECT c.rome_code, o.label, COALESCE(o.is_target, false) AS is_target, c.n_offers
+FROM counts c LEFT JOIN occupation_codes o ON o.rome_code = c.rome_code"""
+
+OFFER_SKILLS_SQL = "WITH " + SILVER_CTE + """,
+skills AS (
+  SELECT offer_id,
+         unnest(CAST(json_extract(payload, '$.competences') AS JSON[])) AS skill,
+         generate_subscripts(CAST(json_extract(payload, '$.competences') AS JSON[]), 1) - 1 AS position
+  FROM silver WHERE json_type(payload, '$.competences') = 'ARRAY'
+)
+SELECT offer_id, position::INTEGER AS position, NULLIF(trim(skill ->> 'code'), '') AS code,
+       NULLIF(trim(skill ->> 'libelle'), '') AS label, NULLIF(trim(skill ->> 'code'), '') IS NOT NULL AS is_coded
+FROM skills"""
+
+CONTRACT_MIX_BY_KEYWORD_SQL = "WITH " + KEYWORD_OFFERS_CTE.replace(SIGHTINGS_CTE, SILVER_CTE) + """,
+joined AS (SELECT k.keyword, k.offer_id, s.contract_type FROM keyword_offers k JOIN silver s USING (offer_id)),
+cells AS (SELECT keyword, contract_type, count(*) AS n_offers FROM joined GROUP BY ALL),
+totals AS (SELECT keyword, count(*) AS n FROM joined GROUP BY keyword)
+SELECT c.keyword, c.contract_type, c.n_offers, c.n_offers::DOUBLE / t.n AS share
+FROM cells c JOIN totals t USING (keyword)"""
+
+EMPLOYER_TOP_OFFERS_SQL = "WITH " + KEYWORD_OFFERS_CTE.replace(SIGHTINGS_CTE, SILVER_CTE) + """,
+counts AS (SELECT company_name AS employer, count(*) AS n_offers FROM silver WHERE company_name IS NOT NULL GROUP BY 1),
+top AS (SELECT * FROM counts ORDER BY n_offers DESC, employer LIMIT 20),
+kw AS (
+  SELECT s.company_name AS employer, count(DISTINCT k.keyword) AS n_keywords
+  FROM silver s JOIN keyword_offers k USING (offer_id) GROUP BY 1
+)
+SELECT (row_number() OVER (ORDER BY n_offers DESC, employer))::INTEGER AS rank, t.employer, t.n_offers,
+       COALESCE(kw.n_keywords, 0) AS n_keywords
+FROM top t LEFT JOIN kw USING (employer)"""

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offer_lake.functions.text import clean, range_start, slug, valid_range
+from offer_lake.functions.text import SLUG_SQL, clean, range_start, slug, valid_range
 from offer_lake.operators.gold import ratio
-from offer_lake.operators.offers import instant
+from offer_lake.operators.offers import SIGHTINGS_CTE, SILVER_CTE, instant
 
 
 def with_keyword(sights: DataFrame) -> DataFrame:
@@ -173,3 +173,77 @@ def approx_distinct_offers_by_keyword_day(sights: DataFrame, lg_k: int = 14) ->
     return kw.groupBy("keyword", "search_date").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("offer_id", lg_k)).alias("approx_offers")
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+KEYWORD_SIGHTINGS_CTE = SILVER_CTE + """,
+kw_sightings AS (SELECT *, """ + SLUG_SQL.format(q="query") + """ AS keyword FROM sightings)"""
+
+OFFER_LIFECYCLE_SQL = "WITH " + KEYWORD_SIGHTINGS_CTE + """
+SELECT k.offer_id, min(k.search_date) AS first_date, max(k.search_date) AS last_date,
+       count(DISTINCT k.search_date) AS n_days,
+       (date_diff('day', min(k.search_date), max(k.search_date)) + 1)::INTEGER AS span_days,
+       count(DISTINCT k.keyword) AS n_keywords, any_value(s.date_created) AS created
+FROM kw_sightings k JOIN silver s USING (offer_id)
+GROUP BY k.offer_id"""
+
+DAILY_NEW_AND_REMOVED_OFFERS_SQL = "WITH " + KEYWORD_SIGHTINGS_CTE + """,
+seen AS (SELECT DISTINCT keyword, search_date, offer_id FROM kw_sightings),
+days AS (
+  SELECT keyword, search_date, lag(search_date) OVER (PARTITION BY keyword ORDER BY search_date) AS prev_date
+  FROM (SELECT DISTINCT keyword, search_date FROM seen)
+),
+firsts AS (SELECT keyword, offer_id, min(search_date) AS first_date FROM seen GROUP BY ALL)
+SELECT d.keyword, d.search_date,
+       (SELECT count(*) FROM seen s WHERE s.keyword = d.keyword AND s.search_date = d.search_date) AS n_seen,
+       (SELECT count(*) FROM firsts f WHERE f.keyword = d.keyword AND f.first_date = d.search_date) AS n_new,
+       (SELECT count(*) FROM seen p WHERE p.keyword = d.keyword AND p.search_date = d.prev_date
+          AND NOT EXISTS (SELECT 1 FROM seen c WHERE c.keyword = d.keyword AND c.search_date = d.search_date
+                          AND c.offer_id = p.offer_id)) AS n_gone
+FROM days d"""
+
+OFFER_VERSION_HISTORY_SQL = "WITH " + SIGHTINGS_CTE + """,
+versions AS (
+  SELECT offer_id, TRY_CAST(trim(payload ->> 'dateActualisation') AS TIMESTAMPTZ) AS valid_from,
+         min(saved_at) AS first_seen, count(DISTINCT capture_id) AS n_sightings
+  FROM sightings WHERE TRY_CAST(trim(payload ->> 'dateActualisation') AS TIMESTAMPTZ) IS NOT NULL
+  GROUP BY ALL
+)
+SELECT offer_id, valid_from, lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current,
+       first_seen, n_sightings
+FROM versions WINDOW w AS (PARTITION BY offer_id ORDER BY valid_from)"""
+
+RANK_STABILITY_SQL = "WITH " + KEYWORD_SIGHTINGS_CTE + """
+SELECT keyword, offer_id, count(DISTINCT capture_id) AS n_captures,
+       min(TRY_CAST(split_part("range", '-', 1) AS BIGINT) + position) AS min_pos,
+       max(TRY_CAST(split_part("range", '-', 1) AS BIGINT) + position) AS max_pos,
+       min(search_date) AS first_date, max(search_date) AS last_date
+FROM kw_sightings WHERE regexp_full_match("range", '[0-9]+-[0-9]+')
+GROUP BY keyword, offer_id"""
+
+DATA_QUALITY_DAILY_SQL = "WITH " + SIGHTINGS_CTE + """,
+latest AS (
+  SELECT search_date, offer_id, arg_max(payload, (saved_at, -capture_id)) AS payload
+  FROM sightings GROUP BY ALL
+),
+facts AS (
+  SELECT search_date,
+         COALESCE(NULLIF(trim(payload -> 'salaire' ->> 'libelle'), ''), NULLIF(trim(payload -> 'salaire' ->> 'commentaire'), '')) IS NOT NULL AS salary,
+         NULLIF(trim(payload -> 'entreprise' ->> 'nom'), '') IS NOT NULL AS named,
+         NULLIF(trim(payload -> 'lieuTravail' ->> 'codePostal'), '') IS NOT NULL AS postcode,
+         NULLIF(trim(payload ->> 'romeCode'), '') IN (SELECT rome_code FROM occupation_codes WHERE is_target) AS target
+  FROM latest
+)
+SELECT search_date, count(*) AS n_offers,
+       count(*) FILTER (WHERE salary)::DOUBLE / count(*) AS share_salary,
+       count(*) FILTER (WHERE named)::DOUBLE / count(*) AS share_named,
+       count(*) FILTER (WHERE postcode)::DOUBLE / count(*) AS share_postcode,
+       count(*) FILTER (WHERE COALESCE(target, false))::DOUBLE / count(*) AS share_target_code
+FROM facts GROUP BY search_date"""
+
+SCHEMA_DRIFT_DAILY_SQL = "WITH " + SIGHTINGS_CTE + """,
+keys AS (SELECT search_date, unnest(json_keys(payload)) AS field FROM sightings)
+SELECT field, min(search_date) AS first_date, max(search_date) AS last_date,
+       count(DISTINCT search_date) AS n_days, count(*) AS n_sightings
+FROM keys GROUP BY field"""

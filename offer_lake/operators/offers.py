@@ -222,3 +222,70 @@ def offer_query_map(captures: DataFrame) -> DataFrame:
     return sightings(captures).select(
         "offer_id", F.col("query").alias("source_query"), "search_date", "range"
     ).distinct()
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+# The same definitions written as plain SQL over the stored tables; tests
+# compare the Spark jobs with them.
+
+SIGHTINGS_CTE = """
+cap AS (
+  SELECT DISTINCT ON (capture_id) capture_id, query, "range", search_date, saved_at, status_code, body
+  FROM captures
+),
+elem AS (
+  SELECT capture_id, query, "range", search_date, saved_at, status_code,
+         unnest(CAST(json_extract(body, '$.resultats') AS JSON[])) AS element,
+         generate_subscripts(CAST(json_extract(body, '$.resultats') AS JSON[]), 1) - 1 AS position
+  FROM cap
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.resultats') = 'ARRAY'
+),
+sightings AS (
+  SELECT capture_id, query, "range", search_date, saved_at, status_code,
+         element ->> 'id' AS offer_id, min(position) AS position, arg_min(element, position) AS payload
+  FROM elem
+  WHERE json_type(element) = 'OBJECT' AND json_type(element, '$.id') = 'VARCHAR'
+    AND length(element ->> 'id') > 0
+  GROUP BY ALL
+)"""
+
+SILVER_CTE = SIGHTINGS_CTE + """,
+ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY offer_id ORDER BY
+             TRY_CAST(trim(payload ->> 'dateActualisation') AS TIMESTAMPTZ) DESC NULLS LAST,
+             saved_at DESC, capture_id, position) AS rn,
+         min(saved_at) OVER (PARTITION BY offer_id) AS first_seen,
+         max(saved_at) OVER (PARTITION BY offer_id) AS last_seen,
+         count(*) OVER (PARTITION BY offer_id) AS n_sightings
+  FROM sightings
+),
+silver AS (
+  SELECT offer_id,
+         NULLIF(trim(payload ->> 'intitule'), '') AS title,
+         NULLIF(trim(payload ->> 'romeCode'), '') AS rome_code,
+         NULLIF(trim(payload -> 'entreprise' ->> 'nom'), '') AS company_name,
+         NULLIF(trim(payload ->> 'typeContrat'), '') AS contract_type,
+         NULLIF(trim(payload -> 'lieuTravail' ->> 'codePostal'), '') AS postcode,
+         TRY_CAST(trim(payload ->> 'dateCreation') AS TIMESTAMPTZ) AS date_created,
+         TRY_CAST(trim(payload ->> 'dateActualisation') AS TIMESTAMPTZ) AS date_updated,
+         CASE lower(trim(payload ->> 'alternance')) WHEN 'true' THEN true WHEN 'false' THEN false END AS alternance,
+         TRY_CAST(trim(payload ->> 'nombrePostes') AS INTEGER) AS positions,
+         first_seen, last_seen, n_sightings, capture_id, saved_at, payload
+  FROM ranked WHERE rn = 1
+)"""
+
+SILVER_OFFERS_SQL = "WITH " + SILVER_CTE + """
+SELECT offer_id, title, rome_code, company_name, contract_type, postcode, date_created, date_updated,
+       alternance, positions, first_seen, last_seen, n_sightings
+FROM silver"""
+
+DEDUPE_OFFERS_SQL = "WITH " + SILVER_CTE + """,
+versions AS (
+  SELECT offer_id, count(DISTINCT payload ->> 'dateActualisation') AS n_versions FROM sightings GROUP BY offer_id
+)
+SELECT s.offer_id, s.capture_id, s.saved_at, s.date_updated, v.n_versions
+FROM silver s JOIN versions v USING (offer_id)"""
+
+OFFER_QUERY_MAP_SQL = "WITH " + SIGHTINGS_CTE + """
+SELECT DISTINCT offer_id, query AS source_query, search_date, "range" FROM sightings"""
