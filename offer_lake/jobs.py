@@ -22,6 +22,7 @@ from offer_lake.operators import similarity as Sim
 from offer_lake.operators import technologies as Tech
 from offer_lake.plans import bronze as B
 from offer_lake.plans import landing_writer as LW
+from offer_lake.plans import silver as Sv
 from offer_lake.sources import tables as T
 
 
@@ -110,6 +111,20 @@ def offer_query_map(spark, folder):
     return _mapping(spark, folder)
 
 
+def build_silver_offers(spark, folder):
+    """Write the full silver table (typed fields and provenance) and read it back."""
+    path = session.new_work_dir(spark, "silver") + "/offers"
+    Sv.write_silver(_silver(spark, folder), path)
+    return Sv.read_silver(spark, path).select(*O.SILVER_COLUMNS)
+
+
+def build_offer_query_map(spark, folder):
+    """Write the bridge table partitioned by search date and read it back."""
+    path = session.new_work_dir(spark, "bridge") + "/offer_query_map"
+    Sv.write_offer_query_map(_mapping(spark, folder), path)
+    return spark.read.parquet(path).select("offer_id", "source_query", "search_date", "range")
+
+
 # --- gold ----------------------------------------------------------------
 
 def keyword_overlap(spark, folder):

@@ -149,7 +149,7 @@ def choose_versions(sights: DataFrame) -> DataFrame:
     )
     return ranked.groupBy("offer_id").agg(
         F.max_by(
-            F.struct("capture_id", "query", "range", "search_date", "saved_at", "payload"),
+            F.struct("capture_id", "query", "range", "search_date", "saved_at", "position", "payload"),
             "order",
         ).alias("kept"),
         F.max("order").alias("order"),
@@ -187,6 +187,7 @@ def silver_offers(captures: DataFrame) -> DataFrame:
         F.col("kept.range").alias("range"),
         F.col("kept.search_date").alias("search_date"),
         F.col("kept.saved_at").alias("saved_at"),
+        F.col("kept.position").alias("position"),
         F.col("kept.payload").alias("payload"),
         *typed_fields(F.col("kept.payload")),
     )
@@ -204,7 +205,7 @@ def silver_offers(captures: DataFrame) -> DataFrame:
         F.col("nombrePostes").alias("positions"),
         "first_seen", "last_seen", "n_sightings",
         *nested,
-        "n_versions", "capture_id", "query", "range", "search_date", "saved_at", "payload",
+        "n_versions", "capture_id", "query", "range", "search_date", "saved_at", "position", "payload",
     )
 
 
