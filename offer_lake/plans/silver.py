@@ -1,7 +1,8 @@
 """Writing silver tables and merging new captures into them.
 
 Silver is stored as Parquet partitioned by ``bucket``, a hash of the offer
-id.  An upsert computes the new version of every offer id touched by the
+id; buckets are even by construction (ids are unique), so each is written
+by one task as one file.  An upsert computes the new version of every offer id touched by the
 increment and rewrites only the buckets those ids fall in (dynamic
 partition overwrite); rows of other buckets are never rewritten.  Each run
 appends one row to ``<path>/_runs`` with the counts of inserted and updated
@@ -37,6 +38,7 @@ def write_silver(silver: DataFrame, path: str, buckets: int = BUCKETS) -> None:
     """Write a full silver table (all typed fields and provenance)."""
     (
         silver.withColumn("bucket", _bucket(buckets))
+        .repartition("bucket")
         .write.mode("overwrite").partitionBy("bucket").parquet(path)
     )
 
@@ -79,7 +81,7 @@ def upsert_silver(spark: SparkSession, path: str, increment: DataFrame, buckets:
         F.count_if(F.col("was_stored")).alias("n_updated"),
     ).withColumn("run_at", F.lit(datetime.now(timezone.utc)).cast("timestamp")).checkpoint()
     (
-        rewrite.write.mode("overwrite")
+        rewrite.repartition("bucket").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(path)
