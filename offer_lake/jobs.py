@@ -16,6 +16,7 @@ from offer_lake.operators import captures as C
 from offer_lake.operators import details as D
 from offer_lake.operators import gold as G
 from offer_lake.operators import history as Hs
+from offer_lake.operators import models as M
 from offer_lake.operators import offers as O
 from offer_lake.operators import search as S
 from offer_lake.operators import similarity as Sim
@@ -376,3 +377,20 @@ def export_bronze_jsonl(spark, folder):
     out = f"{work}/export"
     B.export_bronze_jsonl(spark.table(table), out)
     return B.read_export(spark, out)
+
+
+# --- learned tables -------------------------------------------------------
+
+
+def salary_model(spark, folder):
+    silver = _silver(spark, folder)
+    return M.salary_model(silver, _matches(spark, folder, silver))
+
+
+def rome_code_classifier(spark, folder):
+    return M.rome_code_classifier(_silver(spark, folder), T.occupation_codes(spark, folder))
+
+
+def description_topic_clusters(spark, folder):
+    captures = _captures(spark, folder)
+    return M.description_topic_clusters(O.silver_offers(captures), O.offer_query_map(captures))
