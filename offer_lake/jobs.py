@@ -37,7 +37,17 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _mapping(spark: SparkSession, folder: str) -> DataFrame:
-    return O.offer_query_map(_captures(spark, folder))
+    captures = _captures(spark, folder)
+    return _keyed_mapping(captures)
+
+
+def _keyed_mapping(captures: DataFrame) -> DataFrame:
+    """The bridge table with each query's keyword attached."""
+    return O.with_keywords(O.offer_query_map(captures), captures, "source_query")
+
+
+def _keyed_sightings(captures: DataFrame) -> DataFrame:
+    return O.with_keywords(O.sightings(captures), captures)
 
 
 # --- capture log ---------------------------------------------------------
@@ -109,7 +119,7 @@ def silver_offers(spark, folder):
 
 
 def offer_query_map(spark, folder):
-    return _mapping(spark, folder)
+    return O.offer_query_map(_captures(spark, folder))
 
 
 def build_silver_offers(spark, folder):
@@ -122,7 +132,7 @@ def build_silver_offers(spark, folder):
 def build_offer_query_map(spark, folder):
     """Write the bridge table partitioned by search date and read it back."""
     path = session.new_work_dir(spark, "bridge") + "/offer_query_map"
-    Sv.write_offer_query_map(_mapping(spark, folder), path)
+    Sv.write_offer_query_map(O.offer_query_map(_captures(spark, folder)), path)
     return spark.read.parquet(path).select("offer_id", "source_query", "search_date", "range")
 
 
@@ -193,24 +203,24 @@ def rome_consistency(spark, folder):
 def keyword_quality(spark, folder):
     captures = _captures(spark, folder)
     return G.keyword_quality(
-        O.offer_query_map(captures), O.silver_offers(captures),
+        _keyed_mapping(captures), O.silver_offers(captures),
         T.search_keywords(spark, folder), T.occupation_codes(spark, folder),
     )
 
 
 def employer_top_offers(spark, folder):
     captures = _captures(spark, folder)
-    return G.employer_top_offers(O.silver_offers(captures), O.offer_query_map(captures))
+    return G.employer_top_offers(O.silver_offers(captures), _keyed_mapping(captures))
 
 
 def contract_mix_by_keyword(spark, folder):
     captures = _captures(spark, folder)
-    return G.contract_mix_by_keyword(O.offer_query_map(captures), O.silver_offers(captures))
+    return G.contract_mix_by_keyword(_keyed_mapping(captures), O.silver_offers(captures))
 
 
 def experience_by_keyword(spark, folder):
     captures = _captures(spark, folder)
-    return G.experience_by_keyword(O.offer_query_map(captures), O.silver_offers(captures))
+    return G.experience_by_keyword(_keyed_mapping(captures), O.silver_offers(captures))
 
 
 def offer_skills(spark, folder):
@@ -235,7 +245,7 @@ def skill_source_coverage(spark, folder):
 def technology_demand_by_keyword(spark, folder):
     captures = _captures(spark, folder)
     silver = O.silver_offers(captures)
-    return Tech.technology_demand_by_keyword(O.offer_query_map(captures), _matches(spark, folder, silver))
+    return Tech.technology_demand_by_keyword(_keyed_mapping(captures), _matches(spark, folder, silver))
 
 
 def technology_weekly_trend(spark, folder):
@@ -272,12 +282,12 @@ def search_parity(spark, folder):
 # --- history and profiling ------------------------------------------------
 
 def _sightings(spark, folder):
-    return O.sightings(_captures(spark, folder))
+    return _keyed_sightings(_captures(spark, folder))
 
 
 def offer_lifecycle(spark, folder):
     captures = _captures(spark, folder)
-    return Hs.offer_lifecycle(O.sightings(captures), O.silver_offers(captures))
+    return Hs.offer_lifecycle(_keyed_sightings(captures), O.silver_offers(captures))
 
 
 def daily_new_and_removed_offers(spark, folder):
@@ -334,7 +344,7 @@ def near_duplicate_offers(spark, folder):
 
 def distinctive_terms_by_keyword(spark, folder):
     captures = _captures(spark, folder)
-    return Sim.distinctive_terms_by_keyword(O.offer_query_map(captures), O.silver_offers(captures))
+    return Sim.distinctive_terms_by_keyword(_keyed_mapping(captures), O.silver_offers(captures))
 
 
 # --- landing and bronze ---------------------------------------------------
@@ -393,4 +403,4 @@ def rome_code_classifier(spark, folder):
 
 def description_topic_clusters(spark, folder):
     captures = _captures(spark, folder)
-    return M.description_topic_clusters(O.silver_offers(captures), O.offer_query_map(captures))
+    return M.description_topic_clusters(O.silver_offers(captures), _keyed_mapping(captures))

@@ -24,7 +24,13 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 
 
 def keyword_offers(mapping: DataFrame) -> DataFrame:
-    """Distinct (keyword, offer_id), the keyword being the slug of the query."""
+    """Distinct (keyword, offer_id), the keyword being the slug of the query.
+
+    Uses the mapping's ``keyword`` column when it has one
+    (:func:`offers.with_keywords`); otherwise slugs its distinct queries.
+    """
+    if "keyword" in mapping.columns:
+        return mapping.select("keyword", "offer_id").distinct()
     queries = mapping.select("source_query").distinct().withColumn("keyword", slug("source_query"))
     return mapping.select("source_query", "offer_id").distinct().join(
         queries, "source_query"

@@ -17,6 +17,8 @@ from offer_lake.operators.offers import SIGHTINGS_CTE, SILVER_CTE, instant
 
 def with_keyword(sights: DataFrame) -> DataFrame:
     """Sightings with ``keyword``, the slug of their query (computed per distinct query)."""
+    if "keyword" in sights.columns:
+        return sights
     queries = sights.select("query").distinct().withColumn("keyword", slug("query"))
     return sights.join(queries, "query")
 

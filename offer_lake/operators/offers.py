@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from offer_lake import schemas
 from offer_lake.functions import json as J
-from offer_lake.functions.text import clean
+from offer_lake.functions.text import clean, slug
 
 CAPTURE_KEYS = ["capture_id", "query", "range", "search_date", "saved_at", "status_code"]
 
@@ -218,6 +218,22 @@ SILVER_COLUMNS = [
 ]
 
 
+def query_keywords(captures: DataFrame) -> DataFrame:
+    """(query, keyword): every distinct query text with its slug.
+
+    Read from the ``query`` column alone, so it costs a one-column scan
+    and a small aggregate; joined back, it gives any table its keyword
+    without applying the slug function row by row.
+    """
+    return captures.select("query").distinct().withColumn("keyword", slug("query"))
+
+
+def with_keywords(df: DataFrame, captures: DataFrame, query_col: str = "query") -> DataFrame:
+    """``df`` with ``keyword``, the slug of its ``query_col``."""
+    kw = query_keywords(captures).withColumnRenamed("query", query_col)
+    return df.join(kw, query_col, "left")
+
+
 def offer_query_map(captures: DataFrame) -> DataFrame:
     """Bridge table: which search (query as typed, date, range) returned which offer."""
     return sightings(captures).select(
