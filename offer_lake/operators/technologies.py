@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offer_lake.operators.gold import annual_pay, keyword_offers, ratio
+from offer_lake.functions.text import SLUG_SQL
+from offer_lake.operators.gold import SALARY_RANGES_CTE, annual_pay, keyword_offers, ratio
+from offer_lake.operators.offers import SILVER_CTE
 
 # Largest dictionary compiled into expressions.
 MAX_TERMS = 2000
@@ -98,10 +100,10 @@ def skill_source_coverage(silver: DataFrame, matches: DataFrame) -> DataFrame:
     )
     counts = sourced.groupBy("source").agg(F.count("*").alias("n"))
     spark = silver.sparkSession
-    all_sources = spark.createDataFrame([(s, i) for i, s in enumerate(SOURCES)], "source string, ord int")
+    all_sources = spark.createDataFrame([(s,) for s in SOURCES], "source string")
     n_all = silver.agg(F.count("*")).scalar()
     out = all_sources.join(counts, "source", "left").select(
-        "source", "ord", F.coalesce(F.col("n"), F.lit(0)).alias("n_offers")
+        "source", F.coalesce(F.col("n"), F.lit(0)).alias("n_offers")
     )
     return out.select("source", "n_offers", ratio("n_offers", n_all).alias("share"))
 
@@ -156,3 +158,79 @@ def salary_by_technology(silver: DataFrame, matches: DataFrame) -> DataFrame:
         F.avg("midpoint").alias("avg_mid"),
         F.percentile("midpoint", 0.5).alias("median_mid"),
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+MATCHES_CTE = SILVER_CTE + """,
+techs AS (SELECT term, lower(term) AS lt FROM tech_terms WHERE kind = 'technology'),
+excl AS (
+  SELECT COALESCE(string_agg(regexp_escape(lower(term)), '|' ORDER BY length(term) DESC, lower(term)), '$^') AS p
+  FROM tech_terms WHERE kind = 'exclude'
+),
+texts AS (
+  SELECT s.offer_id,
+         regexp_replace(lower(COALESCE(NULLIF(trim(s.payload ->> 'intitule'), ''), '')), excl.p, ' ', 'g') AS t,
+         regexp_replace(lower(COALESCE(NULLIF(trim(s.payload ->> 'description'), ''), '')), excl.p, ' ', 'g') AS d,
+         list_transform(
+           CASE WHEN json_type(s.payload, '$.competences') = 'ARRAY'
+                THEN CAST(json_extract(s.payload, '$.competences') AS JSON[]) ELSE [] END,
+           lambda c: regexp_replace(lower(COALESCE(c ->> 'libelle', '')), excl.p, ' ', 'g')) AS sk
+  FROM silver s, excl
+),
+matches AS (
+  SELECT x.offer_id, k.term,
+         len(list_filter(x.sk, lambda v: regexp_matches(v, '(^|[^\\p{L}\\p{N}])' || regexp_escape(k.lt) || '($|[^\\p{L}\\p{N}])'))) > 0 AS in_skills,
+         regexp_matches(x.d, '(^|[^\\p{L}\\p{N}])' || regexp_escape(k.lt) || '($|[^\\p{L}\\p{N}])') AS in_description,
+         regexp_matches(x.t, '(^|[^\\p{L}\\p{N}])' || regexp_escape(k.lt) || '($|[^\\p{L}\\p{N}])') AS in_title
+  FROM texts x, techs k
+),
+found AS (SELECT * FROM matches WHERE in_skills OR in_description OR in_title)"""
+
+EXTRACT_TECHNOLOGIES_SQL = "WITH " + MATCHES_CTE + """
+SELECT offer_id, term, in_skills, in_description, in_title FROM found"""
+
+SKILL_SOURCE_COVERAGE_SQL = "WITH " + MATCHES_CTE + """,
+per_offer AS (
+  SELECT s.offer_id,
+         CASE WHEN bool_or(f.in_skills) THEN 'skills' WHEN bool_or(f.in_description) THEN 'description'
+              WHEN bool_or(f.in_title) THEN 'title' ELSE 'none' END AS source
+  FROM silver s LEFT JOIN found f USING (offer_id) GROUP BY s.offer_id
+),
+sources AS (SELECT unnest(['skills', 'description', 'title', 'none']) AS source)
+SELECT src.source, count(p.offer_id) AS n_offers,
+       CASE WHEN (SELECT count(*) FROM silver) > 0 THEN count(p.offer_id)::DOUBLE / (SELECT count(*) FROM silver) END AS share
+FROM sources src LEFT JOIN per_offer p USING (source) GROUP BY src.source"""
+
+TECHNOLOGY_COOCCURRENCE_SQL = "WITH " + MATCHES_CTE + """,
+ot AS (SELECT DISTINCT offer_id, term FROM found),
+sizes AS (SELECT term, count(*) AS n FROM ot GROUP BY term),
+pairs AS (
+  SELECT a.term AS term_a, b.term AS term_b, count(*) AS n_both
+  FROM ot a JOIN ot b ON a.offer_id = b.offer_id AND a.term < b.term GROUP BY ALL
+)
+SELECT term_a, term_b, n_both, sa.n AS n_a, sb.n AS n_b, n_both::DOUBLE / (sa.n + sb.n - n_both) AS jaccard
+FROM pairs JOIN sizes sa ON sa.term = term_a JOIN sizes sb ON sb.term = term_b"""
+
+SALARY_BY_TECHNOLOGY_SQL = "WITH " + MATCHES_CTE.replace(SILVER_CTE, SALARY_RANGES_CTE, 1) + """
+SELECT f.term, count(*) AS n_offers, avg(a.midpoint) AS avg_mid, median(a.midpoint) AS median_mid
+FROM (SELECT DISTINCT offer_id, term FROM found) f JOIN annual a USING (offer_id)
+GROUP BY f.term"""
+
+TECHNOLOGY_DEMAND_BY_KEYWORD_SQL = "WITH " + MATCHES_CTE + """,
+keyword_offers AS (SELECT DISTINCT """ + SLUG_SQL.format(q="query") + """ AS keyword, offer_id FROM sightings),
+named AS (SELECT DISTINCT k.keyword, k.offer_id, f.term FROM keyword_offers k JOIN found f USING (offer_id)),
+cells AS (SELECT keyword, term, count(*) AS n_offers FROM named GROUP BY ALL),
+totals AS (SELECT keyword, count(*) AS n FROM keyword_offers GROUP BY keyword)
+SELECT c.keyword, c.term, c.n_offers, c.n_offers::DOUBLE / t.n AS share
+FROM cells c JOIN totals t USING (keyword)"""
+
+TECHNOLOGY_WEEKLY_TREND_SQL = "WITH " + MATCHES_CTE + """,
+weekly AS (SELECT DISTINCT date_trunc('week', search_date)::DATE AS week_start, offer_id FROM sightings),
+cells AS (
+  SELECT w.week_start, f.term, count(DISTINCT w.offer_id) AS n_offers
+  FROM weekly w JOIN found f USING (offer_id) GROUP BY ALL
+),
+totals AS (SELECT week_start, count(*) AS n_week_offers FROM weekly GROUP BY week_start)
+SELECT c.week_start, c.term, c.n_offers, t.n_week_offers, c.n_offers::DOUBLE / t.n_week_offers AS share
+FROM cells c JOIN totals t USING (week_start)"""

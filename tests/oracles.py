@@ -12,6 +12,7 @@ from offer_lake.operators import details as D
 from offer_lake.operators import gold as G
 from offer_lake.operators import history as Hs
 from offer_lake.operators import offers as O
+from offer_lake.operators import technologies as Tech
 
 TABLES = ["captures", "offer_details", "search_keywords", "tech_terms", "occupation_codes", "departments"]
 
@@ -52,6 +53,12 @@ PAIRS = {
     "data_quality_daily": (jobs.data_quality_daily, Hs.DATA_QUALITY_DAILY_SQL),
     "schema_drift_daily": (jobs.schema_drift_daily, Hs.SCHEMA_DRIFT_DAILY_SQL),
     "detail_refresh_queue": (jobs.detail_refresh_queue, D.DETAIL_REFRESH_QUEUE_SQL),
+    "extract_technologies": (jobs.extract_technologies, Tech.EXTRACT_TECHNOLOGIES_SQL),
+    "skill_source_coverage": (jobs.skill_source_coverage, Tech.SKILL_SOURCE_COVERAGE_SQL),
+    "technology_cooccurrence": (jobs.technology_cooccurrence, Tech.TECHNOLOGY_COOCCURRENCE_SQL),
+    "salary_by_technology": (jobs.salary_by_technology, Tech.SALARY_BY_TECHNOLOGY_SQL),
+    "technology_demand_by_keyword": (jobs.technology_demand_by_keyword, Tech.TECHNOLOGY_DEMAND_BY_KEYWORD_SQL),
+    "technology_weekly_trend": (jobs.technology_weekly_trend, Tech.TECHNOLOGY_WEEKLY_TREND_SQL),
 }
 
 
