@@ -116,3 +116,9 @@ SLUG_SQL = (
     "'^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')), '[\\s\\p{{Z}}]+', '_', 'g'), "
     "'[^\\p{{L}}\\p{{N}}_-]', '', 'g'))"
 )
+
+# DuckDB form of :func:`words` over :func:`folded` text, for reference SQL.
+WORDS_SQL = (
+    "list_filter(regexp_split_to_array(strip_accents(lower(COALESCE({x}, ''))), '[^\\p{{L}}\\p{{N}}]+'), "
+    "lambda w: w <> '')"
+)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offer_lake.functions.text import SLUG_SQL, folded, slug, words
+from offer_lake.functions.text import SLUG_SQL, WORDS_SQL, folded, slug, words
 from offer_lake.operators.offers import SIGHTINGS_CTE, SILVER_CTE
 
 
@@ -553,3 +553,54 @@ kw AS (
 SELECT (row_number() OVER (ORDER BY n_offers DESC, employer))::INTEGER AS rank, t.employer, t.n_offers,
        COALESCE(kw.n_keywords, 0) AS n_keywords
 FROM top t LEFT JOIN kw USING (employer)"""
+
+DATA_TITLES_CTE = SILVER_CTE + """,
+kw_words AS (
+  SELECT keyword_id, """ + WORDS_SQL.format(x="keyword") + """ AS kt FROM search_keywords
+),
+data_titles AS (
+  SELECT DISTINCT s.offer_id
+  FROM silver s JOIN kw_words k ON len(k.kt) > 0 AND list_has_all(""" + WORDS_SQL.format(x="s.title") + """, k.kt)
+),
+targets AS (SELECT rome_code FROM occupation_codes WHERE is_target)"""
+
+ROME_CONSISTENCY_SQL = "WITH " + DATA_TITLES_CTE + """,
+titled AS (
+  SELECT s.rome_code, s.rome_code IN (SELECT rome_code FROM targets) AS is_target
+  FROM silver s WHERE s.offer_id IN (SELECT offer_id FROM data_titles)
+),
+agg AS (
+  SELECT count(*) AS n_titles,
+         count(*) FILTER (WHERE COALESCE(is_target, false)) AS n_target,
+         count(*) FILTER (WHERE rome_code IS NOT NULL AND NOT COALESCE(is_target, false)) AS n_off_target,
+         count(*) FILTER (WHERE rome_code IS NULL) AS n_missing
+  FROM titled
+)
+SELECT n_titles, n_target, n_off_target, n_missing,
+       CASE WHEN n_target + n_off_target > 0 THEN n_off_target::DOUBLE / (n_target + n_off_target) END AS share_off_target
+FROM agg"""
+
+KEYWORD_QUALITY_SQL = "WITH " + DATA_TITLES_CTE + """,
+relevant AS (
+  SELECT offer_id FROM silver WHERE rome_code IN (SELECT rome_code FROM targets)
+  UNION SELECT offer_id FROM data_titles
+),
+keyword_offers AS (SELECT DISTINCT """ + SLUG_SQL.format(q="query") + """ AS kw_slug, offer_id FROM sightings),
+stats AS (
+  SELECT k.keyword_id, k.keyword, count(o.offer_id) AS n_returned,
+         count(o.offer_id) FILTER (WHERE o.offer_id IN (SELECT offer_id FROM relevant)) AS n_relevant
+  FROM search_keywords k LEFT JOIN keyword_offers o ON o.kw_slug = """ + SLUG_SQL.format(q="k.keyword") + """
+  GROUP BY k.keyword_id, k.keyword
+),
+ratios AS (
+  SELECT *,
+         CASE WHEN (SELECT count(*) FROM relevant) > 0 THEN n_relevant::DOUBLE / (SELECT count(*) FROM relevant) END AS recall,
+         CASE WHEN n_returned > 0 THEN n_relevant::DOUBLE / n_returned END AS prec
+  FROM stats
+),
+scored AS (
+  SELECT keyword_id, keyword, n_returned, n_relevant, recall, 1.0 - prec AS noise_share,
+         CASE WHEN recall + prec > 0 THEN 2 * recall * prec / (recall + prec) END AS f1
+  FROM ratios
+)
+SELECT *, (dense_rank() OVER (ORDER BY f1 DESC NULLS LAST))::INTEGER AS rank FROM scored"""

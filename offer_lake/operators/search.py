@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offer_lake.functions.text import folded, range_end, range_start, valid_range, words
+from offer_lake.functions.text import WORDS_SQL, folded, range_end, range_start, valid_range, words
 from offer_lake.operators.gold import phrase_matches
+from offer_lake.operators.offers import SILVER_CTE
 from offer_lake.operators.ordering import rank_within
 
 # Largest page a search returns, as the search API does.
@@ -107,3 +108,64 @@ def search_parity(captures: DataFrame, sights: DataFrame, silver: DataFrame) ->
         F.coalesce("n_both", zero).alias("n_both"),
         F.try_divide(F.col("n_both").cast("double"), F.nullif(F.col("n_union"), F.lit(0)).cast("double")).alias("jaccard"),
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+def _search_sql(searches: str) -> str:
+    """Reference SQL answering the (query, range) rows of the ``searches`` CTE body."""
+    return "WITH " + SILVER_CTE + f""",
+searches AS ({searches}),
+docs AS (
+  SELECT offer_id,
+         list_distinct({WORDS_SQL.format(x="title")} || {WORDS_SQL.format(x="payload ->> 'description'")}) AS toks
+  FROM silver
+),
+q AS (SELECT DISTINCT query, {WORDS_SQL.format(x="query")} AS qt FROM searches),
+hits AS (SELECT q.query, d.offer_id FROM q JOIN docs d ON len(q.qt) > 0 AND list_has_all(d.toks, q.qt)),
+matched AS (
+  SELECT query, offer_id, row_number() OVER (PARTITION BY query ORDER BY offer_id) - 1 AS position,
+         count(*) OVER (PARTITION BY query) AS total
+  FROM hits
+),
+bounds AS (
+  SELECT query, "range", TRY_CAST(split_part("range", '-', 1) AS BIGINT) AS a,
+         TRY_CAST(split_part("range", '-', 2) AS BIGINT) AS b
+  FROM searches WHERE regexp_full_match("range", '[0-9]+-[0-9]+')
+),
+answers AS (
+  SELECT s.query, s."range", r.offer_id, r.position, r.total
+  FROM bounds s JOIN matched r USING (query)
+  WHERE r.position BETWEEN s.a AND least(s.b, s.a + 149)
+)"""
+
+
+SEARCH_OFFERS_SQL = _search_sql('SELECT DISTINCT query, "range" FROM captures') + """
+SELECT query, "range", offer_id, position, total FROM answers"""
+
+SEARCH_SMOKE_COUNT_SQL = _search_sql('SELECT \'data engineer\' AS query, \'0-1\' AS "range"') + """
+SELECT (SELECT count(*) FROM answers) AS n_returned, COALESCE((SELECT count(*) FROM hits), 0) AS total"""
+
+SEARCH_PARITY_SQL = _search_sql(
+    'SELECT DISTINCT query, "range" FROM cap WHERE regexp_full_match("range", \'[0-9]+-[0-9]+\') '
+    "AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.resultats') = 'ARRAY'"
+) + """,
+caps AS (
+  SELECT capture_id, query, "range" FROM cap
+  WHERE regexp_full_match("range", '[0-9]+-[0-9]+')
+    AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.resultats') = 'ARRAY'
+),
+captured AS (SELECT capture_id, offer_id FROM sightings WHERE capture_id IN (SELECT capture_id FROM caps)),
+local_ids AS (SELECT c.capture_id, a.offer_id FROM caps c JOIN answers a USING (query, "range")),
+both_sides AS (
+  SELECT COALESCE(x.capture_id, y.capture_id) AS capture_id, x.offer_id IS NOT NULL AS c, y.offer_id IS NOT NULL AS l
+  FROM captured x FULL JOIN local_ids y ON x.capture_id = y.capture_id AND x.offer_id = y.offer_id
+),
+counts AS (
+  SELECT capture_id, count(*) FILTER (WHERE c) AS n_captured, count(*) FILTER (WHERE l) AS n_local,
+         count(*) FILTER (WHERE c AND l) AS n_both, count(*) AS n_union
+  FROM both_sides GROUP BY capture_id
+)
+SELECT k.capture_id, COALESCE(n_captured, 0) AS n_captured, COALESCE(n_local, 0) AS n_local,
+       COALESCE(n_both, 0) AS n_both, CASE WHEN n_union > 0 THEN n_both::DOUBLE / n_union END AS jaccard
+FROM caps k LEFT JOIN counts USING (capture_id)"""

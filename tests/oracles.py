@@ -12,6 +12,8 @@ from offer_lake.operators import details as D
 from offer_lake.operators import gold as G
 from offer_lake.operators import history as Hs
 from offer_lake.operators import offers as O
+from offer_lake.operators import search as S
+from offer_lake.operators import similarity as Sim
 from offer_lake.operators import technologies as Tech
 
 TABLES = ["captures", "offer_details", "search_keywords", "tech_terms", "occupation_codes", "departments"]
@@ -59,6 +61,12 @@ PAIRS = {
     "salary_by_technology": (jobs.salary_by_technology, Tech.SALARY_BY_TECHNOLOGY_SQL),
     "technology_demand_by_keyword": (jobs.technology_demand_by_keyword, Tech.TECHNOLOGY_DEMAND_BY_KEYWORD_SQL),
     "technology_weekly_trend": (jobs.technology_weekly_trend, Tech.TECHNOLOGY_WEEKLY_TREND_SQL),
+    "search_offers": (jobs.search_offers, S.SEARCH_OFFERS_SQL),
+    "search_smoke_count": (jobs.search_smoke_count, S.SEARCH_SMOKE_COUNT_SQL),
+    "search_parity": (jobs.search_parity, S.SEARCH_PARITY_SQL),
+    "rome_consistency": (jobs.rome_consistency, G.ROME_CONSISTENCY_SQL),
+    "keyword_quality": (jobs.keyword_quality, G.KEYWORD_QUALITY_SQL),
+    "distinctive_terms_by_keyword": (jobs.distinctive_terms_by_keyword, Sim.DISTINCTIVE_TERMS_BY_KEYWORD_SQL),
 }
 
 
