@@ -122,3 +122,6 @@ WORDS_SQL = (
     "list_filter(regexp_split_to_array(strip_accents(lower(COALESCE({x}, ''))), '[^\\p{{L}}\\p{{N}}]+'), "
     "lambda w: w <> '')"
 )
+
+# DuckDB form of :func:`clean`: strip the same whitespace set, blank as null.
+CLEAN_SQL = "NULLIF(trim({x}, " + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + "), '')"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offer_lake.functions.text import clean
+from offer_lake.functions.text import CLEAN_SQL, clean
 from offer_lake.operators.offers import SILVER_CTE
 
 
@@ -95,3 +95,27 @@ joined AS (
   FROM silver s LEFT JOIN fetched f USING (offer_id)
 )
 SELECT * FROM joined WHERE reason IS NOT NULL"""
+
+ENRICH_OFFERS_WITH_DETAILS_SQL = "WITH " + SILVER_CTE + """,
+latest AS (
+  SELECT offer_id, arg_max(body, (fetched_at, fetch_id)) AS detail, max(fetched_at) AS fetched_at
+  FROM offer_details
+  WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+  GROUP BY offer_id
+),
+joined AS (
+  SELECT s.offer_id, s.payload, l.detail, COALESCE(l.fetched_at > s.saved_at, false) AS newer
+  FROM silver s LEFT JOIN latest l USING (offer_id)
+),
+picked AS (
+  SELECT offer_id, newer,
+         CASE WHEN newer AND list_contains(json_keys(detail), 'intitule') THEN detail ->> 'intitule' ELSE payload ->> 'intitule' END AS t,
+         CASE WHEN newer AND list_contains(json_keys(detail), 'description') THEN detail ->> 'description' ELSE payload ->> 'description' END AS d,
+         CASE WHEN newer AND list_contains(json_keys(detail), 'nombrePostes') THEN detail ->> 'nombrePostes' ELSE payload ->> 'nombrePostes' END AS p
+  FROM joined
+)
+SELECT offer_id, """ + CLEAN_SQL.format(x="t") + """ AS title,
+       length(""" + CLEAN_SQL.format(x="d") + """)::INTEGER AS description_length,
+       TRY_CAST(""" + CLEAN_SQL.format(x="p") + """ AS INTEGER) AS positions,
+       CASE WHEN newer THEN 'detail' ELSE 'search' END AS source
+FROM picked"""

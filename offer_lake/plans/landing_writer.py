@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from offer_lake import session
 from offer_lake.functions import http as H
 from offer_lake.functions import json as J
-from offer_lake.functions.text import slug
+from offer_lake.functions.text import SLUG_SQL, slug
 from offer_lake.operators.captures import ENDPOINT, SOURCE, batch_dir, result_count
 from offer_lake.plans.files import write_documents
 
@@ -124,3 +124,25 @@ def bronze_rows(w: DataFrame) -> DataFrame:
         "batch_dir", F.col("position").cast("int").alias("position"), "offer_id", "search_date",
         "query", "range", F.lit(SOURCE).alias("source"), "saved_at", "payload",
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+INGEST_RUN_REPORT_SQL = """WITH
+cap AS (SELECT DISTINCT ON (capture_id) * FROM captures),
+landable AS (
+  SELECT *, """ + SLUG_SQL.format(q="query") + """ AS slug,
+         CASE WHEN json_type(body, '$.resultats') = 'ARRAY' THEN json_array_length(body, '$.resultats')
+              ELSE 0 END AS result_count
+  FROM cap
+  WHERE regexp_full_match("range", '[0-9]+-[0-9]+') AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND (json_type(body, '$.resultats') = 'ARRAY' OR NOT list_contains(json_keys(body), 'resultats'))
+),
+winners AS (
+  SELECT search_date, slug, "range", arg_max(status_code, (saved_at, capture_id)) AS status_code,
+         arg_max(result_count, (saved_at, capture_id)) AS result_count
+  FROM landable GROUP BY search_date, slug, "range"
+)
+SELECT search_date, slug, count(*) AS n_batches, COALESCE(sum(result_count), 0)::BIGINT AS n_offers,
+       count(*) FILTER (WHERE status_code IN (200, 206)) AS n_ok, max(status_code) AS max_status
+FROM winners GROUP BY search_date, slug"""

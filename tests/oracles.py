@@ -15,6 +15,7 @@ from offer_lake.operators import offers as O
 from offer_lake.operators import search as S
 from offer_lake.operators import similarity as Sim
 from offer_lake.operators import technologies as Tech
+from offer_lake.plans import landing_writer as LW
 
 TABLES = ["captures", "offer_details", "search_keywords", "tech_terms", "occupation_codes", "departments"]
 
@@ -67,6 +68,8 @@ PAIRS = {
     "rome_consistency": (jobs.rome_consistency, G.ROME_CONSISTENCY_SQL),
     "keyword_quality": (jobs.keyword_quality, G.KEYWORD_QUALITY_SQL),
     "distinctive_terms_by_keyword": (jobs.distinctive_terms_by_keyword, Sim.DISTINCTIVE_TERMS_BY_KEYWORD_SQL),
+    "enrich_offers_with_details": (jobs.enrich_offers_with_details, D.ENRICH_OFFERS_WITH_DETAILS_SQL),
+    "ingest_run_report": (jobs.ingest_run_report, LW.INGEST_RUN_REPORT_SQL),
 }
 
 
