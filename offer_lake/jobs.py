@@ -10,6 +10,7 @@ silver, exports) write below the session's shared folder, see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offer_lake import session
 from offer_lake.operators import captures as C
@@ -329,7 +330,17 @@ def detail_refresh_queue(spark, folder):
 
 
 def enrich_offers_with_details(spark, folder):
-    return D.enrich_offers_with_details(_silver(spark, folder), T.offer_details(spark, folder))
+    """Write the enriched silver table and report title, description length and openings."""
+    path = session.new_work_dir(spark, "enriched") + "/offers"
+    Sv.write_table(D.enriched_silver(_silver(spark, folder), T.offer_details(spark, folder)), path)
+    e = spark.read.parquet(path)
+    return e.select(
+        "offer_id",
+        F.col("intitule").alias("title"),
+        F.length("description").cast("int").alias("description_length"),
+        F.col("nombrePostes").alias("positions"),
+        "source",
+    )
 
 
 # --- similarity -----------------------------------------------------------

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offer_lake.functions.text import CLEAN_SQL, clean
-from offer_lake.operators.offers import SILVER_CTE
+from offer_lake.operators.offers import SILVER_CTE, typed_fields
 
 
 def latest_details(details: DataFrame) -> DataFrame:
@@ -61,26 +61,45 @@ def detail_refresh_queue(silver: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def enrich_offers_with_details(silver: DataFrame, details: DataFrame) -> DataFrame:
-    """Silver offers with newer detail values merged in, key by key."""
+def enriched_payloads(silver: DataFrame, details: DataFrame) -> DataFrame:
+    """Silver offers with the newer detail record merged in, key by key.
+
+    When the latest detail was fetched after the silver version was saved,
+    its top-level values replace the silver ones and its extra keys are
+    added; keys only in silver stay.  Values are merged as variants, so
+    JSON types survive.  Columns: offer_id, payload (merged JSON), source,
+    saved_at, fetched_at.
+    """
     latest = latest_details(details)
     joined = silver.select("offer_id", "saved_at", "payload").join(latest, "offer_id", "left")
     newer = F.coalesce(F.col("fetched_at") > F.col("saved_at"), F.lit(False))
-    detail_keys = F.json_object_keys("detail")
-
-    def pick(key: str):
-        from_detail = newer & F.coalesce(F.array_contains(detail_keys, F.lit(key)), F.lit(False))
-        return F.when(from_detail, F.get_json_object("detail", f"$.{key}")).otherwise(
-            F.get_json_object("payload", f"$.{key}")
-        )
-
-    description = clean(pick("description"))
+    mine = F.from_json("payload", "map<string,variant>")
+    theirs = F.from_json("detail", "map<string,variant>")
+    merged = F.map_concat(F.map_filter(mine, lambda k, v: ~F.array_contains(F.map_keys(theirs), k)), theirs)
     return joined.select(
         "offer_id",
-        clean(pick("intitule")).alias("title"),
-        F.length(description).cast("int").alias("description_length"),
-        clean(pick("nombrePostes")).try_cast("int").alias("positions"),
+        F.when(newer, F.to_json(merged)).otherwise(F.col("payload")).alias("payload"),
         F.when(newer, "detail").otherwise("search").alias("source"),
+        "saved_at",
+        "fetched_at",
+    )
+
+
+def enriched_silver(silver: DataFrame, details: DataFrame) -> DataFrame:
+    """The enriched silver table: typed fields of the merged records, with provenance."""
+    e = enriched_payloads(silver, details)
+    return e.select("offer_id", "source", "saved_at", "fetched_at", "payload", *typed_fields(F.col("payload")))
+
+
+def enrich_offers_with_details(silver: DataFrame, details: DataFrame) -> DataFrame:
+    """Title, description length and openings of each offer after merging newer details."""
+    e = enriched_silver(silver, details)
+    return e.select(
+        "offer_id",
+        F.col("intitule").alias("title"),
+        F.length("description").cast("int").alias("description_length"),
+        F.col("nombrePostes").alias("positions"),
+        "source",
     )
 
 

@@ -99,3 +99,12 @@ def write_offer_query_map(mapping: DataFrame, path: str) -> None:
         .partitionBy("search_date")
         .parquet(path)
     )
+
+
+def write_table(df: DataFrame, path: str, buckets: int = BUCKETS) -> None:
+    """Write an offer-keyed table bucketed by offer id, one file per bucket."""
+    (
+        df.withColumn("bucket", _bucket(buckets))
+        .repartition("bucket")
+        .write.mode("overwrite").partitionBy("bucket").parquet(path)
+    )
