@@ -296,7 +296,11 @@ def daily_new_and_removed_offers(spark, folder):
 
 
 def offer_version_history(spark, folder):
-    return Hs.offer_version_history(_sightings(spark, folder))
+    """Write (or merge into) the offer version history table and read it back."""
+    path = session.new_work_dir(spark, "history") + "/offer_versions"
+    versions = Hs.offer_versions(_sightings(spark, folder))
+    table = Sv.merge_version_history(spark, path, versions)
+    return table.select("offer_id", "valid_from", "valid_to", "is_current", "first_seen", "n_sightings")
 
 
 def rank_stability(spark, folder):

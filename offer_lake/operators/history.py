@@ -59,17 +59,21 @@ def daily_new_and_removed_offers(sights: DataFrame) -> DataFrame:
     )
 
 
-def offer_version_history(sights: DataFrame) -> DataFrame:
-    """One row per offer version (update instant) with its validity interval."""
+def offer_versions(sights: DataFrame) -> DataFrame:
+    """(offer_id, valid_from, first_seen, n_sightings) per distinct update instant."""
     versions = sights.select(
         "offer_id", "capture_id", "saved_at",
         instant(F.get_json_object("payload", "$.dateActualisation")).alias("valid_from"),
     ).where(F.col("valid_from").isNotNull())
-    agg = versions.groupBy("offer_id", "valid_from").agg(
+    return versions.groupBy("offer_id", "valid_from").agg(
         F.min("saved_at").alias("first_seen"), F.count_distinct("capture_id").alias("n_sightings")
     )
+
+
+def version_intervals(versions: DataFrame) -> DataFrame:
+    """Validity interval of each version: until the offer's next later version."""
     per_offer = Window.partitionBy("offer_id").orderBy("valid_from")
-    return agg.select(
+    return versions.select(
         "offer_id", "valid_from",
         F.lead("valid_from").over(per_offer).alias("valid_to"),
         F.lead("valid_from").over(per_offer).isNull().alias("is_current"),
@@ -77,6 +81,11 @@ def offer_version_history(sights: DataFrame) -> DataFrame:
     )
 
 
+def offer_version_history(sights: DataFrame) -> DataFrame:
+    """One row per offer version (update instant) with its validity interval."""
+    return version_intervals(offer_versions(sights))
+
+
 def rank_stability(sights: DataFrame) -> DataFrame:
     """Spread of an offer's absolute position in a keyword's result pages."""
     placed = with_keyword(sights.where(valid_range("range"))).select(

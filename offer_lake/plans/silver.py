@@ -108,3 +108,41 @@ def write_table(df: DataFrame, path: str, buckets: int = BUCKETS) -> None:
         .repartition("bucket")
         .write.mode("overwrite").partitionBy("bucket").parquet(path)
     )
+
+
+def merge_version_history(spark: SparkSession, path: str, versions: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Merge new (offer_id, valid_from, first_seen, n_sightings) rows into the history table.
+
+    The first run creates the table.  Later runs combine the stored versions
+    of the offers they touch with the new ones (earliest first sighting,
+    sightings added up), recompute those offers' validity intervals and
+    rewrite only their buckets.  Returns the table as read back.
+    """
+    from offer_lake.operators.history import version_intervals
+
+    session.ensure_checkpoint_dir(spark)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    exists = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+    if not exists:
+        write_table(version_intervals(versions), path, buckets)
+        return spark.read.parquet(path)
+    old = spark.read.parquet(path)
+    new = versions.checkpoint()
+    touched = new.select("offer_id").distinct()
+    keep = ["offer_id", "valid_from", "first_seen", "n_sightings"]
+    combined = old.join(touched, "offer_id", "left_semi").select(*keep).unionByName(new.select(*keep))
+    merged = combined.groupBy("offer_id", "valid_from").agg(
+        F.min("first_seen").alias("first_seen"), F.sum("n_sightings").alias("n_sightings")
+    )
+    fresh = version_intervals(merged).withColumn("bucket", _bucket(buckets))
+    changed = fresh.select("bucket").distinct()
+    cols = [c for c in old.columns if c != "bucket"]
+    untouched = old.join(changed, "bucket", "left_semi").join(touched, "offer_id", "left_anti")
+    rewrite = untouched.select(*cols, "bucket").unionByName(fresh.select(*cols, "bucket")).checkpoint()
+    (
+        rewrite.repartition("bucket").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+    return spark.read.parquet(path)

@@ -85,3 +85,31 @@ def test_offer_query_map_keeps_query_spelling(spark):
     m = O.offer_query_map(captures_df(spark, rows))
     assert sorted(r.source_query for r in m.collect()) == ["Data Engineer", "data engineer"]
     assert F is not None
+
+
+def test_version_history_merge_equals_full_history(spark, sf001, tmp_root):
+    from offer_lake.operators import history as Hs
+    from offer_lake.plans import silver as Sv
+
+    caps = T.captures(spark, sf001)
+    early = caps.where(F.col("search_date") < "2026-05-01")
+    late = caps.where(F.col("search_date") >= "2026-05-01")
+    path = f"{tmp_root}/history"
+    Sv.merge_version_history(spark, path, Hs.offer_versions(O.sightings(early)))
+    merged = Sv.merge_version_history(spark, path, Hs.offer_versions(O.sightings(late))).drop("bucket")
+    full = Hs.offer_version_history(O.sightings(caps)).select(*merged.columns)
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+
+
+def test_silver_upsert_equals_full_silver(spark, sf001, tmp_root):
+    from offer_lake.plans import silver as Sv
+
+    caps = T.captures(spark, sf001)
+    path = f"{tmp_root}/silver"
+    Sv.write_silver(O.silver_offers(caps.where(F.col("search_date") < "2026-05-01")), path)
+    cols = ["offer_id", "title", "date_updated", "first_seen", "last_seen", "n_sightings", "capture_id"]
+    merged = Sv.upsert_silver(spark, path, caps.where(F.col("search_date") >= "2026-05-01")).select(*cols)
+    full = O.silver_offers(caps).select(*cols)
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+    runs = spark.read.parquet(f"{path}/_runs").collect()
+    assert len(runs) == 1 and runs[0].n_inserted + runs[0].n_updated > 0
