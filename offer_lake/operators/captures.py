@@ -79,9 +79,12 @@ def request_audit(captures: DataFrame) -> DataFrame:
 
 
 def capture_metadata(captures: DataFrame) -> DataFrame:
-    """The nine-field manifest of each capture."""
-    base = distinct_by_capture(captures)
-    return base.select(
+    """The nine-field manifest of each capture.
+
+    The body is reduced to its result count before copies are folded, so
+    the shuffle carries a few small columns instead of response bodies.
+    """
+    facts = captures.select(
         "capture_id",
         F.lit(SOURCE).alias("source"),
         F.lit(ENDPOINT).alias("endpoint"),
@@ -93,6 +96,7 @@ def capture_metadata(captures: DataFrame) -> DataFrame:
         result_count(F.col("body")).alias("result_count"),
         "saved_at",
     )
+    return distinct_by_capture(facts)
 
 
 def header_log(captures: DataFrame) -> DataFrame:
@@ -133,19 +137,19 @@ def credential_exposure_audit(captures: DataFrame) -> DataFrame:
 
 def capture_error_rate(captures: DataFrame) -> DataFrame:
     """Daily health of collection: errors, empty, malformed and result-less bodies."""
-    base = distinct_by_capture(captures.select("capture_id", "search_date", "status_code", "body"))
     facts = J.body_fields(F.col("body"))
-    flagged = base.select(
+    flagged = distinct_by_capture(captures.select(
+        "capture_id",
         "search_date",
         (F.col("status_code") >= 400).alias("error"),
-        ((F.col("status_code") == 204) | (F.size(facts["results"]) == 0)).alias("empty"),
+        F.coalesce((F.col("status_code") == 204) | (F.size(facts["results"]) == 0), F.lit(False)).alias("empty"),
         ((F.col("status_code") < 400) & ~facts["is_object"]).alias("malformed"),
         ((F.col("status_code") < 400) & facts["is_object"] & facts["results"].isNull()).alias("no_results"),
-    )
+    ))
     return flagged.groupBy("search_date").agg(
         F.count("*").alias("n_captures"),
         F.count_if("error").alias("n_error"),
-        F.count_if(F.coalesce(F.col("empty"), F.lit(False))).alias("n_empty"),
+        F.count_if("empty").alias("n_empty"),
         F.count_if("malformed").alias("n_malformed"),
         F.count_if("no_results").alias("n_no_results"),
     )
