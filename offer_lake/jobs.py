@@ -419,3 +419,15 @@ def rome_code_classifier(spark, folder):
 def description_topic_clusters(spark, folder):
     captures = _captures(spark, folder)
     return M.description_topic_clusters(O.silver_offers(captures), _keyed_mapping(captures))
+
+
+# --- added tables ---------------------------------------------------------
+
+def keyword_total_vs_local(spark, folder):
+    captures = _captures(spark, folder)
+    return S.keyword_total_vs_local(captures, O.silver_offers(captures), O.query_keywords(captures))
+
+
+def salary_trend_by_week(spark, folder):
+    captures = _captures(spark, folder)
+    return G.salary_trend_by_week(O.sightings(captures), O.silver_offers(captures))

@@ -604,3 +604,27 @@ scored AS (
   FROM ratios
 )
 SELECT *, (dense_rank() OVER (ORDER BY f1 DESC NULLS LAST))::INTEGER AS rank FROM scored"""
+
+
+def salary_trend_by_week(sights: DataFrame, silver: DataFrame) -> DataFrame:
+    """Weekly pay of sighted offers per occupation code.
+
+    An offer counts in every week (Monday start) it was sighted, with the
+    annual pay midpoint of its silver version; the null code is a group.
+    """
+    weekly = sights.select(
+        F.date_trunc("week", "search_date").cast("date").alias("week_start"), "offer_id"
+    ).distinct()
+    pay = annual_pay(silver).join(silver.select("offer_id", "rome_code"), "offer_id")
+    return weekly.join(pay, "offer_id").groupBy("week_start", "rome_code").agg(
+        F.count("*").alias("n_offers"),
+        F.avg("midpoint").alias("avg_mid"),
+        F.percentile("midpoint", 0.5).alias("median_mid"),
+    )
+
+
+SALARY_TREND_BY_WEEK_SQL = "WITH " + SALARY_RANGES_CTE + """,
+weekly AS (SELECT DISTINCT date_trunc('week', search_date)::DATE AS week_start, offer_id FROM sightings)
+SELECT w.week_start, a.rome_code, count(*) AS n_offers, avg(a.midpoint) AS avg_mid, median(a.midpoint) AS median_mid
+FROM weekly w JOIN annual a USING (offer_id)
+GROUP BY w.week_start, a.rome_code"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offer_lake.functions.text import WORDS_SQL, folded, range_end, range_start, valid_range, words
+from offer_lake.functions.text import SLUG_SQL, WORDS_SQL, folded, range_end, range_start, valid_range, words
 from offer_lake.operators.gold import phrase_matches
 from offer_lake.operators.offers import SILVER_CTE
 from offer_lake.operators.ordering import rank_within
@@ -169,3 +169,58 @@ counts AS (
 SELECT k.capture_id, COALESCE(n_captured, 0) AS n_captured, COALESCE(n_local, 0) AS n_local,
        COALESCE(n_both, 0) AS n_both, CASE WHEN n_union > 0 THEN n_both::DOUBLE / n_union END AS jaccard
 FROM caps k LEFT JOIN counts USING (capture_id)"""
+
+
+def local_match_counts(silver: DataFrame, queries: DataFrame) -> DataFrame:
+    """(query, local_total): stored offers whose words include all of the query's words."""
+    phrases = queries.select(F.col("query").alias("phrase_id"), words(folded("query")).alias("tokens"))
+    hits = phrase_matches(offer_words(silver), phrases)
+    return hits.groupBy(F.col("phrase_id").alias("query")).agg(F.count("*").alias("local_total"))
+
+
+def keyword_total_vs_local(captures: DataFrame, silver: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Per search date and keyword: the advertised total against the stored offers matching it.
+
+    The advertised total and the query text are those of the day's latest
+    capture that advertises a total; ``local_total`` counts stored offers
+    (all dates) whose words include every word of that query, so
+    ``coverage`` tells how much of what the search API offers the lake holds.
+    ``keywords`` is (query, keyword) for every captured query text.
+    """
+    from offer_lake.functions import http as H
+
+    cr = H.header("response_headers", "content-range")
+    base = captures.select(
+        "capture_id", "query", "search_date", "saved_at", H.content_range_part(cr, 3).alias("total")
+    ).where(F.col("total").isNotNull()).dropDuplicates(["capture_id"]).join(keywords, "query")
+    latest = base.groupBy("search_date", "keyword").agg(
+        F.max_by(F.struct("total", "query"), F.struct("saved_at", "capture_id")).alias("l")
+    ).select("search_date", "keyword", F.col("l.query").alias("query"), F.col("l.total").alias("advertised_total"))
+    local = local_match_counts(silver, latest.select("query").distinct())
+    out = latest.join(local, "query", "left")
+    return out.select(
+        "search_date", "keyword", "query", "advertised_total",
+        F.coalesce("local_total", F.lit(0).cast("bigint")).alias("local_total"),
+        F.try_divide(
+            F.coalesce("local_total", F.lit(0)).cast("double"), F.nullif("advertised_total", F.lit(0)).cast("double")
+        ).alias("coverage"),
+    )
+
+
+KEYWORD_TOTAL_VS_LOCAL_SQL = _search_sql('SELECT DISTINCT query, \'0-0\' AS "range" FROM captures') + """,
+totals AS (
+  SELECT capture_id, query, search_date, saved_at,
+         CASE WHEN regexp_matches(cr, '^(?:\\w+ )?(\\d+)-(\\d+)(?:/(\\d+))?$')
+              THEN TRY_CAST(NULLIF(regexp_extract(cr, '^(?:\\w+ )?(\\d+)-(\\d+)(?:/(\\d+))?$', 3), '') AS BIGINT) END AS total
+  FROM (SELECT *, (list_filter(response_headers, lambda h: lower(h.name) = 'content-range'))[1].value AS cr
+        FROM (SELECT DISTINCT ON (capture_id) * FROM captures))
+),
+latest AS (
+  SELECT search_date, """ + SLUG_SQL.format(q="query") + """ AS keyword,
+         arg_max(query, (saved_at, capture_id)) AS query, arg_max(total, (saved_at, capture_id)) AS advertised_total
+  FROM totals WHERE total IS NOT NULL GROUP BY ALL
+),
+local_counts AS (SELECT query, count(*) AS local_total FROM hits GROUP BY query)
+SELECT l.search_date, l.keyword, l.query, l.advertised_total, COALESCE(c.local_total, 0) AS local_total,
+       CASE WHEN l.advertised_total <> 0 THEN COALESCE(c.local_total, 0)::DOUBLE / l.advertised_total END AS coverage
+FROM latest l LEFT JOIN local_counts c USING (query)"""

@@ -70,6 +70,8 @@ PAIRS = {
     "distinctive_terms_by_keyword": (jobs.distinctive_terms_by_keyword, Sim.DISTINCTIVE_TERMS_BY_KEYWORD_SQL),
     "enrich_offers_with_details": (jobs.enrich_offers_with_details, D.ENRICH_OFFERS_WITH_DETAILS_SQL),
     "ingest_run_report": (jobs.ingest_run_report, LW.INGEST_RUN_REPORT_SQL),
+    "keyword_total_vs_local": (jobs.keyword_total_vs_local, S.KEYWORD_TOTAL_VS_LOCAL_SQL),
+    "salary_trend_by_week": (jobs.salary_trend_by_week, G.SALARY_TREND_BY_WEEK_SQL),
 }
 
 
