@@ -29,8 +29,24 @@ CAPTURE_SCHEMA = (
 )
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a store.
+
+    These jobs keep one state entry per capture id or offer id forever, so
+    the state must live on local disk, not in executor memory.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def read_capture_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Capture rows from Parquet files appearing in ``folder``, oldest file first."""
+    use_rocksdb_state(spark)
     reader = spark.readStream.schema(CAPTURE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -37,3 +37,24 @@ def test_hourly_counts_survive_restart(spark, sf001, tmp_root):
         F.count("*").alias("n_captures"), F.sum("n").cast("bigint").alias("n_offers")
     )
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_first_sightings_equal_batch_after_restart(spark, sf001, tmp_root):
+    from offer_lake.operators import offers as O
+
+    src = os.path.join(tmp_root, "src")
+    out, ckpt = os.path.join(tmp_root, "first"), os.path.join(tmp_root, "first_ckpt")
+    parts = list(_split(spark, sf001, src, 4))
+    # feed the later pieces first so that earlier sightings arrive late
+    for i, (part, path) in enumerate(reversed(parts)):
+        part.coalesce(1).write.parquet(path.replace("piece=", f"arrival={i:03d}-piece="))
+        if i in (1, 3):
+            SC.run_first_sightings(SC.read_capture_stream(spark, src, files_per_batch=1), out, ckpt).awaitTermination()
+    got = SC.read_first_sightings(spark, out)
+    s = O.sightings(T.captures(spark, sf001))
+    expected = s.groupBy("offer_id").agg(F.min(F.struct("saved_at", "capture_id", "query")).alias("b")).select(
+        "offer_id", F.col("b.saved_at").alias("first_saved_at"), F.col("b.capture_id").alias("first_capture_id"),
+        F.col("b.query").alias("first_query"),
+    )
+    assert got.count() == got.select("offer_id").distinct().count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
