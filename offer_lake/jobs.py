@@ -37,6 +37,22 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
     return O.silver_offers(_captures(spark, folder))
 
 
+def _shared_silver(spark: SparkSession, folder: str) -> DataFrame:
+    return _silver_of(_captures(spark, folder))
+
+
+def _silver_of(captures: DataFrame) -> DataFrame:
+    """Silver offers written once to the shared checkpoint folder.
+
+    For jobs that read silver in several branches (titles and codes, pay
+    and codes, words and counts): the response bodies are then parsed once
+    per job, as when gold reads a stored silver table.  Jobs that read
+    silver once use it lazily.
+    """
+    session.ensure_checkpoint_dir(captures.sparkSession)
+    return O.silver_offers(captures).checkpoint()
+
+
 def _mapping(spark: SparkSession, folder: str) -> DataFrame:
     captures = _captures(spark, folder)
     return _keyed_mapping(captures)
@@ -164,11 +180,11 @@ def company_coverage(spark, folder):
 
 
 def salary_by_rome_code(spark, folder):
-    return G.salary_by_rome_code(_silver(spark, folder), T.occupation_codes(spark, folder))
+    return G.salary_by_rome_code(_shared_silver(spark, folder), T.occupation_codes(spark, folder))
 
 
 def approx_salary_quantiles_by_rome(spark, folder):
-    return G.approx_salary_quantiles_by_rome(_silver(spark, folder))
+    return G.approx_salary_quantiles_by_rome(_shared_silver(spark, folder))
 
 
 def offers_by_department(spark, folder):
@@ -180,7 +196,7 @@ def offers_by_department_idf(spark, folder):
 
 
 def salary_by_department(spark, folder):
-    return G.salary_by_department(_silver(spark, folder), T.departments(spark, folder))
+    return G.salary_by_department(_shared_silver(spark, folder), T.departments(spark, folder))
 
 
 def offers_near_point(spark, folder):
@@ -197,21 +213,21 @@ def rome_profile(spark, folder):
 
 def rome_consistency(spark, folder):
     return G.rome_consistency(
-        _silver(spark, folder), T.search_keywords(spark, folder), T.occupation_codes(spark, folder)
+        _shared_silver(spark, folder), T.search_keywords(spark, folder), T.occupation_codes(spark, folder)
     )
 
 
 def keyword_quality(spark, folder):
     captures = _captures(spark, folder)
     return G.keyword_quality(
-        _keyed_mapping(captures), O.silver_offers(captures),
+        _keyed_mapping(captures), _silver_of(captures),
         T.search_keywords(spark, folder), T.occupation_codes(spark, folder),
     )
 
 
 def employer_top_offers(spark, folder):
     captures = _captures(spark, folder)
-    return G.employer_top_offers(O.silver_offers(captures), _keyed_mapping(captures))
+    return G.employer_top_offers(_silver_of(captures), _keyed_mapping(captures))
 
 
 def contract_mix_by_keyword(spark, folder):
@@ -239,7 +255,7 @@ def extract_technologies(spark, folder):
 
 
 def skill_source_coverage(spark, folder):
-    silver = _silver(spark, folder)
+    silver = _shared_silver(spark, folder)
     return Tech.skill_source_coverage(silver, _matches(spark, folder, silver))
 
 
@@ -260,7 +276,7 @@ def technology_cooccurrence(spark, folder):
 
 
 def salary_by_technology(spark, folder):
-    silver = _silver(spark, folder)
+    silver = _shared_silver(spark, folder)
     return Tech.salary_by_technology(silver, _matches(spark, folder, silver))
 
 
@@ -350,7 +366,7 @@ def enrich_offers_with_details(spark, folder):
 # --- similarity -----------------------------------------------------------
 
 def repost_groups(spark, folder):
-    return Sim.repost_groups(_silver(spark, folder))
+    return Sim.repost_groups(_shared_silver(spark, folder))
 
 
 def near_duplicate_offers(spark, folder):
@@ -359,7 +375,7 @@ def near_duplicate_offers(spark, folder):
 
 def distinctive_terms_by_keyword(spark, folder):
     captures = _captures(spark, folder)
-    return Sim.distinctive_terms_by_keyword(_keyed_mapping(captures), O.silver_offers(captures))
+    return Sim.distinctive_terms_by_keyword(_keyed_mapping(captures), _silver_of(captures))
 
 
 # --- landing and bronze ---------------------------------------------------
@@ -408,7 +424,7 @@ def export_bronze_jsonl(spark, folder):
 
 
 def salary_model(spark, folder):
-    silver = _silver(spark, folder)
+    silver = _shared_silver(spark, folder)
     return M.salary_model(silver, _matches(spark, folder, silver))
 
 
@@ -430,4 +446,4 @@ def keyword_total_vs_local(spark, folder):
 
 def salary_trend_by_week(spark, folder):
     captures = _captures(spark, folder)
-    return G.salary_trend_by_week(O.sightings(captures), O.silver_offers(captures))
+    return G.salary_trend_by_week(O.sightings(captures), _silver_of(captures))
