@@ -125,3 +125,24 @@ WORDS_SQL = (
 
 # DuckDB form of :func:`clean`: strip the same whitespace set, blank as null.
 CLEAN_SQL = "NULLIF(trim({x}, " + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + "), '')"
+
+
+# Characters that never fold into a letter or digit: whitespace, punctuation
+# and control characters.  Text is cut on them before folding.
+RAW_SPLIT = r"[\p{Z}\p{P}\p{C}]+"
+
+
+def word_rows(df, id_col: str, *text_cols: str):
+    """Distinct (id, word) of the folded words of ``text_cols``.
+
+    Equal to exploding :func:`words` of :func:`folded` text, but the text is
+    first cut into raw pieces in the JVM and only the distinct pieces (the
+    vocabulary) go through the Python folding, so Python work grows with
+    the vocabulary rather than with the corpus.
+    """
+    pieces = F.flatten(F.array(*[
+        F.coalesce(F.split(F.col(c), RAW_SPLIT), F.array().cast("array<string>")) for c in text_cols
+    ]))
+    raw = df.select(id_col, F.explode(F.array_distinct(pieces)).alias("raw")).where(F.col("raw") != "")
+    vocab = raw.select("raw").distinct().select("raw", F.explode(words(folded("raw"))).alias("token"))
+    return raw.join(vocab, "raw").select(id_col, "token").distinct()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offer_lake.functions.text import SLUG_SQL, WORDS_SQL, folded, slug, words
+from offer_lake.functions.text import SLUG_SQL, WORDS_SQL, folded, slug, word_rows, words
 from offer_lake.operators.offers import SIGHTINGS_CTE, SILVER_CTE
 
 
@@ -263,24 +263,23 @@ def rome_profile(silver: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def phrase_matches(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+def phrase_matches(doc_words: DataFrame, phrases: DataFrame) -> DataFrame:
     """Pairs (doc_id, phrase_id) where the doc's words include all phrase words.
 
-    ``docs``: (doc_id, tokens array); ``phrases``: (phrase_id, tokens array).
-    An equi-join on words, so no document is compared with every phrase.
-    Phrases without words match nothing.
+    ``doc_words``: distinct (doc_id, token) rows; ``phrases``: (phrase_id,
+    tokens array).  An equi-join on words, so no document is compared with
+    every phrase.  Phrases without words match nothing.
     """
     pw = phrases.select("phrase_id", F.explode(F.array_distinct("tokens")).alias("token"))
     need = pw.groupBy("phrase_id").agg(F.count("*").alias("n_need"))
-    dw = docs.select("doc_id", F.explode(F.array_distinct("tokens")).alias("token"))
-    dw = dw.join(pw.select("token").distinct(), "token", "left_semi")
+    dw = doc_words.join(pw.select("token").distinct(), "token", "left_semi")
     hits = dw.join(pw, "token").groupBy("doc_id", "phrase_id").agg(F.count("*").alias("n_hit"))
     return hits.join(need, "phrase_id").where(F.col("n_hit") == F.col("n_need")).select("doc_id", "phrase_id")
 
 
 def data_titles(silver: DataFrame, keywords: DataFrame) -> DataFrame:
     """Offer ids whose title holds all words of at least one search keyword."""
-    docs = silver.select(F.col("offer_id").alias("doc_id"), words(folded("title")).alias("tokens"))
+    docs = word_rows(silver.select(F.col("offer_id").alias("doc_id"), "title"), "doc_id", "title")
     phrases = keywords.select(F.col("keyword_id").alias("phrase_id"), words(folded("keyword")).alias("tokens"))
     return phrase_matches(docs, phrases).select(F.col("doc_id").alias("offer_id")).distinct()
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offer_lake.functions.text import SLUG_SQL, WORDS_SQL, folded, range_end, range_start, valid_range, words
+from offer_lake.functions.text import SLUG_SQL, WORDS_SQL, folded, range_end, range_start, valid_range, word_rows, words
 from offer_lake.operators.gold import phrase_matches
 from offer_lake.operators.offers import SILVER_CTE
 from offer_lake.operators.ordering import rank_within
@@ -23,13 +23,9 @@ MAX_PAGE = 150
 
 
 def offer_words(silver: DataFrame) -> DataFrame:
-    return silver.select(
-        F.col("offer_id").alias("doc_id"),
-        F.array_union(
-            F.coalesce(words(folded("title")), F.array().cast("array<string>")),
-            F.coalesce(words(folded("description")), F.array().cast("array<string>")),
-        ).alias("tokens"),
-    )
+    """Distinct (doc_id, token) words of each offer's title and description."""
+    docs = silver.select(F.col("offer_id").alias("doc_id"), "title", "description")
+    return word_rows(docs, "doc_id", "title", "description")
 
 
 def ranked_matches(silver: DataFrame, queries: DataFrame) -> DataFrame:

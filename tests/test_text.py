@@ -34,3 +34,19 @@ def test_fold_and_words(spark):
 def test_clean_trims_unicode_blanks(spark):
     df = spark.createDataFrame([("  a b \t",), ("  \n",), (None,)], "t string")
     assert [r.c for r in df.select(clean(F.col("t")).alias("c")).collect()] == ["a b", None, None]
+
+
+def test_word_rows_equal_folding_whole_text(spark):
+    from offer_lake.functions.text import word_rows
+
+    texts = [
+        "Développeur  ﬁnance ℃ 2² data-engineer/ML",
+        "Ingénieur (H/F) — Paris 75 ; a+b ™ ½",
+        "ÉCOLE\tnaïve\ncafé… İstanbul",
+        "",
+        None,
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    got = {(r.id, r.token) for r in word_rows(df, "id", "t").collect()}
+    whole = df.select("id", F.explode(words(folded("t"))).alias("token")).distinct()
+    assert got == {(r.id, r.token) for r in whole.collect()}
