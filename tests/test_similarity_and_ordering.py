@@ -61,6 +61,43 @@ def test_repost_groups_match_union_find(spark, sf001):
     assert got == expected
 
 
+def _all_pairs(sh):
+    ids = sorted(sh)
+    for i, a in enumerate(ids):
+        for b in ids[i + 1:]:
+            yield a, b, len(sh[a] & sh[b]) / len(sh[a] | sh[b])
+
+
+def test_near_duplicates_with_many_copies(spark):
+    # Made-up descriptions: one text copied thirty times, near copies, a
+    # case and punctuation variant, short and missing descriptions.
+    words = [f"mot{i}" for i in range(60)]
+    base = " ".join(words)
+    offers = [offer(f"C{i:02d}", description=base) for i in range(30)]
+    offers += [
+        offer("N1", description=base + " et encore un peu"),
+        offer("N2", description=" ".join(words[:55] + ["autre"] * 5)),
+        offer("P1", description=base.upper().replace(" ", " , ")),
+        offer("S1", description="trop court ici"),
+        offer("S2", description="trop court ici"),
+        offer("Z1"),
+        offer("U1", description=" ".join(f"autre{i}" for i in range(40))),
+    ]
+    silver = O.silver_offers(captures_df(spark, [capture(1, body_text=body(*offers))]))
+    got = {(r.offer_a, r.offer_b): r.similarity for r in Sim.near_duplicate_offers(silver).collect()}
+    sh = {r.offer_id: set(r.sh) for r in Sim.shingles(silver).collect()}
+    assert "S1" not in sh and "Z1" not in sh
+    n_required = 0
+    for a, b, j in _all_pairs(sh):
+        if j >= 0.9:
+            n_required += 1
+            assert (a, b) in got
+        if (a, b) in got:
+            assert j >= 0.7 and abs(got[(a, b)] - j) <= 0.05
+    assert n_required >= 31 * 30 // 2 + 1
+    assert ("C00", "C29") in got and got[("C00", "C29")] == 1.0
+
+
 def test_near_duplicates_against_all_pairs(spark, sf001):
     silver = O.silver_offers(T.captures(spark, sf001))
     got = {(r.offer_a, r.offer_b): r.similarity for r in Sim.near_duplicate_offers(silver).collect()}
