@@ -369,6 +369,11 @@ def repost_groups(spark, folder):
     return Sim.repost_groups(_shared_silver(spark, folder))
 
 
+def offer_repost_timeline(spark, folder):
+    captures = _captures(spark, folder)
+    return Sim.repost_timeline(_keyed_sightings(captures), Sim.repost_groups(_silver_of(captures)))
+
+
 def near_duplicate_offers(spark, folder):
     return Sim.near_duplicate_offers(_silver(spark, folder))
 

@@ -110,3 +110,50 @@ def test_near_duplicates_against_all_pairs(spark, sf001):
                 assert (a, b) in got
             if (a, b) in got:
                 assert j >= 0.7 and abs(got[(a, b)] - j) <= 0.05
+
+
+def test_repost_timeline_small(spark):
+    from datetime import date
+
+    desc = "one shared description long enough to matter here"
+    rows = [
+        capture(1, day=date(2026, 3, 1), body_text=body(offer("A", entreprise={"nom": "Acme"}, intitule="Data Engineer"))),
+        capture(2, query="data scientist", day=date(2026, 3, 2),
+                body_text=body(offer("B", entreprise={"nom": "acme"}, intitule=" data  engineer"))),
+        capture(3, day=date(2026, 3, 3), body_text=body(
+            offer("A", entreprise={"nom": "Acme"}, intitule="Data Engineer"), offer("C", description="alone"))),
+        capture(4, day=date(2026, 3, 5), body_text=body(offer("D", description=desc), offer("E", description=desc))),
+    ]
+    caps = captures_df(spark, rows)
+    groups = Sim.repost_groups(O.silver_offers(caps))
+    got = {r.group_id: tuple(r)[1:] for r in Sim.repost_timeline(O.sightings(caps), groups).collect()}
+    assert got == {
+        "A": (2, date(2026, 3, 1), date(2026, 3, 3), 2, 3, 2, 1),
+        "D": (2, date(2026, 3, 5), date(2026, 3, 5), 0, 1, 1, 0),
+    }
+
+
+def test_repost_timeline_matches_brute_force(spark, sf001):
+    from offer_lake.operators.history import with_keyword
+
+    caps = T.captures(spark, sf001)
+    sights = O.sightings(caps)
+    groups = Sim.repost_groups(O.silver_offers(caps))
+    got = {r.group_id: tuple(r)[1:] for r in Sim.repost_timeline(sights, groups).collect()}
+    group_of = {r.offer_id: (r.group_id, r.group_size) for r in groups.collect() if r.group_size >= 2}
+    seen = {}
+    for r in with_keyword(sights).select("offer_id", "search_date", "keyword").collect():
+        if r.offer_id in group_of:
+            seen.setdefault(group_of[r.offer_id][0], []).append((r.offer_id, r.search_date, r.keyword))
+    expected = {}
+    for g, rows in seen.items():
+        first_of = {}
+        for o, d, _ in rows:
+            first_of[o] = min(first_of.get(o, d), d)
+        first, last = min(d for _, d, _ in rows), max(d for _, d, _ in rows)
+        expected[g] = (
+            group_of[rows[0][0]][1], first, last, (last - first).days,
+            len({d for _, d, _ in rows}), len({k for _, _, k in rows}),
+            sum(1 for d in first_of.values() if d > first),
+        )
+    assert got == expected and len(expected) > 0
