@@ -38,16 +38,23 @@ def is_object(element: Column) -> Column:
     return F.coalesce(F.startswith(element, F.lit("{")), F.lit(False))
 
 
-def string_id(element: Column) -> Column:
-    """The element's ``id`` when the element is an object and the id a string.
+def id_value(element: Column) -> Column:
+    """The element's ``id`` as a (small) variant, from one parse of the element."""
+    return F.try_variant_get(F.try_parse_json(element), "$.id", "variant")
 
-    A numeric or null ``id`` is not an identifier; the JSON type is read from
-    a variant parse of the element.
-    """
-    variant = F.try_parse_json(element)
-    kind = F.schema_of_variant(F.try_variant_get(variant, "$.id", "variant"))
-    raw_id = F.try_variant_get(variant, "$.id", "string")
-    return F.when(is_object(element) & (kind == F.lit("STRING")), raw_id)
+
+def string_id_of(element: Column, value: Column) -> Column:
+    """The id when ``element`` is an object and its ``id`` (``value``, see
+    :func:`id_value`) is a JSON string; a numeric or null id is not one."""
+    return F.when(
+        is_object(element) & (F.schema_of_variant(value) == F.lit("STRING")),
+        F.try_variant_get(value, "$", "string"),
+    )
+
+
+def string_id(element: Column) -> Column:
+    """The element's ``id`` when the element is an object and the id a string."""
+    return string_id_of(element, id_value(element))
 
 
 def json_equal(a: Column, b: Column) -> Column:

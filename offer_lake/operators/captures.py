@@ -283,9 +283,7 @@ def duplicate_ids_within_page(captures: DataFrame) -> DataFrame:
     """Offer ids repeated inside one response page."""
     from offer_lake.operators.offers import elements
 
-    elems = elements(captures).withColumn("offer_id", J.string_id(F.col("element")))
-    elems = elems.where(F.length("offer_id") > 0)
-    grouped = elems.groupBy("capture_id", "offer_id").agg(
+    grouped = elements(captures).groupBy("capture_id", "offer_id").agg(
         F.count_distinct("position").alias("n_occurrences"),
         F.count_distinct(_normal_json(F.col("element"))).alias("n_payloads"),
     )

@@ -30,15 +30,31 @@ def instant(text: Column) -> Column:
 
 
 def elements(captures: DataFrame) -> DataFrame:
-    """Every element of every parsable ``resultats`` array, with its position.
+    """Every element of every parsable ``resultats`` array, with its position
+    and ``offer_id`` (a non-empty string id; other elements are dropped).
 
     Copies of a capture are not removed here; callers aggregate by
     ``capture_id``.
     """
-    parsed = captures.select(*CAPTURE_KEYS, J.results(F.col("body")).alias("results"))
-    return parsed.select(
-        *CAPTURE_KEYS, F.posexplode("results").alias("position", "element")
+    parsed = captures.select(
+        *CAPTURE_KEYS,
+        # Each element is parsed once, inside the array, for its id: a
+        # filter on an id computed after the explode would be copied into
+        # the filter and the projection, parsing every element twice.
+        F.transform(
+            J.results(F.col("body")), lambda e: F.struct(e.alias("element"), J.id_value(e).alias("id"))
+        ).alias("results"),
     )
+    # The outer form plus a filter on the position: a plain posexplode lets
+    # the optimizer infer a "results not empty" filter and push it under the
+    # scan's repartition, which parses every body twice (once in the scan).
+    exploded = parsed.select(
+        *CAPTURE_KEYS, F.posexplode_outer("results").alias("position", "e")
+    ).where(F.col("position").isNotNull())
+    return exploded.select(
+        *CAPTURE_KEYS, "position", F.col("e.element").alias("element"),
+        J.string_id_of(F.col("e.element"), F.col("e.id")).alias("offer_id"),
+    ).where(F.length("offer_id") > 0)
 
 
 def sightings(captures: DataFrame) -> DataFrame:
@@ -47,9 +63,7 @@ def sightings(captures: DataFrame) -> DataFrame:
     Columns: capture attributes, ``offer_id``, ``position`` and ``payload``
     (the element's JSON text).
     """
-    elems = elements(captures).withColumn("offer_id", J.string_id(F.col("element")))
-    elems = elems.where(F.length("offer_id") > 0)
-    return elems.groupBy(*CAPTURE_KEYS, "offer_id").agg(
+    return elements(captures).groupBy(*CAPTURE_KEYS, "offer_id").agg(
         F.min("position").alias("position"),
         F.min_by("element", "position").alias("payload"),
     )

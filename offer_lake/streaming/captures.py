@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offer_lake.functions import json as J
 from offer_lake.functions.text import slug
 from offer_lake.operators.captures import result_count
 from offer_lake.operators.offers import elements
@@ -91,7 +90,7 @@ def run_hourly_capture_counts(stream: DataFrame, out: str, checkpoint: str) -> S
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Per offer id, its earliest sighting so far (ties: smaller capture id)."""
-    e = elements(stream).withColumn("offer_id", J.string_id(F.col("element"))).where(F.length("offer_id") > 0)
+    e = elements(stream)
     return e.groupBy("offer_id").agg(
         F.min(F.struct("saved_at", "capture_id", "query")).alias("first")
     ).select(
