@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offer_lake.functions.text import CLEAN_SQL, clean
-from offer_lake.operators.offers import SILVER_CTE, typed_fields
+from offer_lake.operators.offers import SILVER_CTE, select_typed
 
 
 def latest_details(details: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def enriched_payloads(silver: DataFrame, details: DataFrame) -> DataFrame:
 def enriched_silver(silver: DataFrame, details: DataFrame) -> DataFrame:
     """The enriched silver table: typed fields of the merged records, with provenance."""
     e = enriched_payloads(silver, details)
-    return e.select("offer_id", "source", "saved_at", "fetched_at", "payload", *typed_fields(F.col("payload")))
+    return select_typed(e, F.col("payload"), "offer_id", "source", "saved_at", "fetched_at", "payload")
 
 
 def enrich_offers_with_details(silver: DataFrame, details: DataFrame) -> DataFrame:

@@ -73,9 +73,9 @@ def _struct_clean(value: Column, schema) -> Column:
     return F.struct(*[clean(value[f.name]).alias(f.name) for f in schema.fields])
 
 
-def typed_fields(payload: Column) -> list[Column]:
-    """The 29 offer fields, trimmed, blank as null and typed."""
-    raw = F.from_json(payload, schemas.RAW_OFFER)
+def typed_fields(raw: Column) -> list[Column]:
+    """The 29 offer fields of ``raw`` (a payload parsed with
+    ``schemas.RAW_OFFER``), trimmed, blank as null and typed."""
     place = raw["lieuTravail"]
     salary = raw["salaire"]
     skills = F.transform(
@@ -129,12 +129,26 @@ def typed_fields(payload: Column) -> list[Column]:
     return out
 
 
+def select_typed(df: DataFrame, payload: Column, *keep: Column | str) -> DataFrame:
+    """The ``keep`` columns of ``df`` and the typed offer fields of ``payload``.
+
+    The payload is parsed once per row.  The parsed struct passes through a
+    one-element ``inline``, which the optimizer cannot see through; otherwise
+    it copies the parse into every field's expression and then narrows each
+    copy to one field, parsing the whole payload once per field.
+    """
+    parsed = df.select(
+        *keep, F.inline(F.array(F.struct(F.from_json(payload, schemas.RAW_OFFER).alias("_raw"))))
+    )
+    return parsed.select(*[c for c in parsed.columns if c != "_raw"], *typed_fields(F.col("_raw")))
+
+
 def type_offers(captures: DataFrame) -> DataFrame:
     """Every sighting parsed into the typed offer fields, with provenance."""
     s = sightings(captures)
-    return s.select(
-        "capture_id", "offer_id", "query", "range", "search_date", "saved_at",
-        "position", *typed_fields(F.col("payload")),
+    return select_typed(
+        s, F.col("payload"),
+        "capture_id", "offer_id", "query", "range", "search_date", "saved_at", "position",
     )
 
 
@@ -194,7 +208,8 @@ def silver_offers(captures: DataFrame) -> DataFrame:
     the offer's whole payload text.
     """
     v = choose_versions(sightings(captures))
-    typed = v.select(
+    typed = select_typed(
+        v, F.col("kept.payload"),
         "offer_id", "first_seen", "last_seen", "n_sightings", "n_versions",
         F.col("kept.capture_id").alias("capture_id"),
         F.col("kept.query").alias("query"),
@@ -203,7 +218,6 @@ def silver_offers(captures: DataFrame) -> DataFrame:
         F.col("kept.saved_at").alias("saved_at"),
         F.col("kept.position").alias("position"),
         F.col("kept.payload").alias("payload"),
-        *typed_fields(F.col("kept.payload")),
     )
     nested = [c for c in typed.columns if c in OFFER_FIELDS and c != "alternance"]
     return typed.select(
