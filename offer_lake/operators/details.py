@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offer_lake.functions.text import CLEAN_SQL, clean
@@ -17,26 +17,40 @@ def latest_details(details: DataFrame) -> DataFrame:
     ).select("offer_id", "d.fetch_id", "d.fetched_at", F.col("d.body").alias("detail"))
 
 
-def _entries(df: DataFrame, text: str, side: str) -> DataFrame:
-    m = F.from_json(text, "map<string,variant>")
-    return df.select("offer_id", F.explode(m).alias("field", "v")).select(
-        "offer_id", "field",
-        F.to_json("v").alias(f"{side}_json"),
-        F.when(F.schema_of_variant("v") == "STRING", F.try_variant_get("v", "$", "string")).alias(f"{side}_str"),
-        F.lit(True).alias(f"in_{side}"),
-    )
+def _side(m: Column, key: Column, side: str) -> list[Column]:
+    """Presence, JSON text and string value of ``key`` in the parsed record ``m``."""
+    v = F.try_element_at(m, key)
+    return [
+        F.map_contains_key(m, key).alias(f"in_{side}"),
+        F.to_json(v).alias(f"{side}_json"),
+        F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string")).alias(f"{side}_str"),
+    ]
 
 
 def compare_details(silver: DataFrame, details: DataFrame) -> DataFrame:
-    """Top-level fields missing, truncated or different between search and detail records."""
+    """Top-level fields missing, truncated or different between search and detail records.
+
+    Both records of an offer are parsed once, side by side in one row, and
+    every key of either record becomes one compared entry: one pass over
+    the pairs, with no join between the two sides.
+    """
     latest = latest_details(details)
     pairs = silver.select("offer_id", F.col("payload").alias("search")).join(latest, "offer_id")
-    s = _entries(pairs, "search", "s")
-    d = _entries(pairs, "detail", "d")
-    both = s.join(d, ["offer_id", "field"], "full")
+    maps = pairs.select(
+        "offer_id",
+        F.from_json("search", "map<string,variant>").alias("sm"),
+        F.from_json("detail", "map<string,variant>").alias("dm"),
+    )
+    keys = F.array_union(F.coalesce(F.map_keys("sm"), F.array()), F.coalesce(F.map_keys("dm"), F.array()))
+    entries = maps.select(
+        "offer_id",
+        F.explode(F.transform(keys, lambda k: F.struct(
+            k.alias("field"), *_side(F.col("sm"), k, "s"), *_side(F.col("dm"), k, "d")
+        ))).alias("e"),
+    ).select("offer_id", "e.*")
     status = (
-        F.when(F.col("in_s").isNull(), "missing_in_search")
-        .when(F.col("in_d").isNull(), "missing_in_detail")
+        F.when(~F.coalesce(F.col("in_s"), F.lit(False)), "missing_in_search")
+        .when(~F.coalesce(F.col("in_d"), F.lit(False)), "missing_in_detail")
         .when(
             F.col("s_str").isNotNull() & F.col("d_str").isNotNull()
             & (F.length("d_str") > F.length("s_str")) & F.startswith("d_str", "s_str"),
@@ -44,7 +58,7 @@ def compare_details(silver: DataFrame, details: DataFrame) -> DataFrame:
         )
         .when(F.col("s_json") != F.col("d_json"), "different")
     )
-    return both.select("offer_id", "field", status.alias("status")).where(F.col("status").isNotNull())
+    return entries.select("offer_id", "field", status.alias("status")).where(F.col("status").isNotNull())
 
 
 def detail_refresh_queue(silver: DataFrame, details: DataFrame) -> DataFrame:

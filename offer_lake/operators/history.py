@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offer_lake import session
 from offer_lake.functions.text import SLUG_SQL, clean, range_start, slug, valid_range
 from offer_lake.operators.gold import ratio
 from offer_lake.operators.offers import SIGHTINGS_CTE, SILVER_CTE, instant
@@ -39,7 +40,10 @@ def offer_lifecycle(sights: DataFrame, silver: DataFrame) -> DataFrame:
 
 def daily_new_and_removed_offers(sights: DataFrame) -> DataFrame:
     """Per keyword and day: offers seen, new, and gone since the keyword's previous day."""
-    seen = with_keyword(sights).select("keyword", "search_date", "offer_id").distinct()
+    # (keyword, day, offer) feeds five branches below; it is written once to
+    # the shared checkpoint folder so the capture bodies are parsed once.
+    session.ensure_checkpoint_dir(sights.sparkSession)
+    seen = with_keyword(sights).select("keyword", "search_date", "offer_id").distinct().checkpoint()
     days = seen.select("keyword", "search_date").distinct()
     per_kw = Window.partitionBy("keyword").orderBy("search_date")
     steps = days.select("keyword", "search_date", F.lead("search_date").over(per_kw).alias("next_date"))
