@@ -261,13 +261,13 @@ def skill_source_coverage(spark, folder):
 
 def technology_demand_by_keyword(spark, folder):
     captures = _captures(spark, folder)
-    silver = O.silver_offers(captures)
+    silver = _silver_of(captures)
     return Tech.technology_demand_by_keyword(_keyed_mapping(captures), _matches(spark, folder, silver))
 
 
 def technology_weekly_trend(spark, folder):
     captures = _captures(spark, folder)
-    silver = O.silver_offers(captures)
+    silver = _silver_of(captures)
     return Tech.technology_weekly_trend(O.sightings(captures), _matches(spark, folder, silver))
 
 
@@ -288,12 +288,12 @@ def search_offers(spark, folder):
 
 
 def search_smoke_count(spark, folder):
-    return S.search_smoke_count(_silver(spark, folder))
+    return S.search_smoke_count(_shared_silver(spark, folder))
 
 
 def search_parity(spark, folder):
     captures = _captures(spark, folder)
-    return S.search_parity(captures, O.sightings(captures), O.silver_offers(captures))
+    return S.search_parity(captures, O.sightings(captures), _silver_of(captures))
 
 
 # --- history and profiling ------------------------------------------------

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offer_lake import session
 from offer_lake.functions.text import SLUG_SQL, WORDS_SQL, folded, range_end, range_start, valid_range, word_rows, words
 from offer_lake.operators.gold import phrase_matches
 from offer_lake.operators.offers import SILVER_CTE
@@ -83,6 +84,10 @@ def search_parity(captures: DataFrame, sights: DataFrame, silver: DataFrame) ->
         .dropDuplicates(["capture_id"])
         .drop("ok")
     )
+    # One small row per capture, read by four branches below: written once to
+    # the shared checkpoint folder so the bodies are not parsed again for each.
+    session.ensure_checkpoint_dir(caps.sparkSession)
+    caps = caps.checkpoint()
     captured = sights.select("capture_id", "offer_id").join(caps.select("capture_id"), "capture_id", "left_semi")
     local = answer_searches(silver, caps.select("query", "range").distinct())
     local_ids = caps.join(local.select("query", "range", "offer_id"), ["query", "range"]).select("capture_id", "offer_id")
