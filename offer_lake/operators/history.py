@@ -167,15 +167,27 @@ def schema_drift_daily(sights: DataFrame) -> DataFrame:
 
 
 def profile_fields(sights: DataFrame) -> DataFrame:
-    """Presence, null and distinct-value counts of every top-level payload key."""
-    n_payloads = sights.agg(F.count("*")).scalar()
-    entries = payload_entries(sights)
-    stats = entries.groupBy("field").agg(
+    """Presence, null and distinct-value counts of every top-level payload key.
+
+    One pass: each payload is exploded with its position, so it contributes
+    exactly one row at position 0 (or one keyless row when it is empty or
+    not an object), and the payload total is the sum of those first rows
+    over the per-key groups.  The closing window runs over one row per
+    distinct key, not over the payloads.
+    """
+    entries = sights.select(
+        F.posexplode_outer(F.from_json("payload", "map<string,variant>")).alias("pos", "field", "value")
+    )
+    per_field = entries.groupBy("field").agg(
+        F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).alias("n_first"),
         F.count("*").alias("n_present"),
-        F.count_if("is_null").alias("n_null"),
-        F.count_distinct(F.when(~F.col("is_null"), F.col("value_json"))).alias("n_distinct"),
+        F.count_if(F.is_variant_null("value")).alias("n_null"),
+        F.count_distinct(F.when(~F.is_variant_null("value"), F.to_json("value"))).alias("n_distinct"),
     )
-    return stats.select("field", n_payloads.alias("n_payloads"), "n_present", "n_null", "n_distinct")
+    all_keys = Window.partitionBy()
+    return per_field.select(
+        "field", F.sum("n_first").over(all_keys).alias("n_payloads"), "n_present", "n_null", "n_distinct"
+    ).where(F.col("field").isNotNull())
 
 
 def approx_distinct_offers_by_keyword_day(sights: DataFrame, lg_k: int = 14) -> DataFrame:
