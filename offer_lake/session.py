@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -59,12 +59,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the filesystem Spark resolves it on.
+
+    Spark reads a path without a scheme on its default filesystem; naming it
+    lets code that opens files itself reach the same place.
+    """
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return re.sub(r"^file:/+", "file:///", filesystem.makeQualified(location).toString())
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
-    base = shared_dir(spark)
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    path = qualified(spark, f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}")
+    spark._jvm.org.apache.hadoop.fs.FileSystem.get(
+        spark._jvm.java.net.URI(path), spark._jsc.hadoopConfiguration()
+    ).mkdirs(spark._jvm.org.apache.hadoop.fs.Path(path))
     return path
 
 
