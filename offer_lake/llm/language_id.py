@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offer_lake.llm.texts import MEMO_WORDS, SLICE_BYTES, as_bytes, kept_in_worker, slices
+from offer_lake.llm.texts import MEMO_WORDS, as_bytes, kept_in_worker, slices
 
 #: Documents the frequencies are learned from, about.
 FIT_ROWS = 10_000
@@ -130,15 +130,17 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(texts: pd.Series) -> pd.DataFrame:
         found = shared.value
         width = len(found.languages)
-        # The last column counts words with a letter.  A slice has fewer words than bytes / 2.
-        size = MEMO_WORDS + SLICE_BYTES // 2
-        place, table = kept_in_worker("language", key, lambda: ({}, np.zeros((size, width + 1))))
+        # The last column of the table counts words with a letter.
+        memo = kept_in_worker("language", key, lambda: {"place": {}, "table": np.zeros((MEMO_WORDS, width + 1))})
         out = []
         for part in slices(texts):
             split = [text.split() for text in part]
             used = set().union(*split)
-            if len(place) + len(used) > len(table):
-                place.clear()
+            if len(memo["place"]) + len(used) > len(memo["table"]):
+                memo["place"] = {}
+                if len(used) > len(memo["table"]):
+                    memo["table"] = np.zeros((len(used), width + 1))
+            place, table = memo["place"], memo["table"]
             fresh = list(used.difference(place))
             letters = [_WORD.findall(word.decode("utf-8", "replace").lower()) for word in fresh]
             owner = np.repeat(np.arange(len(fresh)), [len(found_in) for found_in in letters])
