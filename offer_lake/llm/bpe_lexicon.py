@@ -13,12 +13,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from offer_lake.llm.texts import as_bytes, kept_in_worker
 from offer_lake.llm.word_bpe import Ids, WordBpe, default_tokenizer
@@ -26,11 +28,11 @@ from offer_lake.llm.word_bpe import Ids, WordBpe, default_tokenizer
 #: Words compiled into the lexicon at most.
 LEXICON_WORDS = 20_000
 #: Words tracked while counting; a word more frequent than one in this many is never missed.
-TRACKED_WORDS = 200_000
+TRACKED_WORDS = 100_000
 #: Longer words are left to the merger.
 LONGEST_WORD = 40
 #: Texts encoded together.
-ROWS_AT_ONCE = 1_000
+ROWS_AT_ONCE = 500
 
 
 def compile_lexicon(entries: dict[bytes, Ids]) -> bytes:
@@ -164,7 +166,7 @@ def ship_lexicon(documents: DataFrame, tokenizer: str | None = None, count: int
 
 
 def encode_and_decode(documents: DataFrame, lexicon: str, tokenizer: str | None = None) -> DataFrame:
-    """``documents`` with ``token_ids`` of each whole text and ``decoded``, the text they spell.
+    """``documents`` with ``token_ids`` and ``decoded``, the text they spell, in place of ``text``.
 
     ``lexicon`` is the name :func:`ship_lexicon` returned; it changes the
     speed only.  Ids and decoded text equal those of the tokenizers library
@@ -172,24 +174,25 @@ def encode_and_decode(documents: DataFrame, lexicon: str, tokenizer: str | None
     Null and empty texts have no ids and decode to an empty text.
     """
 
-    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
-    def convert(texts: pa.Array) -> pa.Array:
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = tokenizer or default_tokenizer()
         bpe = kept_in_worker("bpe", path, lambda: WordBpe(path))
         known = kept_in_worker("lexicon", lexicon, lambda: Lexicon(SparkFiles.get(lexicon)))
         spelled = kept_in_worker("spelling", path, lambda: [
             bpe.tokenizer.id_to_token(i) for i in range(bpe.tokenizer.get_vocab_size(with_added_tokens=True))
         ])
-        ids, decoded = [], []
-        for start in range(0, len(texts), ROWS_AT_ONCE):
-            for raw in bpe.encode_texts(texts[start:start + ROWS_AT_ONCE].to_pylist(), known.find):
-                row = np.frombuffer(raw, "<i4")
-                ids.append(row)
-                decoded.append(" ".join(map(spelled.__getitem__, row.tolist())))
-        ends = np.cumsum([0, *map(len, ids)])
-        flat = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32), pa.int32())
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
-        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["token_ids", "decoded"])
-
-    encoded = documents.drop("token_ids", "decoded", "_codes").withColumn("_codes", convert(as_bytes()))
-    return encoded.select("*", "_codes.*").drop("_codes")
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                raw = bpe.encode_texts(part.column(part.num_columns - 1).to_pylist(), known.find)
+                flat = np.frombuffer(b"".join(raw), "<i4")
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in raw)])
+                decoded = [" ".join(map(spelled.__getitem__, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])]
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-1], lists, pa.array(decoded, pa.string())], [*part.schema.names[:-1], "token_ids", "decoded"]
+                )
+
+    others = documents.drop("text", "token_ids", "decoded")
+    schema = StructType([*others.schema.fields]).add("token_ids", "array<int>").add("decoded", "string")
+    return documents.select(*others.columns, as_bytes().alias("text")).mapInArrow(convert, schema)
