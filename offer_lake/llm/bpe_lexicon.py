@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from offer_lake.llm.texts import as_bytes, kept_in_worker
 from offer_lake.llm.word_bpe import Ids, WordBpe, default_tokenizer
@@ -194,5 +194,5 @@ def encode_and_decode(documents: DataFrame, lexicon: str, tokenizer: str | None
                 )
 
     others = documents.drop("text", "token_ids", "decoded")
-    schema = StructType([*others.schema.fields]).add("token_ids", "array<int>").add("decoded", "string")
+    schema = StructType([*others.schema.fields]).add("token_ids", ArrayType(IntegerType())).add("decoded", StringType())
     return documents.select(*others.columns, as_bytes().alias("text")).mapInArrow(convert, schema)
