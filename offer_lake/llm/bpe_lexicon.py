@@ -27,8 +27,6 @@ from offer_lake.llm.word_bpe import Ids, WordBpe, default_tokenizer
 
 #: Words compiled into the lexicon at most.
 LEXICON_WORDS = 20_000
-#: Words tracked while counting; a word more frequent than one in this many is never missed.
-TRACKED_WORDS = 100_000
 #: Longer words are left to the merger.
 LONGEST_WORD = 40
 #: Texts encoded together.
@@ -140,12 +138,13 @@ class Lexicon:
 
 
 def frequent_words(documents: DataFrame, count: int = LEXICON_WORDS) -> list[str]:
-    """The words used most in all texts, in lower case, as a mergeable sketch counts them."""
+    """The words used most in all texts, in lower case."""
     words = F.explode(F.split(F.lower("text"), r"[^\p{L}]+"))
-    top = documents.select(words.alias("word")).where("word <> ''").agg(
-        F.expr(f"approx_top_k(word, {count}, {max(TRACKED_WORDS, count)})").alias("top")
+    top = (
+        documents.select(words.alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
+        .orderBy(F.desc("n"), "word").limit(count)
     )
-    return [row["item"] for row in top.first().top or []]
+    return [row.word for row in top.collect()]
 
 
 def ship_lexicon(documents: DataFrame, tokenizer: str | None = None, count: int = LEXICON_WORDS) -> str:
