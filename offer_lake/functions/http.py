@@ -94,5 +94,5 @@ def url_params(url: Column | str) -> Column:
 
 
 def decode(col: Column) -> Column:
-    """Percent-decode, keeping the raw text when it is not valid encoding."""
-    return F.coalesce(F.try_url_decode(col), col)
+    """Percent-decode (``+`` stays), keeping the raw text when it is not valid encoding."""
+    return F.coalesce(F.try_url_decode(F.replace(col, F.lit("+"), F.lit("%2B"))), col)

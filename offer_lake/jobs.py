@@ -414,7 +414,7 @@ def _collect(spark, folder):
 def collect_to_bronze(spark, folder):
     """Land the captures and load the tree into a new bronze table."""
     _, table = _collect(spark, folder)
-    return spark.table(table).select(*BRONZE_COLUMNS_OUT)
+    return spark.table(table).where("offer_id <> ''").select(*BRONZE_COLUMNS_OUT)
 
 
 def export_bronze_jsonl(spark, folder):

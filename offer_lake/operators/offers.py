@@ -25,8 +25,12 @@ CAPTURE_KEYS = ["capture_id", "query", "range", "search_date", "saved_at", "stat
 
 
 def instant(text: Column) -> Column:
-    """ISO-8601 text read as a UTC instant, or null."""
-    return F.trim(text).try_cast("timestamp")
+    """ISO-8601 text with a full date, read as a UTC instant, or null.
+
+    Spark alone would also read a bare year or a time of day, as today's.
+    """
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(r"^\d{4}-\d{2}-\d{2}"), trimmed.try_cast("timestamp"))
 
 
 def elements(captures: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     their measured size is known.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # An offer that repeats a JSON key is still an offer; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -51,3 +51,8 @@ def test_without_authorization_any_case(spark):
     df = spark.createDataFrame([(hdrs,)], "h array<struct<name:string,value:string>>")
     m = df.select(H.first_value_map(H.without_header("h", "Authorization")).alias("m")).first().m
     assert m == {"Accept": "json"}
+
+
+def test_plus_signs_in_parameters_stay(spark):
+    df = spark.createDataFrame([("https://api.example/search?motsCles=C++&q=a%20b",)], "url string")
+    assert df.select(H.url_params("url").alias("p")).first().p == {"motsCles": "C++", "q": "a b"}

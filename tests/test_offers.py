@@ -2,6 +2,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from offer_lake import session
 from offer_lake.operators import offers as O
 from offer_lake.sources import tables as T
 from tests.helpers import body, capture, captures_df, offer
@@ -113,3 +114,16 @@ def test_silver_upsert_equals_full_silver(spark, sf001, tmp_root):
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
     runs = spark.read.parquet(f"{path}/_runs").collect()
     assert len(runs) == 1 and runs[0].n_inserted + runs[0].n_updated > 0
+
+
+def test_offer_with_a_repeated_key_is_sighted(spark):
+    session.prepare(spark)
+    text = '{"resultats":[{"id":"DUP","x":1,"x":2},{"id":"B"}]}'  # made up for the test
+    found = O.sightings(captures_df(spark, [capture(1, body_text=text)])).collect()
+    assert sorted(r.offer_id for r in found) == ["B", "DUP"]
+
+
+def test_only_texts_with_a_date_are_instants(spark):
+    rows = [("10:15",), ("2026",), ("2026-03-02T10:15:00.000Z",), ("soon",)]
+    found = spark.createDataFrame(rows, "t string").select(O.instant(F.col("t")).isNotNull().alias("ok")).collect()
+    assert [r.ok for r in found] == [False, False, True, False]

@@ -157,3 +157,9 @@ def test_repost_timeline_matches_brute_force(spark, sf001):
             sum(1 for d in first_of.values() if d > first),
         )
     assert got == expected and len(expected) > 0
+
+
+def test_repost_chain_of_200_offers_is_one_group(spark):
+    links = [(f"o{i:03d}", f"k{i + step}") for i in range(200) for step in (0, 1)]
+    labels = Sim.connected_labels(spark.createDataFrame(links, "offer_id string, key string")).collect()
+    assert len(labels) == 200 and {r.label for r in labels} == {"o000"}
