@@ -5,58 +5,67 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ``resultats`` read as an array of JSON texts, so that unknown offer keys
-# survive and each element can be stored whole.
-RESULTS_SCHEMA = "resultats array<string>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def body_keys(body: Column) -> Column:
-    """Top-level keys when the text is a JSON object, else null."""
-    return F.json_object_keys(body)
+def whole_value(text: Column, kind: str) -> Column:
+    """``text`` read as a value of type ``kind``, as struct ``value``.
+
+    Null unless the text is exactly one JSON value.  Spark's parser ignores
+    what follows the first value, so the text is framed in an object whose
+    last key is only reached when nothing else follows.
+    """
+    framed = F.concat(F.lit('{"value":'), text, F.lit(',"end":true}'))
+    parsed = F.from_json(framed, f"value {kind}, end boolean", STRICT)
+    # Through an array, so that the text is parsed once for both fields.
+    return F.get(F.filter(F.array(parsed), lambda p: p["end"]), F.lit(0))
+
+
+def is_json(text: Column) -> Column:
+    """True when the text is exactly one JSON value."""
+    return whole_value(text, "string").isNotNull()
 
 
 def results(body: Column) -> Column:
-    """The ``resultats`` array as JSON texts; null when absent, null or not an array."""
-    return F.from_json(body, RESULTS_SCHEMA)["resultats"]
+    """The ``resultats`` array as JSON texts, so that unknown offer keys survive
+    and each element can be stored whole; null when absent, null or not an array."""
+    return whole_value(body, "struct<resultats: array<string>>")["value"]["resultats"]
 
 
-def body_fields(body: Column) -> Column:
-    """One parse of a response body into the facts the jobs need.
+def offers(body: Column) -> Column:
+    """The elements of ``resultats``: ``payload`` (JSON text) and ``id``.
 
-    ``is_object``: the text is a JSON object; ``has_results``: it has a
-    ``resultats`` key; ``results``: that key's array (null otherwise).
+    ``id`` is a variant: null when the element is not an object or has no
+    such key.  It comes from typed elements, since the text of an object and
+    a JSON string holding that text look alike.  Repeated keys are accepted
+    in sessions set up by ``session.prepare``.
     """
-    keys = body_keys(body)
-    return F.struct(
-        keys.isNotNull().alias("is_object"),
-        F.coalesce(F.array_contains(keys, F.lit("resultats")), F.lit(False)).alias("has_results"),
-        F.when(keys.isNotNull(), results(body)).alias("results"),
+    typed = whole_value(body, "struct<resultats: array<variant>>")["value"]["resultats"]
+    return F.zip_with(
+        results(body), typed,
+        lambda text, value: F.struct(text.alias("payload"), F.try_variant_get(value, "$.id", "variant").alias("id")),
     )
 
 
-def is_object(element: Column) -> Column:
-    return F.coalesce(F.startswith(element, F.lit("{")), F.lit(False))
+def string_id(value: Column) -> Column:
+    """The id (see :func:`offers`) when it is a JSON string; a numeric or null id is not one."""
+    return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
 
 
-def id_value(element: Column) -> Column:
-    """The element's ``id`` as a (small) variant, from one parse of the element."""
-    return F.try_variant_get(F.try_parse_json(element), "$.id", "variant")
-
+def body_fields(body: Column) -> Column:
+    """The facts about a response body that the jobs need.
 
-def string_id_of(element: Column, value: Column) -> Column:
-    """The id when ``element`` is an object and its ``id`` (``value``, see
-    :func:`id_value`) is a JSON string; a numeric or null id is not one."""
-    return F.when(
-        is_object(element) & (F.schema_of_variant(value) == F.lit("STRING")),
-        F.try_variant_get(value, "$", "string"),
+    ``is_object``: the text is a JSON object; ``has_results``: it has a
+    ``resultats`` key; ``results``: that key's array (null otherwise).
+    """
+    keys = F.when(is_json(body), F.json_object_keys(body))
+    return F.struct(
+        keys.isNotNull().alias("is_object"),
+        F.coalesce(F.array_contains(keys, F.lit("resultats")), F.lit(False)).alias("has_results"),
+        results(body).alias("results"),
     )
 
 
-def string_id(element: Column) -> Column:
-    """The element's ``id`` when the element is an object and the id a string."""
-    return string_id_of(element, id_value(element))
-
-
 def json_equal(a: Column, b: Column) -> Column:
     """Equality of two JSON texts as JSON values (key order ignored)."""
     return F.to_json(F.try_parse_json(a)) == F.to_json(F.try_parse_json(b))

@@ -42,12 +42,7 @@ def elements(captures: DataFrame) -> DataFrame:
     """
     parsed = captures.select(
         *CAPTURE_KEYS,
-        # Each element is parsed once, inside the array, for its id: a
-        # filter on an id computed after the explode would be copied into
-        # the filter and the projection, parsing every element twice.
-        F.transform(
-            J.results(F.col("body")), lambda e: F.struct(e.alias("element"), J.id_value(e).alias("id"))
-        ).alias("results"),
+        J.offers(F.col("body")).alias("results"),
     )
     # The outer form plus a filter on the position: a plain posexplode lets
     # the optimizer infer a "results not empty" filter and push it under the
@@ -56,8 +51,8 @@ def elements(captures: DataFrame) -> DataFrame:
         *CAPTURE_KEYS, F.posexplode_outer("results").alias("position", "e")
     ).where(F.col("position").isNotNull())
     return exploded.select(
-        *CAPTURE_KEYS, "position", F.col("e.element").alias("element"),
-        J.string_id_of(F.col("e.element"), F.col("e.id")).alias("offer_id"),
+        *CAPTURE_KEYS, "position", F.col("e.payload").alias("element"),
+        J.string_id(F.col("e.id")).alias("offer_id"),
     ).where(F.length("offer_id") > 0)
 
 

@@ -116,8 +116,8 @@ def bronze_rows(w: DataFrame) -> DataFrame:
     """
     e = w.select(
         "batch_dir", "search_date", "query", "range", "saved_at",
-        F.posexplode(J.results(F.col("body"))).alias("position", "payload"),
-    ).withColumn("offer_id", J.string_id(F.col("payload")))
+        F.posexplode(J.offers(F.col("body"))).alias("position", "e"),
+    ).select("*", "e.payload", J.string_id(F.col("e.id")).alias("offer_id"))
     bad = e.groupBy("batch_dir").agg(F.bool_or(F.col("offer_id").isNull()).alias("bad"))
     good = e.join(bad.where(~F.col("bad")).select("batch_dir"), "batch_dir", "left_semi")
     return good.where(F.length("offer_id") > 0).select(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from offer_lake import schemas
 from offer_lake.functions import json as J
+from offer_lake.operators.offers import instant
 from offer_lake.operators.ordering import rank_within
 from offer_lake.plans.files import list_tree
 
@@ -97,18 +98,13 @@ def discover_batches(spark: SparkSession, root: str, zone_depth: int = 1) -> Dat
     return ranked.select("batch_dir", (F.col("ordinal") + 1).alias("ordinal"))
 
 
-def _has_id(element: Column) -> Column:
-    return F.coalesce(F.array_contains(F.json_object_keys(element), F.lit("id")), F.lit(False))
-
-
 def _response_facts(text: Column) -> Column:
-    results = J.results(text)
-    has_id = _has_id
+    offers = J.offers(text)
     return F.struct(
-        F.try_parse_json(text).isNotNull().alias("valid"),
-        results.isNotNull().alias("has_results"),
-        F.exists(results, lambda e: ~has_id(e)).alias("missing_id"),
-        F.exists(results, lambda e: J.string_id(e).isNull()).alias("bad_id"),
+        J.is_json(text).alias("valid"),
+        offers.isNotNull().alias("has_results"),
+        F.exists(offers, lambda e: e["id"].isNull()).alias("missing_id"),
+        F.exists(offers, lambda e: J.string_id(e["id"]).isNull()).alias("bad_id"),
     )
 
 
@@ -125,14 +121,14 @@ def _reasons(pairs: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("dir").rlike(DATE_IN_PATH), "missing_search_date")
         .when(F.col("response").isNull() | F.col("metadata").isNull(), "incomplete")
-        .when(~r["valid"] | F.try_parse_json("metadata").isNull(), "malformed_json")
+        .when(~r["valid"] | ~J.is_json(F.col("metadata")), "malformed_json")
         .when(~r["has_results"], "missing_results")
         .when(r["missing_id"], "missing_offer_id")
         .when(~has_all, "missing_metadata_field")
         .when(
             r["bad_id"] | any_null
             | F.try_to_date(path_date, "yyyy-MM-dd").isNull()
-            | F.trim(meta["saved_at"]).try_cast("timestamp").isNull(),
+            | instant(meta["saved_at"]).isNull(),
             "invalid_value",
         )
     )
@@ -164,14 +160,14 @@ def read_landing(spark: SparkSession, root: str, zone_depth: int = 1) -> DataFra
         meta["query"].alias("query"),
         meta["range"].alias("range"),
         meta["source"].alias("source"),
-        F.trim(meta["saved_at"]).try_cast("timestamp").alias("saved_at"),
-        F.posexplode(J.results(F.col("response"))).alias("position", "payload"),
+        instant(meta["saved_at"]).alias("saved_at"),
+        F.posexplode(J.offers(F.col("response"))).alias("position", "e"),
     )
     return rows.select(
         "batch_dir",
         F.col("position").cast("int").alias("position"),
-        J.string_id(F.col("payload")).alias("offer_id"),
-        "search_date", "query", "range", "source", "saved_at", "payload",
+        J.string_id(F.col("e.id")).alias("offer_id"),
+        "search_date", "query", "range", "source", "saved_at", "e.payload",
     )
 
 

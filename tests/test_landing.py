@@ -3,6 +3,7 @@ import os
 
 import pytest
 
+from offer_lake import session
 from offer_lake.plans import bronze as B
 from offer_lake.sources import landing as L
 
@@ -65,6 +66,24 @@ def test_validate_reasons(spark, tmp_root):
     }
 
 
+def test_validate_whole_json_objects_and_dates(spark, tmp_root):
+    # File texts made up for the test.
+    session.prepare(spark)
+    d = f"{OFFERS}/search_date=2026-06-15/query=q"
+    batch(tmp_root, f"{d}/range=1-1", response_text='{"resultats":[{"id":"a","x":1,"x":2}]}')  # valid
+    batch(tmp_root, f"{d}/range=2-2", response_text=r'{"resultats":["{\"id\":\"STR\"}"]}')
+    batch(tmp_root, f"{d}/range=3-3", response_text='{"resultats":[{"id":"a"}]} xyz')
+    batch(tmp_root, f"{d}/range=4-4", results=[{"id": "a"}], meta_text=json.dumps(META) + " xyz")
+    batch(tmp_root, f"{d}/range=5-5", results=[{"id": "a"}], meta=dict(META, saved_at="10:15"))
+    batch(tmp_root, f"{d}/range=6-6", results=[{"id": "a"}], meta=dict(META, saved_at="2026"))
+    got = {r.batch_dir.rsplit("=", 1)[1]: r.reason for r in L.validate_batches(spark, tmp_root).collect()}
+    assert got == {
+        "2-2": "missing_offer_id", "3-3": "malformed_json", "4-4": "malformed_json",
+        "5-5": "invalid_value", "6-6": "invalid_value",
+    }
+    assert [r.offer_id for r in L.read_landing(spark, tmp_root).collect()] == ["a"]
+
+
 def test_read_landing_rows_in_order(spark, tmp_root):
     d = f"{OFFERS}/search_date=2026-06-15/query=data_engineer/range=0-100"
     batch(tmp_root, d, results=[{"id": "id1"}, {"id": "id2", "x": "é"}, {"id": "id3"}])

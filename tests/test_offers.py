@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from offer_lake import session
 from offer_lake.operators import offers as O
+from offer_lake.operators.captures import capture_metadata
 from offer_lake.sources import tables as T
 from tests.helpers import body, capture, captures_df, offer
 
@@ -123,6 +124,20 @@ def test_offer_with_a_repeated_key_is_sighted(spark):
     assert sorted(r.offer_id for r in found) == ["B", "DUP"]
 
 
+def test_only_objects_of_whole_bodies_are_offers(spark):
+    # Bodies made up for the test: a JSON string that looks like an offer, and text after the object.
+    rows = [
+        capture(1, body_text=r'{"resultats":["{\"id\":\"STR\"}",3,null,[1],{"id":"A"}]}'),
+        capture(2, body_text='{"resultats":[{"id":"B"}]} xyz'),
+        capture(3, body_text='{"resultats":[{"id":"C"}]}} '),
+        capture(4, body_text=' {"resultats":[{"id":"D"}]}\n'),
+    ]
+    caps = captures_df(spark, rows)
+    assert sorted((r.offer_id, r.position) for r in O.sightings(caps).collect()) == [("A", 4), ("D", 0)]
+    counts = {r.capture_id: r.result_count for r in capture_metadata(caps).collect()}
+    assert counts == {1: 5, 2: None, 3: None, 4: 1}
+
+
 def test_only_texts_with_a_date_are_instants(spark):
     rows = [("10:15",), ("2026",), ("2026-03-02T10:15:00.000Z",), ("soon",)]
     found = spark.createDataFrame(rows, "t string").select(O.instant(F.col("t")).isNotNull().alias("ok")).collect()
