@@ -5,9 +5,9 @@ and ``exclude`` phrases to blank out first (``tableau de bord`` is not the
 Tableau product, ``NoSQL`` is not SQL).  A term matches when it occurs with
 no letter or digit right before or after it, case ignored.
 
-The dictionary is turned into one regular expression per term, evaluated
-inside whole-stage generated code.  It is read to the driver only after a
-bound on its size is checked, so it can never grow with the data.
+Each term is looked up by its longest word: an offer is only compared with
+the terms whose longest word it holds, found by a join, so the dictionary can
+be of any size.
 """
 
 from __future__ import annotations
@@ -15,75 +15,62 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offer_lake.functions.text import SLUG_SQL
+from offer_lake.functions.text import NON_WORD, SLUG_SQL
 from offer_lake.operators.gold import SALARY_RANGES_CTE, annual_pay, keyword_offers, ratio
 from offer_lake.operators.offers import SILVER_CTE
 
-# Largest dictionary compiled into expressions.
-MAX_TERMS = 2000
+# Between the labels of an offer's skills, so that no term spans two of them.
+LABEL_END = "\0"
 
-_NOT_WORD_BEFORE = r"(?<![\p{L}\p{N}])"
-_NOT_WORD_AFTER = r"(?![\p{L}\p{N}])"
 
+def _quoted(text: Column) -> Column:
+    """Java regular expression that matches ``text`` itself."""
+    return F.concat(F.lit(r"\Q"), F.replace(text, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
 
-def _quote(text: str) -> str:
-    """Java regex literal for ``text``."""
-    return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"
 
+def exclusions(terms: DataFrame) -> Column:
+    """One pattern for all exclusion phrases, longest first; matches nothing without any."""
+    phrases = terms.where("kind = 'exclude' and term != ''").select(F.lower("term").alias("t")).distinct()
+    ordered = F.array_sort(F.collect_list(F.struct((-F.length("t")).alias("n"), _quoted(F.col("t")).alias("p"))))
+    pattern = F.nullif(F.array_join(ordered["p"], "|"), F.lit(""))
+    return phrases.agg(F.coalesce(pattern, F.lit("(?!)"))).scalar()
 
-def load_dictionary(terms: DataFrame) -> tuple[list[str], list[str]]:
-    """Technology terms and exclusion phrases, after checking the size bound."""
-    rows = terms.select("term", "kind").limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"technology dictionary exceeds {MAX_TERMS} terms")
-    techs = sorted({r["term"] for r in rows if r["kind"] == "technology" and r["term"]})
-    excludes = sorted(
-        {r["term"].lower() for r in rows if r["kind"] == "exclude" and r["term"]},
-        key=lambda t: (-len(t), t),
-    )
-    return techs, excludes
-
-
-def scrubbed(text: Column, excludes: list[str]) -> Column:
-    """Lower-cased text with every exclusion phrase replaced by a space."""
-    lowered = F.lower(text)
-    if not excludes:
-        return lowered
-    return F.regexp_replace(lowered, "|".join(_quote(e) for e in excludes), " ")
 
+def term_patterns(terms: DataFrame) -> DataFrame:
+    """Technology terms with the word to look them up by and the pattern they must match.
 
-def mentions(text: Column, term: str) -> Column:
-    pattern = _NOT_WORD_BEFORE + _quote(term.lower()) + _NOT_WORD_AFTER
-    return F.coalesce(text.rlike(pattern), F.lit(False))
+    A term without letters or digits is looked up by the empty word.
+    """
+    lowered = F.lower("term")
+    longest = F.array_max(F.transform(F.split(lowered, NON_WORD), lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))
+    return terms.where("kind = 'technology' and term != ''").select("term").distinct().select(
+        "term", longest["w"].alias("word"),
+        F.concat(F.lit(r"(?<![\p{L}\p{N}])"), _quoted(lowered), F.lit(r"(?![\p{L}\p{N}])")).alias("pattern"),
+    )
 
 
 def extract_technologies(silver: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per offer and technology found in its skills, description or title."""
-    techs, excludes = load_dictionary(terms)
-    base = silver.select(
-        "offer_id",
-        scrubbed(F.col("title"), excludes).alias("t"),
-        scrubbed(F.col("description"), excludes).alias("d"),
-        F.transform(F.col("competences"), lambda c: scrubbed(c["libelle"], excludes)).alias("s"),
-    )
-    found = [
-        F.struct(
-            F.lit(term).alias("term"),
-            F.coalesce(F.exists("s", lambda x: mentions(x, term)), F.lit(False)).alias("in_skills"),
-            mentions(F.col("d"), term).alias("in_description"),
-            mentions(F.col("t"), term).alias("in_title"),
-        )
-        for term in techs
-    ]
-    if not found:
-        return silver.sparkSession.createDataFrame(
-            [], "offer_id string, term string, in_skills boolean, in_description boolean, in_title boolean"
-        )
-    hits = base.select(
+    excluded = exclusions(terms)
+
+    def scrubbed(text: Column) -> Column:
+        return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), excluded, F.lit(" "))
+
+    texts = silver.select(
         "offer_id",
-        F.filter(F.array(*found), lambda m: m["in_skills"] | m["in_description"] | m["in_title"]).alias("m"),
+        scrubbed(F.array_join(F.transform("competences", lambda c: c["libelle"]), LABEL_END)).alias("skills"),
+        scrubbed(F.col("description")).alias("description"),
+        scrubbed(F.col("title")).alias("title"),
     )
-    return hits.select("offer_id", F.explode("m").alias("m")).select("offer_id", "m.*")
+    held = F.split(F.concat_ws(LABEL_END, F.lit(""), "skills", "description", "title"), NON_WORD)
+    words = texts.select("offer_id", F.explode(F.array_distinct(held)).alias("word"))
+    candidates = words.join(term_patterns(terms), "word").select("offer_id", "term", "pattern")
+    return texts.join(candidates, "offer_id").select(
+        "offer_id", "term",
+        F.rlike("skills", F.col("pattern")).alias("in_skills"),
+        F.rlike("description", F.col("pattern")).alias("in_description"),
+        F.rlike("title", F.col("pattern")).alias("in_title"),
+    ).where("in_skills or in_description or in_title")
 
 
 SOURCES = ["skills", "description", "title", "none"]
@@ -131,11 +118,7 @@ def technology_weekly_trend(sights: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def technology_cooccurrence(matches: DataFrame) -> DataFrame:
-    """Pairs of technologies named in the same offer.
-
-    Pairs are formed per offer; their number is bounded by the square of the
-    dictionary size, which is itself bounded.
-    """
+    """Pairs of technologies named in the same offer."""
     ot = matches.select("offer_id", "term").distinct()
     sizes = ot.groupBy("term").agg(F.count("*").alias("n"))
     a = ot.select("offer_id", F.col("term").alias("term_a"))

@@ -11,9 +11,11 @@ state store (RocksDB on a cluster).
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from offer_lake.functions.text import slug
 from offer_lake.operators.captures import result_count
@@ -88,24 +90,47 @@ def run_hourly_capture_counts(stream: DataFrame, out: str, checkpoint: str) -> S
 
 # --- first sightings -----------------------------------------------------
 
+SIGHTING = "saved_us bigint, capture_id bigint, query string"
+
+
+def _earliest(key, batches, state):
+    """Emits an offer id when it is first seen, and again, marked late, when an
+    earlier sighting of it arrives afterwards."""
+    known = state.get if state.exists else None
+    best = known
+    for rows in batches:
+        first = rows.sort_values(["saved_us", "capture_id"]).iloc[0]
+        found = (int(first.saved_us), int(first.capture_id), first["query"])
+        if best is None or found[:2] < tuple(best)[:2]:
+            best = found
+    if best is not known:
+        state.update(best)
+        yield pd.DataFrame([(key[0], *best, known is not None)], columns=["offer_id", "saved_us", "capture_id", "query", "late"])
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Per offer id, its earliest sighting so far (ties: smaller capture id)."""
-    e = elements(stream)
-    return e.groupBy("offer_id").agg(
-        F.min(F.struct("saved_at", "capture_id", "query")).alias("first")
-    ).select(
+    """One row per offer id when it is first seen; ``late`` rows correct it.
+
+    Within a micro-batch the earliest sighting counts (ties: smaller capture id).
+    """
+    seen = elements(stream).select("offer_id", F.unix_micros("saved_at").alias("saved_us"), "capture_id", "query")
+    rows = seen.groupBy("offer_id").applyInPandasWithState(
+        _earliest, f"offer_id string, {SIGHTING}, late boolean", SIGHTING, "append", GroupStateTimeout.NoTimeout
+    )
+    return rows.select(
         "offer_id",
-        F.col("first.saved_at").alias("first_saved_at"),
-        F.col("first.capture_id").alias("first_capture_id"),
-        F.col("first.query").alias("first_query"),
+        F.timestamp_micros("saved_us").alias("first_saved_at"),
+        F.col("capture_id").alias("first_capture_id"),
+        F.col("query").alias("first_query"),
+        "late",
     )
 
 
 def run_first_sightings(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Append each micro-batch's new or improved first sightings under ``out``.
+    """Append each micro-batch's new offer ids and late corrections under ``out``.
 
-    Only changed ids are emitted (update mode).  Each micro-batch writes its
-    own folder, replaced on a replay, so a restart never duplicates rows;
+    Seen ids are kept in state, so an id is announced once, restarts
+    included.  Each micro-batch writes its own folder, replaced on a replay;
     :func:`read_first_sightings` merges the folders into one row per id.
     """
 
@@ -113,7 +138,7 @@ def run_first_sightings(stream: DataFrame, out: str, checkpoint: str) -> Streami
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     return (
-        first_sightings(stream).writeStream.outputMode("update")
+        first_sightings(stream).writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
         .trigger(availableNow=True)

@@ -62,3 +62,18 @@ def test_technology_matching_rules(spark):
     ]
     cov = {r.source: r.n_offers for r in Tech.skill_source_coverage(silver, Tech.extract_technologies(silver, terms)).collect()}
     assert cov == {"skills": 1, "description": 1, "title": 1, "none": 1}
+
+
+def test_large_technology_dictionary(spark):
+    names = [(i, f"tool{i} c++", "technology") for i in range(3000)]
+    odd = [(3000, "++", "technology"), (3001, "C++", "technology"), (3002, r"a\Eb", "technology"), (3003, None, "technology")]
+    terms = spark.createDataFrame(names + odd, "term_id bigint, term string, kind string")
+    rows = [capture(1, body_text=body(
+        offer("A", description="Tool2999 C++", intitule="x"),
+        offer("B", description=r"tool5 c, A\EB", intitule="++"),
+        offer("C", description="tool7", intitule="x", competences=[{"libelle": "tool7"}, {"libelle": "c++"}, {}]),
+    ))]
+    found = Tech.extract_technologies(O.silver_offers(captures_df(spark, rows)), terms).collect()
+    assert sorted((r.offer_id, r.term) for r in found) == [
+        ("A", "C++"), ("A", "tool2999 c++"), ("B", "++"), ("B", r"a\Eb"), ("C", "C++"),
+    ]

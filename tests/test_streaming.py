@@ -50,6 +50,8 @@ def test_first_sightings_equal_batch_after_restart(spark, sf001, tmp_root):
         part.coalesce(1).write.parquet(path.replace("piece=", f"arrival={i:03d}-piece="))
         if i in (1, 3):
             SC.run_first_sightings(SC.read_capture_stream(spark, src, files_per_batch=1), out, ckpt).awaitTermination()
+    announced = spark.read.parquet(out).where("not late")
+    assert announced.count() == announced.select("offer_id").distinct().count()
     got = SC.read_first_sightings(spark, out)
     s = O.sightings(T.captures(spark, sf001))
     expected = s.groupBy("offer_id").agg(F.min(F.struct("saved_at", "capture_id", "query")).alias("b")).select(
