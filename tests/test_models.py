@@ -44,6 +44,17 @@ def test_code_classifier_beats_majority_on_held_out_offers(spark, data_dir):
     assert accuracy > majority
 
 
+def test_code_classifier_flags_wrong_codes(spark):
+    # Offers made up for the test: two occupations, and one offer of each under the other's code.
+    texts = {"M1805": "python développeur logiciel", "M1403": "statistique analyste tableaux"}
+    rows = [(f"{code}-{i}", code, f"{text} {i}", text) for code, text in texts.items() for i in range(30)]
+    rows += [("wrong-1", "M1403", "python développeur", texts["M1805"]), ("wrong-2", "M1805", "analyste", texts["M1403"])]
+    silver = spark.createDataFrame(rows, "offer_id string, rome_code string, title string, description string")
+    codes = spark.createDataFrame([(c, True) for c in texts], "rome_code string, is_target boolean")
+    found = M.rome_code_classifier(silver, codes).where("disagrees").collect()
+    assert sorted(r.offer_id for r in found) == ["wrong-1", "wrong-2"]
+
+
 def test_topic_shares_sum_to_one(spark, sf001):
     out = jobs.description_topic_clusters(spark, sf001)
     sums = out.groupBy("keyword").agg(F.sum("share").alias("s")).collect()

@@ -6,6 +6,7 @@ from offer_lake.operators import captures as C
 from offer_lake.sources import tables as T
 from offer_lake.functions.text import slug
 from offer_lake.streaming import captures as SC
+from tests.helpers import body, capture, captures_df, offer
 
 
 def _split(spark, sf001, folder, pieces):
@@ -60,3 +61,22 @@ def test_first_sightings_equal_batch_after_restart(spark, sf001, tmp_root):
     )
     assert got.count() == got.select("offer_id").distinct().count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_captures_reach_bronze_once_across_a_restart(spark, tmp_root):
+    # Captures made up for the test: the second part repeats a capture and holds a page without an id.
+    page = capture(1, body_text=body(offer("A"), offer("B")))
+    parts = [
+        [page, capture(2, rng="150-299", body_text=body(offer("C")))],
+        [page, capture(3, rng="300-449", body_text=body(offer("A"), offer("D"))),
+         capture(4, rng="450-599", body_text=body({"intitule": "no id"}, offer("E")))],
+    ]
+    src, table = os.path.join(tmp_root, "src"), "stream_restart.offers"
+    for i, rows in enumerate(parts):
+        captures_df(spark, rows).write.parquet(os.path.join(src, f"piece={i}"))
+        SC.run_captures_to_bronze(
+            SC.read_capture_stream(spark, src), os.path.join(tmp_root, "landing"), table,
+            os.path.join(tmp_root, "lake"), os.path.join(tmp_root, "ckpt"),
+        ).awaitTermination()
+    got = sorted((r.raw_directory_path.rsplit("range=", 1)[1], r.offer_id) for r in spark.table(table).collect())
+    assert got == [("0-149", "A"), ("0-149", "B"), ("150-299", "C"), ("300-449", "A"), ("300-449", "D")]
