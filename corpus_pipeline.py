@@ -14,8 +14,9 @@ from offer_lake import session
 from offer_lake.llm.bpe_lexicon import encode_and_decode, ship_lexicon
 from offer_lake.llm.line_dedup import remove_repeated_lines
 from offer_lake.llm.quality_rules import fit_quality, quality_rules
-from offer_lake.llm.simhash import simhash_groups
+from offer_lake.llm.simhash import first_of_each_group
 from offer_lake.llm.source_mixing import mix_sources
+from offer_lake.llm.texts import text_version
 from offer_lake.sources.tables import read
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -36,11 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = simhash_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
-    named = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.union(kept.where("doc_id is null").limit(1)).select(*COLUMNS)
+    return first_of_each_group(docs).select(*COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,7 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
         .select(F.col("doc_id").alias("mixed"), "version", F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("copies"))
         .where("copies > 0")
     )
-    versioned = docs.withColumn("_version", F.xxhash64(F.coalesce("text", F.lit(""))))
+    versioned = docs.withColumn("_version", text_version())
     same = F.col("doc_id").eqNullSafe(F.col("mixed")) & (F.col("_version") == F.col("version"))
     repeated = versioned.join(copies.hint("shuffle_hash"), same)
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*COLUMNS)

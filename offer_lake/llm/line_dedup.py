@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offer_lake import session
+from offer_lake.llm.texts import text_version
 
 #: Words an aligned block needs at least to be deleted.
 BLOCK_WORDS = 10
@@ -78,7 +79,7 @@ def remove_repeated_lines(documents: DataFrame, block_words: int = BLOCK_WORDS)
     """
     session.ensure_checkpoint_dir(documents.sparkSession)
     documents = documents.drop("removed_lines", "_version", "_removed")
-    versioned = documents.withColumn("_version", F.xxhash64(F.coalesce("text", F.lit(""))))
+    versioned = documents.withColumn("_version", text_version())
     holder = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col("_version").alias("version"))
     lines = (
         versioned.select(holder.alias("holder"), F.posexplode(F.split("text", "\n")).alias("line", "content"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offer_lake import session
-from offer_lake.llm.texts import as_bytes
+from offer_lake.llm.texts import as_bytes, text_version
 from offer_lake.operators.components import connected_components
 
 #: Bits that linked fingerprints differ in at most.
@@ -152,21 +152,40 @@ def near_links(distinct: DataFrame, radius: int = RADIUS, agreeing: int = AGREEI
 
 
 def simhash_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every document.
+    """(doc_id, fingerprint, component_id, group, version) of every document.
 
     ``component_id`` is the smallest doc_id that links of at most ``radius``
     differing bits can reach.  Null, empty and blank texts share fingerprint
     zero, which links like any other; a null doc_id never names a group
-    unless the group has no other.
+    unless the group has no other.  ``group`` is the smallest fingerprint of
+    the group, which also tells groups apart whose ids are null or used
+    twice; ``version`` is a hash of the text.
     """
     session.ensure_checkpoint_dir(documents.sparkSession)
-    marked = fingerprints(documents.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint").checkpoint()
+    versioned = documents.select("doc_id", "text", text_version().alias("version"))
+    marked = fingerprints(versioned, shingle_words).select("doc_id", "fingerprint", "version").checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
     groups = connected_components(near_links(distinct, radius))
     joined = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint")
     smallest = joined.groupBy("component").agg(F.min("first").alias("smallest"))
-    renamed = joined.join(smallest, "component").select("fingerprint", "smallest")
+    renamed = joined.join(smallest, "component").select("fingerprint", "component", "smallest")
     named = distinct.join(renamed, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("smallest", "first").alias("component_id")
+        "fingerprint", F.coalesce("smallest", "first").alias("component_id"), F.coalesce("component", "fingerprint").alias("group")
     ).checkpoint()
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "group", "version")
+
+
+def first_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """``documents`` with one row left of every near-duplicate group.
+
+    The smallest doc_id stays (null comes last), then the smallest hash of
+    the text.
+    """
+    groups = simhash_groups(documents, shingle_words, radius)
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("version").alias("version"))
+    first = groups.groupBy("group").agg(F.min(order).alias("first")).select(
+        F.col("first.id").alias("_id"), F.col("first.version").alias("_first")
+    )
+    versioned = documents.withColumn("_version", text_version())
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_version") == F.col("_first"))
+    return versioned.join(first, same, "left_semi").dropDuplicates(["doc_id", "_version"]).drop("_version")

@@ -56,6 +56,11 @@ def as_bytes(column: str | Column = "text") -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def text_version() -> Column:
+    """Hash that tells texts under one doc_id apart; null and empty are alike."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def slices(texts: pd.Series) -> Iterator[list[bytes]]:
     """The texts in order, in lists of a few megabytes."""
     part: list[bytes] = []
