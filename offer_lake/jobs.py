@@ -30,7 +30,7 @@ from offer_lake.sources import tables as T
 
 def _captures(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
-    return session.spread(T.captures(spark, folder))
+    return T.captures(spark, folder)
 
 
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,8 +142,8 @@ def offer_query_map(spark, folder):
 def build_silver_offers(spark, folder):
     """Write the full silver table (typed fields and provenance) and read it back."""
     path = session.new_work_dir(spark, "silver") + "/offers"
-    Sv.write_silver(_silver(spark, folder), path)
-    return Sv.read_silver(spark, path).select(*O.SILVER_COLUMNS)
+    Sv.write_table(_silver(spark, folder), path)
+    return Sv.read_table(spark, path).select(*O.SILVER_COLUMNS)
 
 
 def build_offer_query_map(spark, folder):
@@ -180,11 +180,11 @@ def company_coverage(spark, folder):
 
 
 def salary_by_rome_code(spark, folder):
-    return G.salary_by_rome_code(_shared_silver(spark, folder), T.occupation_codes(spark, folder))
+    return G.salary_by_rome_code(_silver(spark, folder), T.occupation_codes(spark, folder))
 
 
 def approx_salary_quantiles_by_rome(spark, folder):
-    return G.approx_salary_quantiles_by_rome(_shared_silver(spark, folder))
+    return G.approx_salary_quantiles_by_rome(_silver(spark, folder))
 
 
 def offers_by_department(spark, folder):
@@ -196,7 +196,7 @@ def offers_by_department_idf(spark, folder):
 
 
 def salary_by_department(spark, folder):
-    return G.salary_by_department(_shared_silver(spark, folder), T.departments(spark, folder))
+    return G.salary_by_department(_silver(spark, folder), T.departments(spark, folder))
 
 
 def offers_near_point(spark, folder):
@@ -353,8 +353,7 @@ def enrich_offers_with_details(spark, folder):
     """Write the enriched silver table and report title, description length and openings."""
     path = session.new_work_dir(spark, "enriched") + "/offers"
     Sv.write_table(D.enriched_silver(_silver(spark, folder), T.offer_details(spark, folder)), path)
-    e = spark.read.parquet(path)
-    return e.select(
+    return Sv.read_table(spark, path).select(
         "offer_id",
         F.col("intitule").alias("title"),
         F.length("description").cast("int").alias("description_length"),
@@ -407,21 +406,22 @@ def _collect(spark, folder):
     LW.land_captures(_captures(spark, folder), root)
     table = f"bronze_{work.rsplit('-', 1)[-1]}.offers"
     rejected = B.load_bronze(spark, root, table, f"{work}/lake", strict=False, zone_depth=0)
-    rejected.write.mode("overwrite").parquet(f"{work}/rejected_batches")
-    return work, table
+    rejected.write.parquet(f"{work}/rejected_batches")
+    # A batch with an empty id is valid, but an empty id names no offer.
+    return work, spark.table(table).where("offer_id <> ''")
 
 
 def collect_to_bronze(spark, folder):
     """Land the captures and load the tree into a new bronze table."""
-    _, table = _collect(spark, folder)
-    return spark.table(table).where("offer_id <> ''").select(*BRONZE_COLUMNS_OUT)
+    _, offers = _collect(spark, folder)
+    return offers.select(*BRONZE_COLUMNS_OUT)
 
 
 def export_bronze_jsonl(spark, folder):
     """Collect to bronze, export it as JSON lines per date, and read the export back."""
-    work, table = _collect(spark, folder)
+    work, offers = _collect(spark, folder)
     out = f"{work}/export"
-    B.export_bronze_jsonl(spark.table(table), out)
+    B.export_bronze_jsonl(offers, out)
     return B.read_export(spark, out)
 
 
@@ -451,4 +451,4 @@ def keyword_total_vs_local(spark, folder):
 
 def salary_trend_by_week(spark, folder):
     captures = _captures(spark, folder)
-    return G.salary_trend_by_week(O.sightings(captures), _silver_of(captures))
+    return G.salary_trend_by_week(O.sightings(captures), O.silver_offers(captures))

@@ -88,8 +88,8 @@ def salary_info(silver: DataFrame) -> DataFrame:
     )
 
 
-def salary_ranges(silver: DataFrame) -> DataFrame:
-    """Pay period, amounts and months parsed from the salary label."""
+def salary_ranges(silver: DataFrame, *also: str) -> DataFrame:
+    """Pay period, amounts and months parsed from the salary label, and the columns ``also`` of silver."""
     label = F.col("salaire.libelle")
 
     def part(i: int) -> Column:
@@ -101,18 +101,20 @@ def salary_ranges(silver: DataFrame) -> DataFrame:
         part(2).try_cast("decimal(12,2)").alias("min_amount"),
         F.coalesce(part(3), part(2)).try_cast("decimal(12,2)").alias("max_amount"),
         part(4).try_cast("decimal(5,2)").alias("months"),
+        *also,
     )
     return parsed
 
 
-def annual_pay(silver: DataFrame) -> DataFrame:
-    """Annual offers with their pay midpoint, joined to their silver fields."""
-    ranges = salary_ranges(silver).where(F.col("period") == "Annuel")
+def annual_pay(silver: DataFrame, *also: str) -> DataFrame:
+    """Annual offers with their pay midpoint and the columns ``also`` of silver."""
+    ranges = salary_ranges(silver, *also).where(F.col("period") == "Annuel")
     return ranges.select(
         "offer_id",
         "min_amount",
         "max_amount",
         ((F.col("min_amount") + F.col("max_amount")) / 2).cast("double").alias("midpoint"),
+        *also,
     )
 
 
@@ -156,7 +158,7 @@ def _pay_stats(grouped) -> DataFrame:
 
 def salary_by_rome_code(silver: DataFrame, codes: DataFrame) -> DataFrame:
     """Annual pay statistics per occupation code, null code kept."""
-    pay = annual_pay(silver).join(silver.select("offer_id", "rome_code"), "offer_id")
+    pay = annual_pay(silver, "rome_code")
     stats = _pay_stats(pay.groupBy("rome_code"))
     return stats.join(codes.select("rome_code", "label"), "rome_code", "left").select(
         "rome_code", "label", "n_offers", "min_pay", "max_pay", "avg_mid", "median_mid"
@@ -165,7 +167,7 @@ def salary_by_rome_code(silver: DataFrame, codes: DataFrame) -> DataFrame:
 
 def approx_salary_quantiles_by_rome(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of annual pay midpoints per occupation code."""
-    pay = annual_pay(silver).join(silver.select("offer_id", "rome_code"), "offer_id")
+    pay = annual_pay(silver, "rome_code")
     q = F.percentile_approx("midpoint", [0.25, 0.5, 0.75], accuracy)
     stats = pay.groupBy("rome_code").agg(F.count("*").alias("n_offers"), q.alias("q"))
     return stats.select(
@@ -216,7 +218,7 @@ def offers_by_department_idf(silver: DataFrame, departments: DataFrame) -> DataF
 
 
 def salary_by_department(silver: DataFrame, departments: DataFrame) -> DataFrame:
-    pay = annual_pay(silver).join(with_department(silver).select("offer_id", "dept_code"), "offer_id")
+    pay = annual_pay(with_department(silver), "dept_code")
     stats = pay.groupBy("dept_code").agg(
         F.count("*").alias("n_offers"),
         F.avg("midpoint").alias("avg_mid"),
@@ -614,7 +616,7 @@ def salary_trend_by_week(sights: DataFrame, silver: DataFrame) -> DataFrame:
     weekly = sights.select(
         F.date_trunc("week", "search_date").cast("date").alias("week_start"), "offer_id"
     ).distinct()
-    pay = annual_pay(silver).join(silver.select("offer_id", "rome_code"), "offer_id")
+    pay = annual_pay(silver, "rome_code")
     return weekly.join(pay, "offer_id").groupBy("week_start", "rome_code").agg(
         F.count("*").alias("n_offers"),
         F.avg("midpoint").alias("avg_mid"),

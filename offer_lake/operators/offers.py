@@ -167,13 +167,9 @@ def choose_versions(sights: DataFrame) -> DataFrame:
     """One row per offer id: the kept sighting and sighting statistics.
 
     Sightings are already unique per capture and id, so ``n_sightings`` is a
-    plain count.  ``n_versions`` counts distinct ``dateActualisation`` texts.
+    plain count.
     """
-    ranked = sights.select(
-        "*",
-        _version_order(sights).alias("order"),
-        F.get_json_object("payload", "$.dateActualisation").alias("date_text"),
-    )
+    ranked = sights.select("*", _version_order(sights).alias("order"))
     return ranked.groupBy("offer_id").agg(
         F.max_by(
             F.struct("capture_id", "query", "range", "search_date", "saved_at", "position", "payload"),
@@ -183,17 +179,25 @@ def choose_versions(sights: DataFrame) -> DataFrame:
         F.min("saved_at").alias("first_seen"),
         F.max("saved_at").alias("last_seen"),
         F.count("*").alias("n_sightings"),
-        F.count_distinct("date_text").alias("n_versions"),
     )
 
 
 def dedupe_offers(captures: DataFrame) -> DataFrame:
-    """Which sighting represents each offer id, and how many versions exist."""
-    v = choose_versions(sightings(captures))
-    return v.select(
+    """Which sighting represents each offer id, and how many versions exist.
+
+    ``n_versions`` counts distinct ``dateActualisation`` texts.  Payloads stay
+    behind: only the sort keys and dates are shuffled.
+    """
+    sights = sightings(captures)
+    dated = sights.select(
+        "offer_id", _version_order(sights).alias("order"),
+        F.get_json_object("payload", "$.dateActualisation").alias("date_text"),
+    )
+    kept = dated.groupBy("offer_id").agg(F.max("order").alias("order"), F.count_distinct("date_text").alias("n_versions"))
+    return kept.select(
         "offer_id",
-        F.col("kept.capture_id").alias("capture_id"),
-        F.col("kept.saved_at").alias("saved_at"),
+        (-F.col("order.neg_capture")).alias("capture_id"),
+        F.col("order.saved_at").alias("saved_at"),
         F.col("order.date_updated").alias("date_updated"),
         "n_versions",
     )
@@ -209,7 +213,7 @@ def silver_offers(captures: DataFrame) -> DataFrame:
     v = choose_versions(sightings(captures))
     typed = select_typed(
         v, F.col("kept.payload"),
-        "offer_id", "first_seen", "last_seen", "n_sightings", "n_versions",
+        "offer_id", "first_seen", "last_seen", "n_sightings",
         F.col("kept.capture_id").alias("capture_id"),
         F.col("kept.query").alias("query"),
         F.col("kept.range").alias("range"),
@@ -232,7 +236,7 @@ def silver_offers(captures: DataFrame) -> DataFrame:
         F.col("nombrePostes").alias("positions"),
         "first_seen", "last_seen", "n_sightings",
         *nested,
-        "n_versions", "capture_id", "query", "range", "search_date", "saved_at", "position", "payload",
+        "capture_id", "query", "range", "search_date", "saved_at", "position", "payload",
     )
 
 

@@ -10,12 +10,13 @@ commits nothing, so a restart loads exactly what is missing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offer_lake import schemas
+from offer_lake import schemas, session
 from offer_lake.sources import landing
 
 KEY = ["raw_directory_path", "offer_id"]
@@ -81,21 +82,24 @@ def load_bronze(
     strict: bool = True,
     zone_depth: int = 1,
     loaded_at: datetime | None = None,
+    dates: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Create, discover, validate, read and append a whole landing tree.
+    """Create, discover, validate, read and append a landing tree, or its search ``dates`` only.
 
     Returns the rejected batches (batch_dir, reason).  In strict mode any
-    rejection fails the load before anything is written; otherwise valid
-    batches load whole and rejected ones are skipped whole.
+    rejection fails the load before anything is loaded; the error names a
+    table of all rejected batches.  Otherwise valid batches load whole and
+    rejected ones are skipped whole.  Every file is read once.
     """
     init_bronze(spark, table, location)
-    batches = landing.discover_batches(spark, root, zone_depth)
-    rejected = landing.validate_batches(spark, root, batches).cache()
-    if strict and rejected.limit(1).count() > 0:
-        reasons = [f"{r['batch_dir']}: {r['reason']}" for r in rejected.limit(20).collect()]
-        raise ValueError("landing batches rejected: " + "; ".join(reasons))
-    rows = landing.read_landing(spark, root, zone_depth)
-    append_bronze(spark, rows, table, loaded_at)
+    session.ensure_checkpoint_dir(spark)
+    batches = landing.complete_batches(landing.checked_batches(spark, root, dates), zone_depth).checkpoint()
+    rejected = landing.rejected(batches)
+    if strict and not rejected.isEmpty():
+        report = session.new_work_dir(spark, "rejected") + "/batches"
+        rejected.write.parquet(report)
+        raise ValueError(f"landing batches rejected; see the table {report}")
+    append_bronze(spark, landing.offer_rows(batches), table, loaded_at)
     return rejected
 
 

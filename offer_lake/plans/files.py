@@ -78,6 +78,36 @@ def write_files(df: DataFrame, root: str, path_col: str = "file_path", content_c
     return written.agg(F.sum("n")).first()[0] or 0
 
 
+#: Bytes of files that a task hands on at once.
+READ_BYTES = 32 << 20
+
+
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """``files`` with ``content``, the bytes of the file ``root/<rel_path>``.
+
+    Files are dealt evenly over tasks, whatever folder they lie in.
+    """
+    columns = files.columns
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = _filesystem(root)
+        for batch in batches:
+            rows, held = [], 0
+            for row in batch.itertuples(index=False):
+                with filesystem.open_input_stream(f"{base.rstrip('/')}/{row.rel_path}") as file:
+                    content = file.read()
+                rows.append((*row, content))
+                held += len(content)
+                if held >= READ_BYTES:
+                    yield pd.DataFrame(rows, columns=[*columns, "content"])
+                    rows, held = [], 0
+            yield pd.DataFrame(rows, columns=[*columns, "content"])
+
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = ", ".join(f"{name} {kind}" for name, kind in files.dtypes)
+    return files.repartition(tasks, "rel_path").mapInPandas(read, f"{schema}, content binary")
+
+
 def list_tree(spark: SparkSession, root: str, fan_depth: int = 4) -> DataFrame:
     """Every file below ``root`` with its size, hidden and empty files included.
 

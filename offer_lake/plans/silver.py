@@ -1,12 +1,11 @@
-"""Writing silver tables and merging new captures into them.
-
-Silver is stored as Parquet partitioned by ``bucket``, a hash of the offer
-id; buckets are even by construction (ids are unique), so each is written
-by one task as one file.  An upsert computes the new version of every offer id touched by the
-increment and rewrites only the buckets those ids fall in (dynamic
-partition overwrite); rows of other buckets are never rewritten.  Each run
-appends one row to ``<path>/_runs`` with the counts of inserted and updated
-ids.
+"""Stored tables keyed by offer id, and merging new captures into them.
+
+A table grows by runs.  The first run writes every row; a later one appends
+the rows of the offers it touches and leaves all stored files as they are.
+Readers take each offer from the last run that wrote it.  The ids of later
+runs are few beside the table, so Spark broadcasts them once it has measured
+them and no stored payload is shuffled.  :func:`compact` writes a table of
+many runs anew as one.
 """
 
 from __future__ import annotations
@@ -18,12 +17,7 @@ from pyspark.sql import functions as F
 
 from offer_lake import session
 from offer_lake.operators import offers as O
-
-BUCKETS = 64
-
-
-def _bucket(n: int) -> F.Column:
-    return F.pmod(F.xxhash64("offer_id"), F.lit(n)).cast("int")
+from offer_lake.operators.history import version_intervals
 
 
 def _order(df: DataFrame) -> F.Column:
@@ -34,35 +28,48 @@ def _order(df: DataFrame) -> F.Column:
     )
 
 
-def write_silver(silver: DataFrame, path: str, buckets: int = BUCKETS) -> None:
-    """Write a full silver table (all typed fields and provenance)."""
-    (
-        silver.withColumn("bucket", _bucket(buckets))
-        .repartition("bucket")
-        .write.mode("overwrite").partitionBy("bucket").parquet(path)
-    )
+def write_table(df: DataFrame, path: str) -> None:
+    """Write an offer-keyed table at ``path``, which must not exist yet.
+
+    The number of tasks and files follows the size of the data.
+    """
+    df.withColumn("run", F.lit(0)).hint("rebalance").write.partitionBy("run").parquet(path)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of every offer as the last run that touched it wrote them."""
+    stored = spark.read.parquet(path)
+    later = stored.where("run > 0").groupBy("offer_id").agg(F.max("run").alias("latest"))
+    current = stored.join(later, "offer_id", "left").where("latest is null or run = latest")
+    return current.drop("run", "latest")
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def _append_run(rows: DataFrame, path: str) -> None:
+    """Store all rows of the offers in ``rows`` as the newest run."""
+    last = rows.sparkSession.read.parquet(path).agg(F.max("run")).first()[0] or 0
+    rows.withColumn("run", F.lit(last + 1)).hint("rebalance").write.mode("append").partitionBy("run").parquet(path)
 
 
-def upsert_silver(spark: SparkSession, path: str, increment: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def compact(spark: SparkSession, path: str, target: str) -> None:
+    """Write the table at ``path`` to ``target`` as a single run."""
+    write_table(read_table(spark, path), target)
+
+
+def upsert_silver(spark: SparkSession, path: str, increment: DataFrame) -> DataFrame:
     """Merge the sightings of ``increment`` (capture rows) into the silver table at ``path``.
 
     For each touched id the kept version is the one silver would choose over
     all sightings of both; first and last seen are the extremes and
-    sightings add up.  Returns the merged table as read back.
+    sightings add up.  ``<path>/_runs`` gains a row with the counts of
+    inserted and updated ids.  Returns the merged table as read back.
     """
     session.ensure_checkpoint_dir(spark)
-    old = read_silver(spark, path)
-    # The increment's silver feeds three branches; write it once.
-    new = O.silver_offers(increment).withColumn("bucket", _bucket(buckets)).checkpoint()
-    cols = [c for c in old.columns if c != "bucket"]
-    touched = new.select("offer_id")
-    old_touched = old.join(touched, "offer_id", "left_semi")
-    both = old_touched.select(*cols, F.lit(True).alias("was_stored")).unionByName(
-        new.select(*cols, F.lit(False).alias("was_stored"))
+    stored = read_table(spark, path)
+    cols = stored.columns
+    # The increment's silver feeds two branches; write it once.
+    new = O.silver_offers(increment).select(*cols).checkpoint()
+    both = stored.join(new.select("offer_id"), "offer_id", "left_semi").select(*cols, F.lit(True).alias("was_stored")).union(
+        new.withColumn("was_stored", F.lit(False))
     )
     merged = both.groupBy("offer_id").agg(
         F.max_by(F.struct(*[c for c in cols if c not in ("offer_id", "first_seen", "last_seen", "n_sightings")]),
@@ -71,23 +78,13 @@ def upsert_silver(spark: SparkSession, path: str, increment: DataFrame, buckets:
         F.max("last_seen").alias("last_seen"),
         F.sum("n_sightings").alias("n_sightings"),
         F.bool_or("was_stored").alias("was_stored"),
-    ).select("offer_id", "v.*", "first_seen", "last_seen", "n_sightings", "was_stored")
-    merged = merged.withColumn("bucket", _bucket(buckets))
-    changed_buckets = merged.select("bucket").distinct()
-    untouched = old.join(changed_buckets, "bucket", "left_semi").join(touched, "offer_id", "left_anti")
-    rewrite = untouched.select(*cols, "bucket").unionByName(merged.select(*cols, "bucket")).checkpoint()
-    counts = merged.agg(
+    ).select("offer_id", "v.*", "first_seen", "last_seen", "n_sightings", "was_stored").checkpoint()
+    _append_run(merged.select(*cols), path)
+    merged.agg(
         F.count_if(~F.col("was_stored")).alias("n_inserted"),
         F.count_if(F.col("was_stored")).alias("n_updated"),
-    ).withColumn("run_at", F.lit(datetime.now(timezone.utc)).cast("timestamp")).checkpoint()
-    (
-        rewrite.repartition("bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-    counts.write.mode("append").parquet(f"{path}/_runs")
-    return read_silver(spark, path)
+    ).withColumn("run_at", F.lit(datetime.now(timezone.utc)).cast("timestamp")).write.mode("append").parquet(f"{path}/_runs")
+    return read_table(spark, path)
 
 
 def write_offer_query_map(mapping: DataFrame, path: str) -> None:
@@ -101,48 +98,25 @@ def write_offer_query_map(mapping: DataFrame, path: str) -> None:
     )
 
 
-def write_table(df: DataFrame, path: str, buckets: int = BUCKETS) -> None:
-    """Write an offer-keyed table bucketed by offer id, one file per bucket."""
-    (
-        df.withColumn("bucket", _bucket(buckets))
-        .repartition("bucket")
-        .write.mode("overwrite").partitionBy("bucket").parquet(path)
-    )
-
-
-def merge_version_history(spark: SparkSession, path: str, versions: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def merge_version_history(spark: SparkSession, path: str, versions: DataFrame) -> DataFrame:
     """Merge new (offer_id, valid_from, first_seen, n_sightings) rows into the history table.
 
-    The first run creates the table.  Later runs combine the stored versions
+    The first call creates the table.  Later ones combine the stored versions
     of the offers they touch with the new ones (earliest first sighting,
-    sightings added up), recompute those offers' validity intervals and
-    rewrite only their buckets.  Returns the table as read back.
+    sightings added up) and append those offers' new validity intervals.
+    Returns the table as read back.
     """
-    from offer_lake.operators.history import version_intervals
-
     session.ensure_checkpoint_dir(spark)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    exists = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-    if not exists:
-        write_table(version_intervals(versions), path, buckets)
-        return spark.read.parquet(path)
-    old = spark.read.parquet(path)
-    new = versions.checkpoint()
-    touched = new.select("offer_id").distinct()
+    if not jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
+        write_table(version_intervals(versions), path)
+        return read_table(spark, path)
+    stored = read_table(spark, path)
     keep = ["offer_id", "valid_from", "first_seen", "n_sightings"]
-    combined = old.join(touched, "offer_id", "left_semi").select(*keep).unionByName(new.select(*keep))
-    merged = combined.groupBy("offer_id", "valid_from").agg(
+    new = versions.select(*keep).checkpoint()
+    touched = stored.join(new.select("offer_id").distinct(), "offer_id", "left_semi").select(*keep)
+    merged = touched.union(new).groupBy("offer_id", "valid_from").agg(
         F.min("first_seen").alias("first_seen"), F.sum("n_sightings").alias("n_sightings")
     )
-    fresh = version_intervals(merged).withColumn("bucket", _bucket(buckets))
-    changed = fresh.select("bucket").distinct()
-    cols = [c for c in old.columns if c != "bucket"]
-    untouched = old.join(changed, "bucket", "left_semi").join(touched, "offer_id", "left_anti")
-    rewrite = untouched.select(*cols, "bucket").unionByName(fresh.select(*cols, "bucket")).checkpoint()
-    (
-        rewrite.repartition("bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-    return spark.read.parquet(path)
+    _append_run(version_intervals(merged).select(*stored.columns), path)
+    return read_table(spark, path)

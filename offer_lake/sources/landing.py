@@ -9,14 +9,16 @@ A *batch* is a directory exactly three levels below an offers root
 ``metadata.json``.  ``zone_depth`` is the number of path levels above
 ``offres_api`` (1 for zoned roots, 0 for a root written by one collector).
 
-Files are read with Spark's ``binaryFile`` source, which lists and reads
-them in parallel and skips empty and hidden files; only the two files that
-matter are read.  Paths are parsed by hand rather than by partition
-discovery, so ``query=`` directories are never mistaken for columns.
+The executors list the tree folder by folder and then read the files, so the
+driver never holds the list; only the two files that matter are read, and
+only those of the wanted dates.  Paths are parsed by hand rather than by
+partition discovery, so ``query=`` directories are never mistaken for columns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from offer_lake import schemas
 from offer_lake.functions import json as J
 from offer_lake.operators.offers import instant
 from offer_lake.operators.ordering import rank_within
-from offer_lake.plans.files import list_tree
+from offer_lake.plans.files import list_tree, read_files
 
 RESPONSE = "response.json"
 METADATA = "metadata.json"
@@ -32,43 +34,29 @@ METADATA = "metadata.json"
 # Date of a batch: the first search_date=yyyy-MM-dd in its path, any case.
 DATE_IN_PATH = r"(?i)search_date=(\d{4}-\d{2}-\d{2})"
 
+# A folder that Spark's own readers skip.
+HIDDEN = r"(^|/)(\.|_[^/=]*/)"
+
 REASONS = [
     "missing_search_date", "incomplete", "malformed_json", "missing_results",
     "missing_offer_id", "missing_metadata_field", "invalid_value",
 ]
 
 
-def _qualified(spark: SparkSession, root: str) -> tuple[str, bool]:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.makeQualified(path).toString().rstrip("/"), bool(fs.exists(path))
-
-
-def scan(spark: SparkSession, root: str, names: tuple[str, ...] = (RESPONSE, METADATA)) -> DataFrame:
-    """Non-empty files called ``names`` below ``root``: rel, dir, name, text.
+def batch_files(spark: SparkSession, root: str, dates: Sequence[str] | None = None) -> DataFrame:
+    """Non-empty response and metadata files below ``root``: rel_path, dir, name.
 
-    A missing root gives no rows.
+    Hidden folders are skipped.  ``dates`` (``yyyy-MM-dd``) keeps the files
+    of those search dates; a missing root gives no rows.
     """
-    prefix, exists = _qualified(spark, root)
-    schema = "rel string, dir string, name string, text string"
-    if not exists:
-        return spark.createDataFrame([], schema)
-    glob = "{" + ",".join(names) + "}"
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(prefix)
-    )
-    rel = F.substr(F.col("path"), F.lit(len(prefix) + 2))
-    out = files.select(rel.alias("rel"), F.col("content").cast("string").alias("text"))
-    return out.select(
-        "rel",
-        F.regexp_extract("rel", r"^(.*)/[^/]*$", 1).alias("dir"),
-        F.regexp_extract("rel", r"([^/]*)$", 1).alias("name"),
-        "text",
-    )
+    files = list_tree(spark, root).where("size_bytes > 0").select(
+        "rel_path",
+        F.regexp_extract("rel_path", r"^(.*)/[^/]*$", 1).alias("dir"),
+        F.regexp_extract("rel_path", r"([^/]*)$", 1).alias("name"),
+    ).where(F.col("name").isin(RESPONSE, METADATA) & ~F.col("rel_path").rlike(HIDDEN))
+    if dates is None:
+        return files
+    return files.where(F.regexp_extract("dir", DATE_IN_PATH, 1).isin(*dates))
 
 
 def at_batch_depth(dir_col: Column, zone_depth: int) -> Column:
@@ -81,18 +69,12 @@ def at_batch_depth(dir_col: Column, zone_depth: int) -> Column:
     )
 
 
-def _pairs(files: DataFrame) -> DataFrame:
-    """One row per directory with the text of its response and metadata."""
-    return files.groupBy("dir").agg(
-        F.max(F.when(F.col("name") == RESPONSE, F.col("text"))).alias("response"),
-        F.max(F.when(F.col("name") == METADATA, F.col("text"))).alias("metadata"),
-    )
-
-
-def discover_batches(spark: SparkSession, root: str, zone_depth: int = 1) -> DataFrame:
+def discover_batches(
+    spark: SparkSession, root: str, zone_depth: int = 1, dates: Sequence[str] | None = None
+) -> DataFrame:
     """Complete batch directories, numbered in text order of their path."""
-    files = scan(spark, root).where(at_batch_depth(F.col("dir"), zone_depth))
-    complete = files.groupBy("dir").agg(F.count_distinct("name").alias("n")).where(F.col("n") == 2)
+    files = batch_files(spark, root, dates).where(at_batch_depth(F.col("dir"), zone_depth))
+    complete = files.groupBy("dir").agg(F.count("*").alias("n")).where(F.col("n") == 2)
     batches = complete.select(F.col("dir").alias("batch_dir"))
     ranked = rank_within(batches, group=[], order=["batch_dir"], out="ordinal")
     return ranked.select("batch_dir", (F.col("ordinal") + 1).alias("ordinal"))
@@ -108,7 +90,8 @@ def _response_facts(text: Column) -> Column:
     )
 
 
-def _reasons(pairs: DataFrame) -> DataFrame:
+def _reason() -> Column:
+    """First reason to reject a directory with columns dir, response and metadata; null if valid."""
     r = _response_facts(F.col("response"))
     meta = F.from_json("metadata", schemas.METADATA)
     keys = F.json_object_keys("metadata")
@@ -118,7 +101,7 @@ def _reasons(pairs: DataFrame) -> DataFrame:
     any_null = F.lit(False)
     for k in needed:
         any_null = any_null | meta[k].isNull()
-    reason = (
+    return (
         F.when(~F.col("dir").rlike(DATE_IN_PATH), "missing_search_date")
         .when(F.col("response").isNull() | F.col("metadata").isNull(), "incomplete")
         .when(~r["valid"] | ~J.is_json(F.col("metadata")), "malformed_json")
@@ -132,29 +115,41 @@ def _reasons(pairs: DataFrame) -> DataFrame:
             "invalid_value",
         )
     )
-    return pairs.select(F.col("dir").alias("batch_dir"), reason.alias("reason"))
 
 
-def validate_batches(spark: SparkSession, root: str, batches: DataFrame | None = None) -> DataFrame:
+def checked_batches(spark: SparkSession, root: str, dates: Sequence[str] | None = None) -> DataFrame:
+    """Every directory holding a response or metadata file: dir, both texts, and the reason to reject it."""
+    texts = read_files(batch_files(spark, root, dates), root).withColumn("text", F.col("content").cast("string"))
+    pairs = texts.groupBy("dir").agg(
+        F.max(F.when(F.col("name") == RESPONSE, F.col("text"))).alias("response"),
+        F.max(F.when(F.col("name") == METADATA, F.col("text"))).alias("metadata"),
+    )
+    return pairs.withColumn("reason", _reason())
+
+
+def complete_batches(checked: DataFrame, zone_depth: int = 1) -> DataFrame:
+    """The rows of ``checked`` that are batches: at batch depth, with both files."""
+    return checked.where(at_batch_depth(F.col("dir"), zone_depth) & F.col("response").isNotNull() & F.col("metadata").isNotNull())
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """(batch_dir, reason) of what ``checked`` rejects."""
+    return checked.where(F.col("reason").isNotNull()).select(F.col("dir").alias("batch_dir"), "reason")
+
+
+def validate_batches(spark: SparkSession, root: str, dates: Sequence[str] | None = None) -> DataFrame:
     """Rejected batches with the first failing reason.
 
-    Without ``batches``, every directory holding a non-empty response or
-    metadata file is a candidate, at any depth.
+    Every directory holding a non-empty response or metadata file is a
+    candidate, at any depth.
     """
-    pairs = _pairs(scan(spark, root))
-    if batches is not None:
-        pairs = pairs.join(batches.select(F.col("batch_dir").alias("dir")), "dir", "left_semi")
-    return _reasons(pairs).where(F.col("reason").isNotNull())
+    return rejected(checked_batches(spark, root, dates))
 
 
-def read_landing(spark: SparkSession, root: str, zone_depth: int = 1) -> DataFrame:
-    """One row per offer element of every valid discovered batch."""
-    files = scan(spark, root).where(at_batch_depth(F.col("dir"), zone_depth))
-    pairs = _pairs(files).where(F.col("response").isNotNull() & F.col("metadata").isNotNull())
-    valid = _reasons(pairs).where(F.col("reason").isNull()).select(F.col("batch_dir").alias("dir"))
-    good = pairs.join(valid, "dir", "left_semi")
+def offer_rows(batches: DataFrame) -> DataFrame:
+    """One row per offer element of the valid batches among ``batches``."""
     meta = F.from_json("metadata", schemas.METADATA)
-    rows = good.select(
+    rows = batches.where(F.col("reason").isNull()).select(
         F.col("dir").alias("batch_dir"),
         F.try_to_date(F.regexp_extract("dir", DATE_IN_PATH, 1), "yyyy-MM-dd").alias("search_date"),
         meta["query"].alias("query"),
@@ -171,6 +166,13 @@ def read_landing(spark: SparkSession, root: str, zone_depth: int = 1) -> DataFra
     )
 
 
+def read_landing(
+    spark: SparkSession, root: str, zone_depth: int = 1, dates: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per offer element of every valid discovered batch."""
+    return offer_rows(complete_batches(checked_batches(spark, root, dates), zone_depth))
+
+
 DOCUMENTS = ("response.json", "headers.json", "request.json", "metadata.json")
 
 

@@ -101,8 +101,9 @@ def test_load_bronze_idempotent_and_first_write_wins(spark, tmp_root):
     batch(tmp_root, f"{OFFERS}/search_date=2026-06-14/query=bad/range=0-149", results=[{"x": 1}])
     lake = tmp_root + "-lake"
     table = "bronze_t1.offers"
-    with pytest.raises(ValueError):
+    with pytest.raises(ValueError) as error:
         B.load_bronze(spark, tmp_root, table, lake, strict=True)
+    assert spark.read.parquet(str(error.value).rsplit(" ", 1)[1]).count() == 1
     assert spark.table(table).count() == 0
     rejected = B.load_bronze(spark, tmp_root, table, lake, strict=False)
     assert [r.reason for r in rejected.collect()] == ["missing_offer_id"]
@@ -118,6 +119,18 @@ def test_load_bronze_idempotent_and_first_write_wins(spark, tmp_root):
     assert spark.table(table).count() == 3
 
 
+def test_load_of_chosen_dates(spark, tmp_root):
+    for day in ("2026-06-14", "2026-06-15", "2026-06-16"):
+        batch(tmp_root, f"{OFFERS}/search_date={day}/query=q/range=0-149", results=[{"id": f"of {day}"}])
+    put(tmp_root, "lz00/offres_api/offres/search_date=2026-06-15/query=q/_old/response.json", "{}")
+    table, lake = "bronze_dates.offers", tmp_root + "-lake"
+    B.load_bronze(spark, tmp_root, table, lake, dates=["2026-06-15", "2026-06-16"])
+    assert sorted(r.offer_id for r in spark.table(table).collect()) == ["of 2026-06-15", "of 2026-06-16"]
+    B.load_bronze(spark, tmp_root, table, lake)
+    assert spark.table(table).count() == 3
+    assert [r.ordinal for r in L.discover_batches(spark, tmp_root, dates=["2026-06-14"]).collect()] == [1]
+
+
 def test_conform_refuses_nulls(spark, tmp_root):
     df = spark.createDataFrame(
         [("d", 0, None, None, "q", "r", "s", None, "{}")],

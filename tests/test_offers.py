@@ -1,3 +1,5 @@
+import glob
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -98,7 +100,7 @@ def test_version_history_merge_equals_full_history(spark, sf001, tmp_root):
     late = caps.where(F.col("search_date") >= "2026-05-01")
     path = f"{tmp_root}/history"
     Sv.merge_version_history(spark, path, Hs.offer_versions(O.sightings(early)))
-    merged = Sv.merge_version_history(spark, path, Hs.offer_versions(O.sightings(late))).drop("bucket")
+    merged = Sv.merge_version_history(spark, path, Hs.offer_versions(O.sightings(late)))
     full = Hs.offer_version_history(O.sightings(caps)).select(*merged.columns)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
@@ -108,13 +110,30 @@ def test_silver_upsert_equals_full_silver(spark, sf001, tmp_root):
 
     caps = T.captures(spark, sf001)
     path = f"{tmp_root}/silver"
-    Sv.write_silver(O.silver_offers(caps.where(F.col("search_date") < "2026-05-01")), path)
+    Sv.write_table(O.silver_offers(caps.where(F.col("search_date") < "2026-05-01")), path)
     cols = ["offer_id", "title", "date_updated", "first_seen", "last_seen", "n_sightings", "capture_id"]
     merged = Sv.upsert_silver(spark, path, caps.where(F.col("search_date") >= "2026-05-01")).select(*cols)
     full = O.silver_offers(caps).select(*cols)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
     runs = spark.read.parquet(f"{path}/_runs").collect()
     assert len(runs) == 1 and runs[0].n_inserted + runs[0].n_updated > 0
+    Sv.compact(spark, path, f"{tmp_root}/compacted")
+    assert merged.exceptAll(Sv.read_table(spark, f"{tmp_root}/compacted").select(*cols)).count() == 0
+
+
+def test_upsert_of_one_offer_leaves_stored_files_alone(spark, tmp_root):
+    from offer_lake.plans import silver as Sv
+
+    path = f"{tmp_root}/silver"
+    first = capture(1, body_text=body(*[offer(f"O{i}") for i in range(20)]))
+    Sv.write_table(O.silver_offers(captures_df(spark, [first])), path)
+    files = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/run=*/*.parquet")}
+    changed = capture(2, body_text=body(offer("O3", updated="2026-03-09T10:00:00.000Z", intitule="changed")))
+    merged = Sv.upsert_silver(spark, path, captures_df(spark, [changed]))
+    assert {f: os.stat(f).st_mtime_ns for f in files} == files
+    added = spark.read.parquet(path).where("run = 1").collect()
+    assert [(r.offer_id, r.title, r.n_sightings) for r in added] == [("O3", "changed", 2)]
+    assert merged.count() == 20 and [r.title for r in merged.where("offer_id = 'O3'").collect()] == ["changed"]
 
 
 def test_offer_with_a_repeated_key_is_sighted(spark):
