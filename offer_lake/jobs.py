@@ -41,8 +41,8 @@ def _shared_silver(spark: SparkSession, folder: str) -> DataFrame:
     return _silver_of(_captures(spark, folder))
 
 
-def _silver_of(captures: DataFrame) -> DataFrame:
-    """Silver offers written once to the shared checkpoint folder.
+def _silver_of(captures: DataFrame, *columns: str) -> DataFrame:
+    """Silver offers, or some ``columns``, written once to the shared checkpoint folder.
 
     For jobs that read silver in several branches (titles and codes, pay
     and codes, words and counts): the response bodies are then parsed once
@@ -50,7 +50,7 @@ def _silver_of(captures: DataFrame) -> DataFrame:
     silver once use it lazily.
     """
     session.ensure_checkpoint_dir(captures.sparkSession)
-    return O.silver_offers(captures).checkpoint()
+    return O.silver_offers(captures).select(*columns or "*").checkpoint()
 
 
 def _mapping(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +220,7 @@ def rome_consistency(spark, folder):
 def keyword_quality(spark, folder):
     captures = _captures(spark, folder)
     return G.keyword_quality(
-        _keyed_mapping(captures), _silver_of(captures),
+        _keyed_mapping(captures), _silver_of(captures, "offer_id", "title", "rome_code"),
         T.search_keywords(spark, folder), T.occupation_codes(spark, folder),
     )
 
@@ -379,7 +379,7 @@ def near_duplicate_offers(spark, folder):
 
 def distinctive_terms_by_keyword(spark, folder):
     captures = _captures(spark, folder)
-    return Sim.distinctive_terms_by_keyword(_keyed_mapping(captures), _silver_of(captures))
+    return Sim.distinctive_terms_by_keyword(_keyed_mapping(captures), _silver_of(captures, "offer_id", "description"))
 
 
 # --- landing and bronze ---------------------------------------------------

@@ -173,7 +173,8 @@ def profile_fields(sights: DataFrame) -> DataFrame:
     exactly one row at position 0 (or one keyless row when it is empty or
     not an object), and the payload total is the sum of those first rows
     over the per-key groups.  The closing window runs over one row per
-    distinct key, not over the payloads.
+    distinct key, not over the payloads.  Values are told apart by digest, so
+    long texts are not shuffled.
     """
     entries = sights.select(
         F.posexplode_outer(F.from_json("payload", "map<string,variant>")).alias("pos", "field", "value")
@@ -182,7 +183,7 @@ def profile_fields(sights: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).alias("n_first"),
         F.count("*").alias("n_present"),
         F.count_if(F.is_variant_null("value")).alias("n_null"),
-        F.count_distinct(F.when(~F.is_variant_null("value"), F.to_json("value"))).alias("n_distinct"),
+        F.count_distinct(F.when(~F.is_variant_null("value"), F.md5(F.to_json("value")))).alias("n_distinct"),
     )
     all_keys = Window.partitionBy()
     return per_field.select(

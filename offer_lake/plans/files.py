@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,30 +39,25 @@ def _write_one(filesystem, path: str, text: str) -> None:
 def write_documents(df: DataFrame, root: str, dir_col: str, documents: list[tuple[str, str]]) -> DataFrame:
     """Write, per row, one file per (column, file name) into ``root/<dir_col>``.
 
-    Each document column holds the file's text; files are written in the
-    order given (put the file that marks a directory complete last).
-    Returns a lazy DataFrame of (dir, n_files); run an action on it to write.
+    Each document column holds the file's text, null for no file; files are
+    written in the order given (put the file that marks a directory complete
+    last).  Returns the other columns of ``df``, lazily; run an action on
+    them to write.
     """
+    texts = {column for column, _ in documents}
+    kept = [column for column in df.columns if column not in texts]
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _filesystem(root)
         for batch in batches:
-            done = []
-            for row in batch.itertuples(index=False):
-                values = row._asdict()
-                folder = f"{base.rstrip('/')}/{values[dir_col]}"
-                n = 0
+            for i, folder in enumerate(batch.column(dir_col)):
                 for column, name in documents:
-                    text = values[column]
-                    if text is None:
-                        continue
-                    _write_one(filesystem, f"{folder}/{name}", text)
-                    n += 1
-                done.append((values[dir_col], n))
-            yield pd.DataFrame(done, columns=["dir", "n_files"])
-
-    cols = [dir_col, *[column for column, _ in documents]]
-    return df.select(*cols).mapInPandas(write, "dir string, n_files int")
+                    text = batch.column(column)[i].as_py()
+                    if text is not None:
+                        _write_one(filesystem, f"{base.rstrip('/')}/{folder}/{name}", text)
+            yield batch.select(kept)
+
+    return df.mapInArrow(write, df.select(*kept).schema)
 
 
 def write_files(df: DataFrame, root: str, path_col: str = "file_path", content_col: str = "content") -> int:

@@ -82,17 +82,9 @@ def land_captures(captures: DataFrame, root: str) -> DataFrame:
     written exactly once per call.
     """
     session.ensure_checkpoint_dir(captures.sparkSession)
-    docs = documents(winners(captures)).withColumn(
-        "full_dir", F.concat(F.lit(root.rstrip("/") + "/"), F.col("batch_dir"))
-    )
-    written = write_documents(docs, root, "batch_dir", DOCUMENTS)
-    manifest = docs.select(
-        F.col("full_dir").alias("batch_dir_full"), "batch_dir", "capture_id", "query", "search_date",
-        "range", "status_code", "result_count",
-    )
-    done = written.select(F.col("dir").alias("batch_dir")).join(manifest, "batch_dir").checkpoint()
+    done = write_documents(documents(winners(captures)), root, "batch_dir", DOCUMENTS).checkpoint()
     return done.select(
-        F.col("batch_dir_full").alias("batch_dir"), "capture_id",
+        F.concat(F.lit(root.rstrip("/") + "/"), F.col("batch_dir")).alias("batch_dir"), "capture_id",
         F.regexp_extract("batch_dir", r"/query=([^/]*)/", 1).alias("slug"),
         "search_date", "range", "status_code", "result_count",
     )

@@ -62,11 +62,10 @@ def hourly_capture_counts(stream: DataFrame) -> DataFrame:
     Copies of a capture are dropped by ``capture_id`` (kept in state); the
     hourly aggregate is exact whatever the micro-batch split.
     """
-    unique = stream.select("capture_id", "query", "saved_at", "body").dropDuplicates(["capture_id"])
-    rows = unique.select(
-        slug("query").alias("keyword"),
-        F.window("saved_at", "1 hour").alias("w"),
-        F.coalesce(result_count(F.col("body")), F.lit(0)).alias("n"),
+    # Bodies are counted before copies meet, so they are not shuffled.
+    counted = stream.select("capture_id", "query", "saved_at", F.coalesce(result_count(F.col("body")), F.lit(0)).alias("n"))
+    rows = counted.dropDuplicates(["capture_id"]).select(
+        slug("query").alias("keyword"), F.window("saved_at", "1 hour").alias("w"), "n"
     )
     return rows.groupBy("keyword", "w").agg(
         F.count("*").alias("n_captures"), F.sum("n").cast("bigint").alias("n_offers")
@@ -168,9 +167,10 @@ def run_captures_to_bronze(
     B.init_bronze(spark, table, location)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         LW.land_captures(batch, landing_root)
-        rows = LW.bronze_rows(LW.winners(batch))
-        B.append_bronze(spark, rows, table)
+        B.append_bronze(spark, LW.bronze_rows(LW.winners(batch)), table)
+        batch.unpersist()
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
