@@ -19,6 +19,7 @@ from offer_lake.operators import gold as G
 from offer_lake.operators import history as Hs
 from offer_lake.operators import models as M
 from offer_lake.operators import offers as O
+from offer_lake.operators import openings as Op
 from offer_lake.operators import search as S
 from offer_lake.operators import similarity as Sim
 from offer_lake.operators import technologies as Tech
@@ -225,6 +226,14 @@ def keyword_quality(spark, folder):
     )
 
 
+def keyword_portfolio(spark, folder):
+    captures = _captures(spark, folder)
+    return G.keyword_portfolio(
+        _keyed_mapping(captures), _silver_of(captures, "offer_id", "title", "rome_code"),
+        T.search_keywords(spark, folder), T.occupation_codes(spark, folder),
+    )
+
+
 def employer_top_offers(spark, folder):
     captures = _captures(spark, folder)
     return G.employer_top_offers(_silver_of(captures), _keyed_mapping(captures))
@@ -319,6 +328,10 @@ def offer_version_history(spark, folder):
     return table.select("offer_id", "valid_from", "valid_to", "is_current", "first_seen", "n_sightings")
 
 
+def offer_field_changes(spark, folder):
+    return Hs.offer_field_changes(O.sightings(_captures(spark, folder)))
+
+
 def rank_stability(spark, folder):
     return Hs.rank_stability(_sightings(spark, folder))
 
@@ -362,6 +375,16 @@ def enrich_offers_with_details(spark, folder):
     )
 
 
+def open_offers_daily(spark, folder):
+    captures = _captures(spark, folder)
+    silver = _silver_of(captures, "offer_id", "rome_code", "date_created", "positions", "first_seen", "last_seen")
+    return Op.open_offers_daily(silver, T.offer_details(spark, folder))
+
+
+def offer_survival_curve(spark, folder):
+    return Op.offer_survival_curve(_silver(spark, folder), T.offer_details(spark, folder))
+
+
 # --- similarity -----------------------------------------------------------
 
 def repost_groups(spark, folder):

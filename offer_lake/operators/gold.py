@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offer_lake import session
 from offer_lake.functions.text import SLUG_SQL, WORDS_SQL, folded, slug, word_rows, words
 from offer_lake.operators.offers import SIGHTINGS_CTE, SILVER_CTE
 
@@ -344,6 +345,38 @@ def keyword_quality(mapping: DataFrame, silver: DataFrame, keywords: DataFrame,
     )
 
 
+def keyword_portfolio(mapping: DataFrame, silver: DataFrame, keywords: DataFrame, codes: DataFrame) -> DataFrame:
+    """The searches to keep, in the order in which they add most relevant offers.
+
+    Each step takes the keyword that returns the most relevant offers no
+    earlier choice returned; ties go to fewer other offers, then to the
+    smaller keyword.  Offers are first counted by the set of keywords that
+    return them, so a step reads these counts, not the offers, and hands the
+    driver one row.
+    """
+    spark = mapping.sparkSession
+    session.ensure_checkpoint_dir(spark)
+    relevant = relevant_offers(silver, keywords, codes).withColumn("relevant", F.lit(True))
+    sets = (
+        keyword_offers(mapping).groupBy("offer_id").agg(F.sort_array(F.collect_set("keyword")).alias("keywords"))
+        .join(relevant, "offer_id", "left").groupBy("keywords").agg(F.count("relevant").alias("n_relevant"), F.count("*").alias("n"))
+        .checkpoint()
+    )
+    total = sets.agg(F.sum("n_relevant")).first()[0] or 0
+    chosen: list[tuple[int, str, int, int, float]] = []
+    covered = 0
+    while covered < total:
+        taken = F.array(*[F.lit(row[1]) for row in chosen]).cast("array<string>")
+        best = (
+            sets.where(~F.arrays_overlap("keywords", taken)).select(F.explode("keywords").alias("keyword"), "n_relevant", "n")
+            .groupBy("keyword").agg(F.sum("n_relevant").alias("new"), F.sum(F.col("n") - F.col("n_relevant")).alias("other"))
+            .orderBy(F.desc("new"), "other", "keyword").first()
+        )
+        covered += best["new"]
+        chosen.append((len(chosen) + 1, best["keyword"], best["new"], best["other"], covered / total))
+    return spark.createDataFrame(chosen, "step int, keyword string, n_new_relevant long, n_new_other long, coverage double")
+
+
 # --- employers, contracts, experience --------------------------------------
 
 

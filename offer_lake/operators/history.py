@@ -7,7 +7,7 @@ offer's JSON payload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offer_lake import session
@@ -90,6 +90,38 @@ def offer_version_history(sights: DataFrame) -> DataFrame:
     return version_intervals(offer_versions(sights))
 
 
+def offer_field_changes(sights: DataFrame) -> DataFrame:
+    """Every top-level field an offer's update added, removed or changed.
+
+    A version's record is its latest saved sighting; it is compared with the
+    record of the offer's version before.  Values compare as JSON values, and
+    a key that holds null is present.  The update time itself, which always
+    differs, is left out.
+    """
+    dated = sights.withColumn("valid_from", instant(F.get_json_object("payload", "$.dateActualisation")))
+    records = dated.where("valid_from is not null").groupBy("offer_id", "valid_from").agg(
+        F.max_by("payload", F.struct("saved_at", -F.col("capture_id"))).alias("payload")
+    )
+    per_offer = Window.partitionBy("offer_id").orderBy("valid_from")
+    pairs = records.withColumn("before", F.lag("payload").over(per_offer)).where("before is not null")
+
+    def fields(payload: str) -> Column:
+        # Through a variant first: of a repeated key it keeps the last value.
+        return F.from_json(F.to_json(F.try_parse_json(payload)), "map<string,variant>")
+
+    sides = pairs.select("offer_id", "valid_from", fields("before").alias("old"), fields("payload").alias("new"))
+    keys = F.array_remove(F.array_union(F.map_keys("old"), F.map_keys("new")), "dateActualisation")
+    entries = sides.select("offer_id", "valid_from", F.explode(F.transform(keys, lambda key: F.struct(
+        key.alias("field"),
+        F.to_json(F.try_element_at("old", key)).alias("old_value"),
+        F.to_json(F.try_element_at("new", key)).alias("new_value"),
+    ))).alias("entry")).select("offer_id", "valid_from", "entry.*")
+    change = F.when(F.col("old_value").isNull(), "added").when(F.col("new_value").isNull(), "removed").otherwise("changed")
+    return entries.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
+        "offer_id", "valid_from", "field", change.alias("change"), "old_value", "new_value"
+    )
+
+
 def rank_stability(sights: DataFrame) -> DataFrame:
     """Spread of an offer's absolute position in a keyword's result pages."""
     placed = with_keyword(sights.where(valid_range("range"))).select(

@@ -12,6 +12,7 @@ from offer_lake.operators import details as D
 from offer_lake.operators import gold as G
 from offer_lake.operators import history as Hs
 from offer_lake.operators import offers as O
+from offer_lake.operators import openings as Op
 from offer_lake.operators import search as S
 from offer_lake.operators import similarity as Sim
 from offer_lake.operators import technologies as Tech
@@ -71,6 +72,8 @@ PAIRS = {
     "enrich_offers_with_details": (jobs.enrich_offers_with_details, D.ENRICH_OFFERS_WITH_DETAILS_SQL),
     "ingest_run_report": (jobs.ingest_run_report, LW.INGEST_RUN_REPORT_SQL),
     "keyword_total_vs_local": (jobs.keyword_total_vs_local, S.KEYWORD_TOTAL_VS_LOCAL_SQL),
+    "open_offers_daily": (jobs.open_offers_daily, Op.OPEN_OFFERS_DAILY_SQL),
+    "offer_survival_curve": (jobs.offer_survival_curve, Op.OFFER_SURVIVAL_CURVE_SQL),
     "salary_trend_by_week": (jobs.salary_trend_by_week, G.SALARY_TREND_BY_WEEK_SQL),
 }
 
