@@ -177,6 +177,23 @@ def approx_salary_quantiles_by_rome(silver: DataFrame, accuracy: int = 10000) ->
     )
 
 
+def weekly_offers_by_code(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Offers found each week per occupation code: how many, how many new, and their annual pay.
+
+    Weeks start on Monday.  An offer is new in the first week that found it,
+    and its code and pay are those of its silver row.
+    """
+    week = F.to_date(F.date_trunc("week", "search_date"))
+    seen = bronze.where("offer_id <> ''").select(week.alias("week_start"), "offer_id").distinct()
+    first = F.min("week_start").over(Window.partitionBy("offer_id"))
+    offers = seen.withColumn("first_week", first).join(silver.select("offer_id", "rome_code"), "offer_id")
+    paid = offers.join(annual_pay(silver).select("offer_id", "midpoint"), "offer_id", "left")
+    return paid.groupBy("week_start", "rome_code").agg(
+        F.count("*").alias("n_offers"), F.count_if(F.col("week_start") == F.col("first_week")).alias("n_new"),
+        F.count("midpoint").alias("n_paid"), F.percentile("midpoint", 0.5).alias("median_mid"),
+    )
+
+
 # --- places ------------------------------------------------------------
 
 

@@ -210,17 +210,34 @@ def silver_offers(captures: DataFrame) -> DataFrame:
     flat columns most gold tables use, the kept sighting's provenance and
     the offer's whole payload text.
     """
-    v = choose_versions(sightings(captures))
+    return _typed_versions(
+        choose_versions(sightings(captures)),
+        ["capture_id", "query", "range", "search_date", "saved_at", "position", "payload"],
+    )
+
+
+def silver_from_bronze(bronze: DataFrame) -> DataFrame:
+    """The silver table built from stored bronze rows; empty ids are left out.
+
+    The newest version wins as in :func:`silver_offers`; what is still equal
+    goes to the smallest directory path.
+    """
+    named = bronze.where("offer_id <> ''")
+    updated = instant(F.get_json_object("payload", "$.dateActualisation"))
+    provenance = ["raw_directory_path", "query", "range", "search_date", "saved_at", "payload"]
+    newest_first = F.struct(updated.isNull(), -F.unix_micros(updated), -F.unix_micros("saved_at"), F.col("raw_directory_path"))
+    versions = named.withColumn("order", newest_first).groupBy("offer_id").agg(
+        F.min_by(F.struct(*provenance), "order").alias("kept"),
+        F.min("saved_at").alias("first_seen"), F.max("saved_at").alias("last_seen"), F.count("*").alias("n_sightings"),
+    )
+    return _typed_versions(versions, provenance)
+
+
+def _typed_versions(versions: DataFrame, provenance: list[str]) -> DataFrame:
+    """Typed fields, flat columns and ``provenance`` of each offer's ``kept`` row."""
     typed = select_typed(
-        v, F.col("kept.payload"),
-        "offer_id", "first_seen", "last_seen", "n_sightings",
-        F.col("kept.capture_id").alias("capture_id"),
-        F.col("kept.query").alias("query"),
-        F.col("kept.range").alias("range"),
-        F.col("kept.search_date").alias("search_date"),
-        F.col("kept.saved_at").alias("saved_at"),
-        F.col("kept.position").alias("position"),
-        F.col("kept.payload").alias("payload"),
+        versions, F.col("kept.payload"),
+        "offer_id", "first_seen", "last_seen", "n_sightings", *[F.col(f"kept.{name}").alias(name) for name in provenance],
     )
     nested = [c for c in typed.columns if c in OFFER_FIELDS and c != "alternance"]
     return typed.select(
@@ -235,8 +252,7 @@ def silver_offers(captures: DataFrame) -> DataFrame:
         "alternance",
         F.col("nombrePostes").alias("positions"),
         "first_seen", "last_seen", "n_sightings",
-        *nested,
-        "capture_id", "query", "range", "search_date", "saved_at", "position", "payload",
+        *nested, *provenance,
     )
 
 

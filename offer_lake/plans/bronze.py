@@ -103,6 +103,33 @@ def load_bronze(
     return rejected
 
 
+def backfill_by_month(
+    spark: SparkSession, root: str, table: str, location: str, rejects: str, zone_depth: int = 1,
+    loaded_at: datetime | None = None,
+) -> DataFrame:
+    """Load a landing tree into bronze one calendar month at a time, the newest first.
+
+    Returns one row per month with its batches, the rejected ones, the rows
+    added and the rows stored after it.  Rejected batches are appended to the
+    Parquet table ``rejects`` with their reasons.  Batches without a possible
+    date in their path belong to no month.  A stopped backfill is run again
+    as it is: months already loaded add nothing.
+    """
+    date = F.regexp_extract("batch_dir", landing.DATE_IN_PATH, 1)
+    listed = landing.list_batches(spark, root, zone_depth).groupBy(date.alias("date")).agg(F.count("*").alias("n"))
+    dated = listed.where(F.try_to_date("date", "yyyy-MM-dd").isNotNull()).collect()  # one row per search date
+    init_bronze(spark, table, location)
+    stored = spark.table(table).count()
+    runs = []
+    for month in sorted({row["date"][:7] for row in dated}, reverse=True):
+        own = [row for row in dated if row["date"].startswith(month)]
+        rejected = load_bronze(spark, root, table, location, False, zone_depth, loaded_at, [row["date"] for row in own])
+        rejected.write.mode("append").parquet(rejects)
+        before, stored = stored, spark.table(table).count()
+        runs.append((datetime.strptime(month, "%Y-%m").date(), sum(row["n"] for row in own), rejected.count(), stored - before, stored))
+    return spark.createDataFrame(runs, "month date, n_batches long, n_rejected long, n_rows long, n_stored long")
+
+
 def export_bronze_jsonl(bronze: DataFrame, path: str) -> None:
     """One compact JSON line per offer, in folders ``search_date=D``.
 

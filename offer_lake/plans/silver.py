@@ -50,6 +50,22 @@ def _append_run(rows: DataFrame, path: str) -> None:
     rows.withColumn("run", F.lit(last + 1)).hint("rebalance").write.mode("append").partitionBy("run").parquet(path)
 
 
+def store_changes(rows: DataFrame, path: str, identity: list[str]) -> None:
+    """Bring the table at ``path`` to the state ``rows``, one row per offer.
+
+    Only offers whose ``identity`` columns, which are never null, differ from
+    what is stored are written, as a new run; nothing is written if none does.
+    """
+    spark = rows.sparkSession
+    if not session.exists(spark, path):
+        write_table(rows, path)
+        return
+    session.ensure_checkpoint_dir(spark)
+    changed = rows.join(read_table(spark, path).select(*identity), identity, "left_anti").checkpoint()
+    if not changed.isEmpty():
+        _append_run(changed.select(*read_table(spark, path).columns), path)
+
+
 def compact(spark: SparkSession, path: str, target: str) -> None:
     """Write the table at ``path`` to ``target`` as a single run."""
     write_table(read_table(spark, path), target)
@@ -107,8 +123,7 @@ def merge_version_history(spark: SparkSession, path: str, versions: DataFrame) -
     Returns the table as read back.
     """
     session.ensure_checkpoint_dir(spark)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
+    if not session.exists(spark, path):
         write_table(version_intervals(versions), path)
         return read_table(spark, path)
     stored = read_table(spark, path)

@@ -72,6 +72,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return re.sub(r"^file:/+", "file:///", filesystem.makeQualified(location).toString())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds anything at ``path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     path = qualified(spark, f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}")

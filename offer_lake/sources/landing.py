@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 
 from offer_lake import schemas
 from offer_lake.functions import json as J
+from offer_lake.functions.text import slug
 from offer_lake.operators.offers import instant
 from offer_lake.operators.ordering import rank_within
 from offer_lake.plans.files import list_tree, read_files
 
 RESPONSE = "response.json"
 METADATA = "metadata.json"
+DOCUMENTS = (RESPONSE, "headers.json", "request.json", METADATA)
 
 # Date of a batch: the first search_date=yyyy-MM-dd in its path, any case.
 DATE_IN_PATH = r"(?i)search_date=(\d{4}-\d{2}-\d{2})"
@@ -43,8 +45,10 @@ REASONS = [
 ]
 
 
-def batch_files(spark: SparkSession, root: str, dates: Sequence[str] | None = None) -> DataFrame:
-    """Non-empty response and metadata files below ``root``: rel_path, dir, name.
+def batch_files(
+    spark: SparkSession, root: str, dates: Sequence[str] | None = None, names: Sequence[str] = (RESPONSE, METADATA)
+) -> DataFrame:
+    """Non-empty files called one of ``names`` below ``root``: rel_path, dir, name.
 
     Hidden folders are skipped.  ``dates`` (``yyyy-MM-dd``) keeps the files
     of those search dates; a missing root gives no rows.
@@ -53,7 +57,7 @@ def batch_files(spark: SparkSession, root: str, dates: Sequence[str] | None = No
         "rel_path",
         F.regexp_extract("rel_path", r"^(.*)/[^/]*$", 1).alias("dir"),
         F.regexp_extract("rel_path", r"([^/]*)$", 1).alias("name"),
-    ).where(F.col("name").isin(RESPONSE, METADATA) & ~F.col("rel_path").rlike(HIDDEN))
+    ).where(F.col("name").isin(*names) & ~F.col("rel_path").rlike(HIDDEN))
     if dates is None:
         return files
     return files.where(F.regexp_extract("dir", DATE_IN_PATH, 1).isin(*dates))
@@ -69,14 +73,18 @@ def at_batch_depth(dir_col: Column, zone_depth: int) -> Column:
     )
 
 
+def list_batches(spark: SparkSession, root: str, zone_depth: int = 1, dates: Sequence[str] | None = None) -> DataFrame:
+    """``batch_dir`` of every complete batch directory."""
+    files = batch_files(spark, root, dates).where(at_batch_depth(F.col("dir"), zone_depth))
+    complete = files.groupBy("dir").agg(F.count("*").alias("n")).where(F.col("n") == 2)
+    return complete.select(F.col("dir").alias("batch_dir"))
+
+
 def discover_batches(
     spark: SparkSession, root: str, zone_depth: int = 1, dates: Sequence[str] | None = None
 ) -> DataFrame:
     """Complete batch directories, numbered in text order of their path."""
-    files = batch_files(spark, root, dates).where(at_batch_depth(F.col("dir"), zone_depth))
-    complete = files.groupBy("dir").agg(F.count("*").alias("n")).where(F.col("n") == 2)
-    batches = complete.select(F.col("dir").alias("batch_dir"))
-    ranked = rank_within(batches, group=[], order=["batch_dir"], out="ordinal")
+    ranked = rank_within(list_batches(spark, root, zone_depth, dates), group=[], order=["batch_dir"], out="ordinal")
     return ranked.select("batch_dir", (F.col("ordinal") + 1).alias("ordinal"))
 
 
@@ -173,7 +181,60 @@ def read_landing(
     return offer_rows(complete_batches(checked_batches(spark, root, dates), zone_depth))
 
 
-DOCUMENTS = ("response.json", "headers.json", "request.json", "metadata.json")
+def _member(text: str, name: str) -> Column:
+    """The top-level value ``name`` of a JSON object as JSON text; null when absent or null."""
+    value = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
+    return F.nullif(F.to_json(value), F.lit("null"))
+
+
+def _header(text: str, name: str) -> Column:
+    """Like :func:`_member`, with ``name`` in any letter case."""
+    entries = F.map_entries(F.from_json(text, "map<string,variant>"))
+    found = F.get(F.filter(entries, lambda entry: F.lower(entry["key"]) == name), F.lit(0))
+    return F.nullif(F.to_json(found["value"]), F.lit("null"))
+
+
+def consistency_audit(
+    spark: SparkSession, root: str, zone_depth: int = 1, dates: Sequence[str] | None = None
+) -> DataFrame:
+    """(batch_dir, problem): where the documents of a batch disagree with one another or with their directory.
+
+    ``unreadable_*`` names a document that is missing or not a JSON object;
+    the comparisons that need it are left out.
+    """
+    files = batch_files(spark, root, dates, DOCUMENTS).where(at_batch_depth(F.col("dir"), zone_depth))
+    texts = read_files(files, root).withColumn("text", F.col("content").cast("string"))
+    documents = [name.removesuffix(".json") for name in DOCUMENTS]
+    batches = texts.groupBy("dir").agg(*[
+        F.max(F.when(F.col("name") == f"{document}.json", F.col("text"))).alias(document) for document in documents
+    ]).where("response is not null and metadata is not null")
+    keyed = batches.select("*", *[
+        F.when(J.is_json(F.col(document)), F.json_object_keys(document)).alias(f"{document}_keys") for document in documents
+    ])
+    meta = F.from_json("metadata", schemas.METADATA)
+    read = keyed.withColumn("slug", slug(meta["query"])).withColumn("meta_range", meta["range"])
+    levels = F.split("dir", "/")
+    readable = {document: F.col(f"{document}_keys").isNotNull() for document in documents}
+    has_results = F.array_contains("response_keys", "resultats")
+    n_results = F.when(has_results, F.size(J.results(F.col("response")))).otherwise(0)
+    counted = F.when(~has_results | J.results(F.col("response")).isNotNull(), n_results.cast("string"))
+    sent = F.json_object_keys(F.get_json_object("request", "$.headers"))
+
+    def differs(a: Column, b: Column) -> Column:
+        return ~F.coalesce(a == b, F.lit(False))
+
+    problems = [(f"unreadable_{document}", ~readable[document]) for document in documents] + [
+        ("result_count", readable["response"] & readable["metadata"] & differs(_member("metadata", "result_count"), counted)),
+        *[(name, readable["headers"] & readable["metadata"]
+           & ~_member("metadata", name).eqNullSafe(_header("headers", name.replace("_", "-"))))
+          for name in ("content_range", "accept_range")],
+        ("query", readable["metadata"] & differs(F.get(levels, F.lit(zone_depth + 3)), F.concat(F.lit("query="), "slug"))),
+        ("range", readable["metadata"] & differs(F.get(levels, F.lit(zone_depth + 4)), F.concat(F.lit("range="), "meta_range"))),
+        ("authorization", readable["request"] & F.coalesce(
+            F.exists(sent, lambda name: F.lower(name) == "authorization"), F.lit(False))),
+    ]
+    found = F.array_compact(F.array(*[F.when(wrong, F.lit(name)) for name, wrong in problems]))
+    return read.select(F.col("dir").alias("batch_dir"), F.explode(found).alias("problem"))
 
 
 def landing_orphan_files(spark: SparkSession, root: str, zone_depth: int = 1) -> DataFrame:

@@ -155,3 +155,43 @@ def test_orphan_files(spark, tmp_root):
         "search_date=2026-06-15/query=q/range=2-2/metadata.json": ("incomplete", 2),
         "search_date=2026-06-15/query=q/headers.json": ("wrong_depth", 2),
     }
+
+
+def test_documents_that_disagree(spark, tmp_root):
+    # Every document is made up for the test.
+    session.prepare(spark)
+    good = dict(META, result_count=1)
+    headers = {"Content-Range": META["content_range"], "accept-range": "150"}
+
+    def place(number, meta=good, headers=headers, request={"headers": {"Accept": "x"}}, query="data_engineer", **response):
+        d = f"{OFFERS}/search_date=2026-06-15/query={query}/range={number}-{number}"
+        batch(tmp_root, d, results=[{"id": "a"}], meta=meta and dict(meta, range=meta["range"] and f"{number}-{number}"), **response)
+        if headers is not None:
+            put(tmp_root, f"{d}/headers.json", json.dumps(headers))
+        put(tmp_root, f"{d}/request.json", json.dumps(request))
+
+    place(1)
+    place(2, meta=dict(good, result_count=2), headers=None)
+    place(3, headers={"accept-range": "100"})
+    place(4, query="other", request={"headers": {"AUTHORIZATION": "made up"}})
+    place(5, meta=dict(good, query=None, range=None), request=[])
+    place(6, response_text="{} x")
+    place(7, response_text="{}")
+    place(8, response_text='{"resultats": null}')
+    found = {}
+    for row in L.consistency_audit(spark, tmp_root).collect():
+        found.setdefault(int(row.batch_dir.rsplit("-", 1)[1]), set()).add(row.problem)
+    assert found == {
+        2: {"result_count", "unreadable_headers"}, 3: {"content_range", "accept_range"}, 4: {"query", "authorization"},
+        5: {"query", "range", "unreadable_request"}, 6: {"unreadable_response"}, 7: {"result_count"}, 8: {"result_count"},
+    }
+
+
+def test_backfill_by_month(spark, tmp_root):
+    for day, ids in (("2026-05-30", ["a", "b"]), ("2026-06-01", ["c"]), ("2026-06-02", [5]), ("2026-02-30", ["d"])):
+        batch(tmp_root, f"{OFFERS}/search_date={day}/query=q/range=0-149", results=[{"id": i} for i in ids])
+    table, places = "bronze_months.offers", (tmp_root + "-lake", tmp_root + "-rejected")
+    runs = B.backfill_by_month(spark, tmp_root, table, *places).collect()
+    assert [(str(r.month), *r[1:]) for r in runs] == [("2026-06-01", 2, 1, 1, 1), ("2026-05-01", 1, 0, 2, 3)]
+    assert [r.n_rows for r in B.backfill_by_month(spark, tmp_root, table, *places).collect()] == [0, 0]
+    assert {r.reason for r in spark.read.parquet(places[1]).collect()} == {"invalid_value"}
