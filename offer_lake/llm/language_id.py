@@ -39,7 +39,7 @@ class LanguageModel:
         start = 1
         for table in (words, *grams):
             self.places.append({item: start + i for i, item in enumerate(table)})
-            rows.append(np.array(list(table.values()), float).reshape(-1, len(languages)))
+            rows.append(np.array(list(table.values()), float).reshape(len(table), len(languages)))
             start += len(table)
         self.table = np.vstack(rows)
 
@@ -76,7 +76,7 @@ class LanguageModel:
 
 def _log_frequencies(counts: dict[str, dict[str, int]], languages: list[str]) -> dict[str, np.ndarray]:
     """Smoothed log frequency of each item per language."""
-    n = np.array([[per.get(lang, 0) for lang in languages] for per in counts.values()], float).reshape(-1, len(languages))
+    n = np.array([[per.get(lang, 0) for lang in languages] for per in counts.values()], float).reshape(len(counts), len(languages))
     return dict(zip(counts, np.log((n + 0.5) / (n.sum(axis=0) + 0.5 * (len(n) + 1)))))
 
 
