@@ -1,71 +1,72 @@
 """Removing passages that an earlier document already holds.
 
-Documents are matched through the lines they share: every repeated line leads
-to the one document that held it first, so even a line found in a third of all
-documents adds a single match to each of them.  The matched lines of two
-documents are then aligned by patience diff, and common blocks that are long
-enough are deleted from the later document.
+A passage is a run of lines with enough words, in which a single line may be
+blank or edited.  Every shared passage is covered by its shortest sufficient
+runs, from each line forwards and backwards.  So it is enough to find for each
+such run the first document that holds it, whatever other documents hold its
+single lines; the work grows with the text and not with the pairs of documents
+that share something.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
+import hashlib
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from offer_lake import session
-from offer_lake.llm.texts import text_version
+from offer_lake.llm.texts import as_bytes, slices, text_version
 
-#: Words an aligned block needs at least to be deleted.
+#: Words a passage needs at least to be deleted.
 BLOCK_WORDS = 10
 
 
-def longest_rising(pairs: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """The longest chain of matches that rises in both documents (patience sorting)."""
-    piles: list[int] = []
-    tops: list[int] = []
-    below: list[int] = []
-    for i, (_, other, _) in enumerate(pairs):
-        pile = bisect_left(piles, other)
-        below.append(tops[pile - 1] if pile else -1)
-        if pile == len(piles):
-            piles.append(other)
-            tops.append(i)
-        else:
-            piles[pile], tops[pile] = other, i
-    chain, at = [], tops[-1] if tops else -1
-    while at >= 0:
-        chain.append(pairs[at])
-        at = below[at]
-    return chain[::-1]
-
-
-def common_blocks(pairs: list[tuple[int, int, int]], block_words: int = BLOCK_WORDS) -> list[int]:
-    """Lines of the later document in common blocks of ``block_words`` words or more.
-
-    ``pairs`` are (line, line in the earlier document, words).  Lines left
-    out of an alignment, because a passage moved or repeats, are aligned
-    again until none is left.
+def shortest_runs(words: list[int], block_words: int = BLOCK_WORDS) -> Iterator[tuple[int, int]]:
+    """First and last line of the runs with ``block_words`` words that would lack some without an end line.
+
+    ``words`` has the words of each line.  One line without words may stand
+    between the lines of a run.  From each line starts the shortest run that
+    suffices, and at each line ends the shortest one up to there.
     """
-    removed: list[int] = []
-    rest = sorted(pairs)
-    while rest:
-        chain = longest_rising(rest)
-        block = [chain[0]]
-        for match in [*chain[1:], (-2, -2, 0)]:
-            # One blank line may stand between the lines of a block.
-            if match[0] - block[-1][0] == match[1] - block[-1][1] and 0 < match[0] - block[-1][0] <= 2:
-                block.append(match)
-                continue
-            if sum(words for _, _, words in block) >= block_words:
-                removed += [line for line, _, _ in block]
-            block = [match]
-        taken = set(chain)
-        rest = [pair for pair in rest if pair not in taken]
-    return removed
+    filled: list[int] = []
+    before = [0]  # words before each filled line
+    left = -1  # the last filled line from which the words up to here suffice
+    for line, count in enumerate(words):
+        if not count:
+            continue
+        if filled and line - filled[-1] > 2:
+            filled, before, left = [], [0], -1
+        filled.append(line)
+        before.append(before[-1] + count)
+        reached = left
+        while reached + 1 < len(filled) and before[-1] - before[reached + 1] >= block_words:
+            reached += 1
+            yield filled[reached], line
+        if reached == left >= 0:
+            yield filled[left], line
+        left = reached
+
+
+def runs_around_edits(words: list[int], block_words: int = BLOCK_WORDS) -> Iterator[tuple[int, int, int]]:
+    """(first line, last line, line left out) of the shortest runs that suffice without one inner line."""
+    for edit in range(1, len(words) - 1):
+        near = words[edit - 1], words[edit + 1]
+        if not words[edit] or not min(near) or min(near) >= block_words:
+            continue
+        low = high = edit
+        while low > max(0, edit - 2 * block_words) and sum(words[low:edit]) < block_words:
+            low -= 1
+        while high < min(len(words) - 1, edit + 2 * block_words) and sum(words[edit + 1:high + 1]) < block_words:
+            high += 1
+        for start, end in shortest_runs([*words[low:edit], 0, *words[edit + 1:high + 1]], block_words):
+            if low + start < edit < low + end:
+                yield low + start, low + end, edit
 
 
 def remove_repeated_lines(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -73,52 +74,69 @@ def remove_repeated_lines(documents: DataFrame, block_words: int = BLOCK_WORDS)
 
     ``text`` loses the deleted lines; ``removed_lines`` counts them.  Earlier
     means a smaller doc_id (null comes last), then a smaller hash of the text.
-    Lines compare without their outer white space, blank lines never match,
-    and repeats within one document stay.  Rows equal in both id and text
-    count as one document and are treated alike.  A null text stays null.
+    Lines compare without their outer white space, blank and edited lines are
+    not deleted, and repeats within one document stay.  Rows equal in both id and
+    text count as one document and are treated alike.  A null text stays null.
     """
     session.ensure_checkpoint_dir(documents.sparkSession)
-    documents = documents.drop("removed_lines", "_version", "_removed")
+    documents = documents.drop("removed_lines", "_version", "_removed", "_left")
     versioned = documents.withColumn("_version", text_version())
     holder = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col("_version").alias("version"))
-    lines = (
-        versioned.select(holder.alias("holder"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .withColumn("content", F.regexp_replace("content", r"^\s+|\s+$", "")).where("content <> ''")
-        .select("holder", "line", F.struct(F.xxhash64("content"), F.xxhash64(F.lit(1), "content")).alias("code"), "content")
-    )
+    texts = versioned.select(holder.alias("holder"), as_bytes().alias("content"))
+
+    def code(lines: list[bytes]) -> bytes:
+        return hashlib.blake2b(b"\n".join(lines), digest_size=16).digest()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in slices(batch.column("content").to_pylist()):
+                found = []
+                for row, text in enumerate(part, at):
+                    lines = [line.strip() for line in text.split(b"\n")]
+                    words = [len(line.split()) for line in lines]
+                    for start, end in shortest_runs(words, block_words):
+                        found.append((row, code(lines[start:end + 1]), start, end, -1))
+                    for start, end, edit in runs_around_edits(words, block_words):
+                        found.append((row, code([*lines[start:edit], b"", *lines[edit + 1:end + 1]]), start, end, edit))
+                at += len(part)
+                if found:
+                    rows, codes, *places = zip(*found)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("holder").take(pa.array(rows)), pa.array(codes, pa.binary()), *(pa.array(p, pa.int32()) for p in places)],
+                        ["holder", "code", "start", "end", "edit"],
+                    )
+
+    schema = StructType([texts.schema["holder"]]).add("code", BinaryType())
+    for place in ("start", "end", "edit"):
+        schema = schema.add(place, IntegerType())
+    runs = texts.mapInArrow(cut, schema)
     first = (
-        lines.groupBy("code").agg(
-            F.min(F.struct("holder", "line")).alias("first"),
-            F.max("holder").alias("last"),
-            F.min(F.size(F.split("content", r"\s+"))).alias("words"),
-        ).where("last <> first.holder").select("code", "first", "words").checkpoint()
-    )
-    matches = (
-        lines.drop("content").join(first, "code").where("holder <> first.holder")
-        .groupBy("holder").agg(F.collect_list(F.struct(
-            F.col("first.holder").alias("earlier"), "line", F.col("first.line").alias("other"), "words"
-        )).alias("matches"))
+        runs.groupBy("code").agg(F.min("holder").alias("first"), F.max("holder").alias("last"))
+        .where("last <> first").select("code", "first").checkpoint()
     )
 
     @F.pandas_udf("array<boolean>")
-    def align(matches: pd.Series) -> pd.Series:
+    def cover(starts: pd.Series, ends: pd.Series, edits: pd.Series) -> pd.Series:
         out = []
-        for found in matches:
-            by_document = defaultdict(list)
-            for m in found:
-                by_document[tuple(m["earlier"].values())].append((m["line"], m["other"], m["words"]))
-            gone = {line for pairs in by_document.values() for line in common_blocks(pairs, block_words)}
-            out.append([line in gone for line in range(max(gone, default=-1) + 1)])
+        for start, end, edit in zip(starts, ends, edits):
+            size = max(end) + 1
+            runs = np.cumsum(np.bincount(start, minlength=size) - np.bincount(end + 1)[:-1])
+            out.append(runs > np.bincount(edit[edit >= 0], minlength=size))
         return pd.Series(out, dtype=object)
 
-    removed = matches.select(
-        F.col("holder.doc_id").alias("_doc_id"), F.col("holder.version").alias("_version"), align("matches").alias("_removed")
-    ).where(F.size("_removed") > 0)
+    removed = (
+        runs.join(first, "code").where("holder <> first")
+        .groupBy("holder").agg(*(F.collect_list(place).alias(place) for place in ("start", "end", "edit")))
+        .select(F.col("holder.doc_id").alias("_doc_id"), F.col("holder.version").alias("_version"), cover("start", "end", "edit").alias("_removed"))
+    )
     same = versioned["doc_id"].eqNullSafe(removed["_doc_id"]) & (versioned["_version"] == removed["_version"])
     joined = versioned.join(removed.hint("shuffle_hash"), same, "left").drop("_doc_id", "_version")
-    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.coalesce(F.get("_removed", i), F.lit(False)))
+    lines = F.split("text", "\n")
+    left = F.filter(lines, lambda line, i: ~F.coalesce(F.get("_removed", i), F.lit(False)) | ~line.rlike(r"\S"))
+    cleaned = joined.withColumn("_left", F.when(F.col("_removed").isNotNull(), left))
     return (
-        joined.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-        .withColumn("removed_lines", F.coalesce(F.size(F.filter("_removed", lambda gone: gone)), F.lit(0)))
-        .drop("_removed")
+        cleaned.withColumn("removed_lines", F.coalesce(F.size(lines) - F.size("_left"), F.lit(0)))
+        .withColumn("text", F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.array_join("_left", "\n")))
+        .drop("_removed", "_left")
     )
