@@ -23,11 +23,11 @@ SLICE_BYTES = 4 << 20
 class WordMemo(dict):
     """Values of words, each computed when the word is first met."""
 
-    def __init__(self, value: Callable[[bytes], object]):
+    def __init__(self, value: Callable[[bytes], object] | Callable[[str], object]):
         super().__init__()
         self.value = value
 
-    def __missing__(self, word: bytes):
+    def __missing__(self, word: bytes | str):
         found = self[word] = self.value(word)
         return found
 

@@ -1,7 +1,8 @@
 """Token counts under a unigram vocabulary, without building the tokens.
 
-An Aho-Corasick automaton lists every vocabulary piece inside a word; a
-Viterbi pass over the word then carries, for each position, only the best
+Texts are normalized as the vocabulary asks, white space included, and cut
+where no piece can reach across.  An Aho-Corasick automaton lists every
+vocabulary piece inside a part; a Viterbi pass over the part then carries, for each position, only the best
 score and the number of pieces on the way there.  Ties follow the tokenizers
 library: of two equal ways to a position, the one whose last piece starts
 earlier wins, and neighbouring unknown characters count as one token unless
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,18 +23,23 @@ from offer_lake.llm.texts import WordMemo, as_bytes, kept_in_worker, slices
 
 #: What an unknown character costs beyond the rarest piece.
 UNKNOWN_PENALTY = 10.0
-WORD_START = "▁"
+#: Characters a text may be cut before: the mark for a space, tab and newline.
+CUTS = "▁\t\n"
 
 
-def load_pieces(path: str) -> list[tuple[str, float]]:
-    """Pieces of a SentencePiece file in id order, with log probabilities.
+def load_model(path: str):
+    """The SentencePiece file, which also normalizes texts as it was trained to."""
+    import sentencepiece
+
+    return sentencepiece.SentencePieceProcessor(model_file=path)
+
+
+def load_pieces(model) -> list[tuple[str, float]]:
+    """Pieces of a SentencePiece model in id order, with log probabilities.
 
     Files that store merge ranks instead of probabilities are read by Zipf's
     law: the piece of rank r gets a probability proportional to 1 / (r + 1).
     """
-    import sentencepiece
-
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
     if min(score for _, score in pieces) > -100:
         return pieces
@@ -53,9 +60,19 @@ class UnigramCounter:
         self.automaton.make_automaton()
         self.unknown = min(score for _, score in pieces) - UNKNOWN_PENALTY
         self.bytes_known = {f"<0x{b:02X}>" for b in range(256)} <= {piece for piece, _ in pieces}
+        self.parts = self._parts({piece for piece, _ in pieces})
+
+    def _parts(self, pieces: set[str]) -> re.Pattern:
+        """Pattern of the parts whose tokens add up to those of the text."""
+        # Neighbouring unknown characters may be one token, so a cut must not part them.
+        cuts = {mark for mark in CUTS if self.bytes_known or mark in pieces}
+        while crossed := {b for piece in pieces for a, b in zip(piece, piece[1:]) if b in cuts and a not in cuts}:
+            cuts -= crossed
+        marks = "".join(sorted(cuts))
+        return re.compile(f"[{marks}]*[^{marks}]+|[{marks}]+" if marks else "(?s:.+)")
 
     def count(self, word: str) -> int:
-        """Tokens of one word, its start mark included."""
+        """Tokens of one word or other part of a normalized text."""
         size = len(word)
         endings: list[list[tuple[int, float]]] = [[] for _ in range(size + 1)]
         for last, piece in self.automaton.iter(word):
@@ -84,23 +101,24 @@ def count_tokens(documents: DataFrame, vocabulary: str | None = None) -> DataFra
 
     ``vocabulary`` is a SentencePiece file that every executor can read; by
     default ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR`` names.
-    Words are cut at white space and start with a word mark.  Null and empty
-    texts have no tokens.
+    White space counts as far as the vocabulary's normalizer keeps it.  Null
+    and empty texts have no tokens.
     """
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
         path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
-        def make() -> WordMemo:
-            counter = UnigramCounter(load_pieces(path))
-            return WordMemo(lambda chunk: sum(counter.count(WORD_START + w) for w in chunk.decode("utf-8", "replace").split()))
+        def make() -> tuple:
+            model = load_model(path)
+            counter = UnigramCounter(load_pieces(model))
+            return model.normalize, counter.parts.findall, WordMemo(counter.count)
 
-        counts = kept_in_worker("pieces", path, make)
+        normalize, cut, counts = kept_in_worker("pieces", path, make)
         out = []
         for part in slices(texts):
             counts.trim()
-            out += [sum(map(counts.__getitem__, text.split())) for text in part]
+            out += [sum(map(counts.__getitem__, cut(normalize(text.decode("utf-8", "replace"))))) for text in part]
         return pd.Series(out, dtype="int64")
 
     return documents.drop("n_tokens").withColumn("n_tokens", count(as_bytes()))
