@@ -33,8 +33,8 @@ DEGREE, CANDIDATES = 16, 48
 ALPHA = 1.2
 #: Best vectors a greedy search keeps in view.
 BEAM = 12
-#: Vectors audited at most, and the recall that suffices.
-AUDITED, ENOUGH_RECALL = 256, 0.99
+#: Vectors with links an audit asks for, the most vectors it compares at once, and the recall that suffices.
+AUDITED, AUDIT_BLOCK, ENOUGH_RECALL = 256, 4_096, 0.99
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``unit``, the vector scaled to length one as packed doubles.
@@ -272,28 +272,39 @@ def find_links(items: DataFrame, centres: np.ndarray, overlap: int, threshold: f
 
 
 def audit_recall(items: DataFrame, found: DataFrame, threshold: float = THRESHOLD) -> float:
-    """Share of the true links of a bounded sample of vectors that ``found`` counts.
+    """Mean share of its true links that ``found`` counts for a vector that has links.
 
-    The sample is compared with every vector; 1 where it has no links.
+    Blocks of vectors are compared with every vector until ``AUDITED`` of them
+    have links, or all were compared; 1 where no vector has any.
     """
-    sample = items.orderBy(F.xxhash64("item", F.lit("audit"))).limit(AUDITED).select("item", "unit").collect()
-    if not sample:
-        return 1.0
-    shared = items.sparkSession.sparkContext.broadcast(([r["item"] for r in sample], stacked(pd.Series([r.unit for r in sample]))))
-
-    def compare(batches):
-        asked, units = shared.value
-        total = np.zeros(len(asked))
-        for batch in batches:
-            close = units @ stacked(batch["unit"]).T >= threshold
-            close &= np.array(asked)[:, None] != batch["item"].to_numpy()
-            total += close @ batch["copies"].to_numpy()
-        yield pd.DataFrame({"item": asked, "links": total.astype(np.int64)})
-
-    true = items.mapInPandas(compare, "item long, links long").groupBy("item").agg(F.sum("links").alias("true"))
+    ranked = items.withColumn("rank", F.xxhash64("item", F.lit("audit")))
     counted = found.groupBy("item").agg(F.sum("links").alias("links"))
-    row = true.join(counted, "item", "left").agg(F.sum("true"), F.sum(F.least("true", F.coalesce("links", F.lit(0))))).first()
-    return row[1] / row[0] if row[0] else 1.0
+    linked, recall, size = 0, 0.0, AUDITED
+    rest = ranked
+    while linked < AUDITED:
+        sample = rest.orderBy("rank").limit(size).select("item", "unit", "rank").collect()
+        if not sample:
+            break
+        shared = items.sparkSession.sparkContext.broadcast(([r["item"] for r in sample], stacked(pd.Series([r["unit"] for r in sample]))))
+
+        def compare(batches, shared=shared):
+            asked, units = np.array(shared.value[0]), shared.value[1]
+            total = np.zeros(len(asked))
+            for batch in batches:
+                others = stacked(batch["unit"]).T
+                for start in range(0, len(asked), AUDITED):
+                    part = slice(start, start + AUDITED)
+                    close = units[part] @ others >= threshold
+                    close &= asked[part, None] != batch["item"].to_numpy()
+                    total[part] += close @ batch["copies"].to_numpy()
+            yield pd.DataFrame({"item": asked, "links": total.astype(np.int64)})
+
+        true = items.mapInPandas(compare, "item long, links long").groupBy("item").agg(F.sum("links").alias("all")).where(F.col("all") > 0)
+        share = F.least("all", F.coalesce("links", F.lit(0))) / F.col("all")
+        row = true.join(counted, "item", "left").agg(F.count("*"), F.sum(share)).first()
+        linked, recall = linked + row[0], recall + (row[1] or 0.0)
+        rest, size = ranked.where(F.col("rank") > sample[-1]["rank"]), min(2 * size, AUDIT_BLOCK)
+    return recall / linked if linked else 1.0
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
