@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from offer_lake.llm.texts import MEMO_WORDS, as_bytes, kept_in_worker, slices
 
-#: Documents the frequencies are learned from, about.
+#: Distinct texts of each language the frequencies are learned from, about.
 FIT_ROWS = 10_000
-#: Most frequent words kept in the model.
-KNOWN_WORDS = 50_000
-#: Most frequent n-grams kept for each length.
-KNOWN_GRAMS = 20_000
+#: Most frequent words kept in the model, and those kept of each language in any case.
+KNOWN_WORDS, OWN_WORDS = 50_000, 10_000
+#: Most frequent n-grams kept for each length, and those kept of each language in any case.
+KNOWN_GRAMS, OWN_GRAMS = 20_000, 5_000
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
 
@@ -85,21 +85,27 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn the frequencies of words, and of their n-grams, from ``text`` and ``lang``.
 
-    About ``fit_rows`` documents are used, drawn by a hash of their text; the
-    model holds a fixed number of words and n-grams, so it stays small
-    whatever the size of the corpus.
+    About ``fit_rows`` distinct texts of each language are used, drawn by
+    their hash, or all it has.  The model holds the most frequent words and
+    n-grams of all languages together and of each one, so it stays small
+    whatever the size of the corpus, and rare languages are learned too.
     """
-    known = documents.where("text is not null and lang is not null").select("text", "lang")
-    share = min(1.0, fit_rows / max(documents.where("lang is not null").count(), 1))
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else known
+    known = documents.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("draw"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("draw", 0.02).alias("texts"))
+    place = F.pmod("draw", F.lit(1 << 40)) / (1 << 40)
+    drawn = known.join(F.broadcast(sizes), "lang").where(place * F.col("texts") < fit_rows).dropDuplicates(["lang", "draw"])
     letters = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     words = (
         drawn.select("lang", F.explode(letters).alias("word")).groupBy("word", "lang").agg(F.count("*").alias("n"))
         .groupBy("word").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"))
-        .orderBy(F.desc("total"), "word").limit(known_words).collect()
+        .persist()
     )
-    counts = {row.word: row.n for row in words}
-    languages = sorted({lang for n in counts.values() for lang in n})
+    languages = sorted(row.lang for row in words.select(F.explode(F.map_keys("n")).alias("lang")).distinct().collect())
+    counts = {row.word: row.n for row in words.orderBy(F.desc("total"), "word").limit(known_words).collect()}
+    for lang in languages:
+        own = words.withColumn("own", F.col("n")[lang]).where("own is not null")
+        counts |= {row.word: row.n for row in own.orderBy(F.desc("own"), "word").limit(OWN_WORDS).collect()}
+    words.unpersist()
     grams = []
     for size in range(1, LONGEST_GRAM + 1):
         table: dict[str, dict[str, int]] = {}
@@ -112,6 +118,9 @@ def fit_languages(
                 for lang, n in per_language.items():
                     row[lang] = row.get(lang, 0) + n
         top = sorted(table, key=lambda gram: (-sum(table[gram].values()), gram))[:known_grams]
+        for lang in languages:
+            own = (gram for gram in table if lang in table[gram])
+            top += sorted(own, key=lambda gram: (-table[gram][lang], gram))[:OWN_GRAMS]
         grams.append(_log_frequencies({gram: table[gram] for gram in top}, languages))
     return LanguageModel(languages, _log_frequencies(counts, languages), grams)
 
