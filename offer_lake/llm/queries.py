@@ -7,11 +7,15 @@ row for each document or vector.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offer_lake import session
 from offer_lake.llm.bpe_lexicon import encode_and_decode, ship_lexicon
+from offer_lake.llm.centroid_clusters import cluster_vectors
+from offer_lake.llm.decontamination import find_benchmark_text, join_items
 from offer_lake.llm.language_id import fit_languages, identify_language
 from offer_lake.llm.line_dedup import remove_repeated_lines
 from offer_lake.llm.positive_unlabelled import fit_positive_unlabelled, score_quality
@@ -97,3 +101,29 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all token ids to files and reads back each document's place and checksum."""
     target = session.new_work_dir(spark, "token-files")
     return read_token_files(write_token_files(read(spark, folder, "documents"), target, END_ID), target)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with the inertia of each cluster and of all, and a digest of its centroid."""
+    embeddings = read(spark, folder, "embeddings").select("vec_id", "embedding")
+    session.ensure_checkpoint_dir(spark)
+    draw = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found, centroids = cluster_vectors(embeddings, draw)
+    found = found.checkpoint()
+    digests = [(i, hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest()) for i, c in enumerate(centroids)]
+    inertia = {row.cluster: row.inertia for row in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    facts = spark.createDataFrame(
+        [(i, inertia.get(i, 0), sum(inertia.values()), digest) for i, digest in digests],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return found.join(F.broadcast(facts), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that also occur in benchmark items, and which items these are."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    marked, items = find_benchmark_text(documents, read(spark, folder, "benchmark").select("item_id", "text"))
+    return marked.join(join_items(items), "item_set", "left").select(
+        "doc_id", "n_words", "n_hit", F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
+        F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -7,6 +7,7 @@ word and looked up for every other occurrence.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -116,3 +117,31 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
         documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
         .groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")
     )
+
+
+def hash_in_order(parts: DataFrame) -> DataFrame:
+    """(key, sha256, parts): digest of the texts ``part`` of each binary ``key``, joined by commas in order of ``place``, and their number.
+
+    The rows of a key pass through one after another, so their number is not bound by memory.
+    """
+    names = ["key", "sha256", "parts"]
+
+    def stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key = state = None
+        count = 0
+        for batch in batches:
+            done = []
+            for at, part in zip(batch["key"], batch["part"]):
+                if state is not None and at == key:
+                    state.update(b"," + part)
+                    count += 1
+                    continue
+                if state is not None:
+                    done.append((key, state.hexdigest(), count))
+                key, state, count = at, hashlib.sha256(part), 1
+            yield pd.DataFrame(done, columns=names)
+        if state is not None:
+            yield pd.DataFrame([(key, state.hexdigest(), count)], columns=names)
+
+    dealt = parts.select("key", "place", F.col("part").cast("binary").alias("part")).repartition("key")
+    return dealt.sortWithinPartitions("key", "place").select("key", "part").mapInPandas(stream, "key binary, sha256 string, parts long")
