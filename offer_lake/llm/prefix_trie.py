@@ -28,15 +28,17 @@ DIGEST = 16
 ID_SLICE = 4096
 
 
-def gather_turns(turns: DataFrame) -> DataFrame:
+def gather_turns(turns: DataFrame, *facts: str) -> DataFrame:
     """(conv_id, turns): the turns of each conversation in order, as structs of role and text.
 
+    ``facts`` are columns with one value for each conversation, which are kept.
+
     Turns follow their number, null first, and for equal numbers role and
     text.  A null role or text becomes empty; rows without conv_id belong to
     no conversation and are left out.
     """
     turn = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    ordered = turns.where("conv_id is not null").groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    ordered = turns.where("conv_id is not null").groupBy(*facts, "conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     return ordered.withColumn("turns", F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))))
 
 
