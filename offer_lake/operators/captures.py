@@ -211,49 +211,51 @@ def total_drift(captures: DataFrame) -> DataFrame:
 PAGE_SIZE = 150
 
 
-def plan_pages(captures: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def latest_totals(captures: DataFrame, *keys: str) -> DataFrame:
+    """(keys, total): the advertised total of the latest capture that has one; ``slug`` is among the possible keys."""
+    total = H.content_range_part(H.header("response_headers", "content-range"), 3)
+    advertised = captures.select("query", "search_date", F.struct("saved_at", "capture_id").alias("age"), total.alias("total"))
+    return (
+        advertised.where(F.col("total").isNotNull()).withColumn("slug", slug("query"))
+        .groupBy(*keys).agg(F.max_by("total", "age").alias("total"))
+    )
+
+
+def cut_pages(totals: DataFrame, page_size: int = PAGE_SIZE, max_pages: int | None = None) -> DataFrame:
+    """``totals`` with a row for each page (``page_start``, ``range``) that covers a total, at most ``max_pages`` of each."""
+    size = F.lit(page_size).cast("bigint")
+    last = F.col("total") - 1
+    if max_pages is not None:
+        last = F.least(last, size * max_pages - 1)
+    starts = F.when(last >= 0, F.sequence(F.lit(0).cast("bigint"), last, size))
+    return totals.withColumn("page_start", F.explode(starts)).withColumn(
+        "range", F.concat_ws("-", F.col("page_start"), F.least(F.col("page_start") + size - 1, F.col("total") - 1))
+    )
+
+
+def plan_pages(captures: DataFrame, page_size: int = PAGE_SIZE, max_pages: int | None = None) -> DataFrame:
     """Page ranges covering each day's advertised total per keyword.
 
     The total is the one of the latest capture of that day and keyword that
-    advertises one; ``landed`` tells whether a 200 or 206 capture with
-    exactly that range text exists.
+    advertises one; ``max_pages`` limits the pages of each keyword and day.
+    ``landed`` tells whether a single 200 or 206 capture of that day and
+    keyword asked for the whole page: ordered by start, the captured ranges
+    up to a page reach beyond its end.
     """
-    cr = H.header("response_headers", "content-range")
-    base = distinct_by_capture(
-        captures.select(
-            "capture_id", "query", "range", "search_date", "saved_at", "status_code",
-            H.content_range_part(cr, 3).alias("total"),
-        )
-    ).withColumn("slug", slug("query"))
-    totals = (
-        base.where(F.col("total").isNotNull())
-        .groupBy("search_date", "slug")
-        .agg(F.max_by("total", F.struct("saved_at", "capture_id")).alias("total"))
-        .where(F.col("total") > 0)
+    pages = cut_pages(latest_totals(captures, "search_date", "slug"), page_size, max_pages)
+    first, last = (F.substring_index("range", "-", side).try_cast("decimal(38,0)") for side in (1, -1))
+    captured = (
+        captures.where(F.col("status_code").isin(200, 206) & valid_range("range"))
+        .select("search_date", "query", first.alias("start"), last.alias("end"))
+        .groupBy("search_date", "query", "start").agg(F.max("end").alias("end"))
+        .select("search_date", slug("query").alias("slug"), "start", "end", F.lit(False).alias("planned"))
     )
-    size = F.lit(page_size).cast("bigint")
-    pages = totals.select(
-        "search_date",
-        "slug",
-        "total",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("total") - 1, size)).alias("page_start"),
-    ).withColumn(
-        "range",
-        F.concat_ws("-", F.col("page_start"), F.least(F.col("page_start") + size - 1, F.col("total") - 1)),
-    )
-    landed = (
-        base.where(F.col("status_code").isin(200, 206))
-        .select("search_date", "slug", "range")
-        .distinct()
-        .withColumn("landed", F.lit(True))
-    )
-    return pages.join(landed, ["search_date", "slug", "range"], "left").select(
-        "search_date",
-        "slug",
-        "range",
-        "page_start",
-        "total",
-        F.coalesce(F.col("landed"), F.lit(False)).alias("landed"),
+    up_to_here = Window.partitionBy("search_date", "slug").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    planned = pages.select("*", F.col("page_start").cast("decimal(38,0)").alias("start"), F.lit(True).alias("planned"))
+    reached = planned.unionByName(captured, allowMissingColumns=True).withColumn("reached", F.max("end").over(up_to_here))
+    return reached.where("planned").select(
+        "search_date", "slug", "range", "page_start", "total",
+        F.coalesce(F.col("reached") >= F.substring_index("range", "-", -1).cast("decimal(38,0)"), F.lit(False)).alias("landed"),
     )
 
 
@@ -447,17 +449,18 @@ pages AS (
   SELECT search_date, slug, total, unnest(range(0, total, 150)) AS page_start FROM latest WHERE total > 0
 ),
 landed AS (
-  SELECT DISTINCT c.search_date, g.slug, c."range" FROM cap c JOIN log g USING (capture_id)
-  WHERE c.status_code IN (200, 206)
+  SELECT DISTINCT c.search_date, g.slug, split_part(c."range", '-', 1)::HUGEINT AS a, split_part(c."range", '-', 2)::HUGEINT AS b
+  FROM cap c JOIN log g USING (capture_id)
+  WHERE c.status_code IN (200, 206) AND regexp_full_match(c."range", '[0-9]+-[0-9]+')
 ),
 planned AS (
-  SELECT p.search_date, p.slug, p.page_start || '-' || least(p.page_start + 149, p.total - 1) AS "range",
-         p.page_start, p.total
-  FROM pages p
+  SELECT search_date, slug, page_start, least(page_start + 149, total - 1) AS page_end, total FROM pages
 ),
 plan AS (
-  SELECT p.*, l."range" IS NOT NULL AS landed
-  FROM planned p LEFT JOIN landed l ON l.search_date = p.search_date AND l.slug = p.slug AND l."range" = p."range"
+  SELECT search_date, slug, page_start || '-' || page_end AS "range", page_start, total,
+         EXISTS (SELECT 1 FROM landed l WHERE l.search_date = p.search_date AND l.slug = p.slug
+                 AND l.a <= p.page_start AND l.b >= p.page_end) AS landed
+  FROM planned p
 )"""
 
 PLAN_PAGES_SQL = "WITH " + PLAN_PAGES_CTE + """

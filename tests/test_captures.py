@@ -55,6 +55,20 @@ def test_plan_pages_496(spark):
     assert [(d.pages_needed, d.pages_landed, d.complete, d.total) for d in done] == [(4, 1, False, 496)]
 
 
+def test_a_page_is_landed_when_one_capture_covers_it(spark):
+    def planned(total, *ranges, **limits):
+        hdr = [{"name": "content-range", "value": f"offres 0-0/{total}"}]
+        rows = [capture(i, rng=rng, response_headers=hdr) for i, rng in enumerate(ranges)]
+        return {p.range: p.landed for p in C.plan_pages(captures_df(spark, rows), **limits).collect()}
+
+    assert planned(12, "0-149") == {"0-11": True}
+    assert planned(400, "0-100", "101-149", "100-320") == {"0-149": False, "150-299": True, "300-399": False}
+    assert planned(400, "0-99999999999999999999", "0_9", "200-100") == {"0-149": True, "150-299": True, "300-399": True}
+    assert planned(400, "150-299", max_pages=2) == {"0-149": False, "150-299": True}
+    assert planned(100, "", max_pages=2) == {"0-99": False}
+    assert planned(0, "0-149") == planned(400, "0-149", max_pages=0) == {}
+
+
 def test_total_drift_matches_window(spark):
     rows = []
     for i in range(40):
