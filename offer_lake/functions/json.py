@@ -1,50 +1,70 @@
-"""Column functions over JSON text: response bodies and offer elements."""
+"""Column functions over JSON text: response bodies and offer elements.
+
+Spark's JSON functions ignore whatever follows the first value of a text.
+Here a text counts only if it is one value and nothing else, and it is parsed
+once for that check and for its content.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def whole_value(text: Column, kind: str) -> Column:
-    """``text`` read as a value of type ``kind``, as struct ``value``.
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed a single time however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    Null unless the text is exactly one JSON value.  Spark's parser ignores
-    what follows the first value, so the text is framed in an object whose
-    last key is only reached when nothing else follows.
-    """
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"end":true}'))
-    parsed = F.from_json(framed, f"value {kind}, end boolean", STRICT)
-    # Through an array, so that the text is parsed once for both fields.
-    return F.get(F.filter(F.array(parsed), lambda p: p["end"]), F.lit(0))
+
+def _seal(text: Column) -> Column:
+    """What follows a text in the array that frames it: no text holds its own hash, so none can end the array early."""
+    return F.xxhash64(text).cast("string")
 
 
 def is_json(text: Column) -> Column:
     """True when the text is exactly one JSON value."""
-    return whole_value(text, "string").isNotNull()
+    framed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), _seal(text), F.lit('"]')), "array<string>", STRICT)
+    return F.coalesce(once(framed, lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1)) == _seal(text))), F.lit(False))
+
+
+def whole_object(text: Column, fields: str = "") -> Column:
+    """``text`` as a struct of ``fields``; null unless it is exactly one JSON object."""
+    framed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]'))
+    parsed = F.from_json(framed, f"array<struct<{fields + ', ' if fields else ''}seal string>>", STRICT)
+    return once(parsed, lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1))["seal"] == _seal(text)), F.get(p, F.lit(0))))
+
+
+def object_keys(text: Column) -> Column:
+    """The keys of the object that the text is; null when it is none."""
+    return F.when(whole_object(text).isNotNull(), F.json_object_keys(text))
 
 
 def results(body: Column) -> Column:
     """The ``resultats`` array as JSON texts, so that unknown offer keys survive
     and each element can be stored whole; null when absent, null or not an array."""
-    return whole_value(body, "struct<resultats: array<string>>")["value"]["resultats"]
+    return whole_object(body, "resultats array<string>")["resultats"]
 
 
 def offers(body: Column) -> Column:
     """The elements of ``resultats``: ``payload`` (JSON text) and ``id``.
 
     ``id`` is a variant: null when the element is not an object or has no
-    such key.  It comes from typed elements, since the text of an object and
-    a JSON string holding that text look alike.  Repeated keys are accepted
-    in sessions set up by ``session.prepare``.
+    such key.  Repeated keys are accepted in sessions set up by
+    ``session.prepare``.
     """
-    typed = whole_value(body, "struct<resultats: array<variant>>")["value"]["resultats"]
-    return F.zip_with(
-        results(body), typed,
+    read = F.transform(results(body), lambda text: F.struct(
+        text.alias("payload"), F.when(F.startswith(text, F.lit("{")), F.from_json(text, "id variant")["id"]).alias("id"),
+    ))
+    # A JSON string that holds an object's text looks like that object. Bodies with such strings are rare and read again with types.
+    typed = F.zip_with(
+        results(body), whole_object(body, "resultats array<variant>")["resultats"],
         lambda text, value: F.struct(text.alias("payload"), F.try_variant_get(value, "$.id", "variant").alias("id")),
     )
+    return F.when(F.contains(body, F.lit('"{')) | F.contains(body, F.lit('"\\u007')), typed).otherwise(read)
 
 
 def string_id(value: Column) -> Column:
@@ -56,14 +76,15 @@ def body_fields(body: Column) -> Column:
     """The facts about a response body that the jobs need.
 
     ``is_object``: the text is a JSON object; ``has_results``: it has a
-    ``resultats`` key; ``results``: that key's array (null otherwise).
+    ``resultats`` key; ``n_results``: the length of that key's array (null
+    when it is none).
     """
-    keys = F.when(is_json(body), F.json_object_keys(body))
-    return F.struct(
-        keys.isNotNull().alias("is_object"),
-        F.coalesce(F.array_contains(keys, F.lit("resultats")), F.lit(False)).alias("has_results"),
-        results(body).alias("results"),
-    )
+    return once(whole_object(body, "resultats array<string>"), lambda found: F.struct(
+        found.isNotNull().alias("is_object"),
+        F.when(found.isNull(), False).when(found["resultats"].isNotNull(), True)
+        .otherwise(F.array_contains(F.json_object_keys(body), F.lit("resultats"))).alias("has_results"),
+        F.when(found["resultats"].isNotNull(), F.size(found["resultats"])).alias("n_results"),
+    ))
 
 
 def json_equal(a: Column, b: Column) -> Column:

@@ -43,12 +43,7 @@ def batch_dir(search_date: Column, slug_col: Column, range_col: Column) -> Colum
 
 def result_count(body: Column) -> Column:
     """Length of ``resultats``; 0 when the object lacks it; null otherwise."""
-    facts = J.body_fields(body)
-    return (
-        F.when(facts["results"].isNotNull(), F.size(facts["results"]))
-        .when(facts["is_object"] & ~facts["has_results"], F.lit(0))
-        .cast("int")
-    )
+    return J.once(J.body_fields(body), lambda f: F.when(f["is_object"] & ~f["has_results"], 0).otherwise(f["n_results"]))
 
 
 def landing_partitions(captures: DataFrame) -> DataFrame:
@@ -137,15 +132,14 @@ def credential_exposure_audit(captures: DataFrame) -> DataFrame:
 
 def capture_error_rate(captures: DataFrame) -> DataFrame:
     """Daily health of collection: errors, empty, malformed and result-less bodies."""
-    facts = J.body_fields(F.col("body"))
-    flagged = distinct_by_capture(captures.select(
-        "capture_id",
+    facts = distinct_by_capture(captures.select("capture_id", "search_date", "status_code", J.body_fields(F.col("body")).alias("body")))
+    flagged = facts.select(
         "search_date",
         (F.col("status_code") >= 400).alias("error"),
-        F.coalesce((F.col("status_code") == 204) | (F.size(facts["results"]) == 0), F.lit(False)).alias("empty"),
-        ((F.col("status_code") < 400) & ~facts["is_object"]).alias("malformed"),
-        ((F.col("status_code") < 400) & facts["is_object"] & facts["results"].isNull()).alias("no_results"),
-    ))
+        F.coalesce((F.col("status_code") == 204) | (F.col("body.n_results") == 0), F.lit(False)).alias("empty"),
+        ((F.col("status_code") < 400) & ~F.col("body.is_object")).alias("malformed"),
+        ((F.col("status_code") < 400) & F.col("body.is_object") & F.col("body.n_results").isNull()).alias("no_results"),
+    )
     return flagged.groupBy("search_date").agg(
         F.count("*").alias("n_captures"),
         F.count_if("error").alias("n_error"),

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offer_lake.functions import json as J
 from offer_lake.functions.text import CLEAN_SQL, clean
 from offer_lake.operators.offers import SILVER_CTE, select_typed
 
 
 def latest_details(details: DataFrame) -> DataFrame:
     """Per offer id, the newest successful fetch whose body is a JSON object."""
-    ok = details.where((F.col("status_code") == 200) & F.json_object_keys("body").isNotNull())
+    ok = details.where((F.col("status_code") == 200) & J.whole_object(F.col("body")).isNotNull())
     return ok.groupBy("offer_id").agg(
         F.max_by(F.struct("fetch_id", "fetched_at", "body"), F.struct("fetched_at", "fetch_id")).alias("d")
     ).select("offer_id", "d.fetch_id", "d.fetched_at", F.col("d.body").alias("detail"))

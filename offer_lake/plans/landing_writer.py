@@ -31,11 +31,10 @@ DOCUMENTS = [
 
 def landable(captures: DataFrame) -> DataFrame:
     """Captures with a safe range and a body whose ``resultats`` is absent or an array."""
-    facts = J.body_fields(F.col("body"))
     with_dir = captures.withColumn(
         "batch_dir", batch_dir(F.col("search_date"), slug("query"), F.col("range"))
     )
-    ok = facts["is_object"] & (~facts["has_results"] | facts["results"].isNotNull())
+    ok = J.once(J.body_fields(F.col("body")), lambda f: f["is_object"] & (~f["has_results"] | f["n_results"].isNotNull()))
     return with_dir.where(F.col("batch_dir").isNotNull() & ok)
 
 

@@ -89,18 +89,17 @@ def discover_batches(
 
 
 def _response_facts(text: Column) -> Column:
-    offers = J.offers(text)
-    return F.struct(
-        J.is_json(text).alias("valid"),
+    return J.once(J.offers(text), lambda offers: F.struct(
+        F.when(offers.isNotNull(), True).otherwise(J.is_json(text)).alias("valid"),
         offers.isNotNull().alias("has_results"),
         F.exists(offers, lambda e: e["id"].isNull()).alias("missing_id"),
         F.exists(offers, lambda e: J.string_id(e["id"]).isNull()).alias("bad_id"),
-    )
+    ))
 
 
 def _reason() -> Column:
-    """First reason to reject a directory with columns dir, response and metadata; null if valid."""
-    r = _response_facts(F.col("response"))
+    """First reason to reject a directory with columns dir, response, facts and metadata; null if valid."""
+    r = F.col("facts")
     meta = F.from_json("metadata", schemas.METADATA)
     keys = F.json_object_keys("metadata")
     path_date = F.regexp_extract("dir", DATE_IN_PATH, 1)
@@ -132,7 +131,7 @@ def checked_batches(spark: SparkSession, root: str, dates: Sequence[str] | None
         F.max(F.when(F.col("name") == RESPONSE, F.col("text"))).alias("response"),
         F.max(F.when(F.col("name") == METADATA, F.col("text"))).alias("metadata"),
     )
-    return pairs.withColumn("reason", _reason())
+    return pairs.withColumn("facts", _response_facts(F.col("response"))).withColumn("reason", _reason()).drop("facts")
 
 
 def complete_batches(checked: DataFrame, zone_depth: int = 1) -> DataFrame:
@@ -209,15 +208,14 @@ def consistency_audit(
         F.max(F.when(F.col("name") == f"{document}.json", F.col("text"))).alias(document) for document in documents
     ]).where("response is not null and metadata is not null")
     keyed = batches.select("*", *[
-        F.when(J.is_json(F.col(document)), F.json_object_keys(document)).alias(f"{document}_keys") for document in documents
+        J.object_keys(F.col(document)).alias(f"{document}_keys") for document in documents
     ])
     meta = F.from_json("metadata", schemas.METADATA)
     read = keyed.withColumn("slug", slug(meta["query"])).withColumn("meta_range", meta["range"])
     levels = F.split("dir", "/")
     readable = {document: F.col(f"{document}_keys").isNotNull() for document in documents}
     has_results = F.array_contains("response_keys", "resultats")
-    n_results = F.when(has_results, F.size(J.results(F.col("response")))).otherwise(0)
-    counted = F.when(~has_results | J.results(F.col("response")).isNotNull(), n_results.cast("string"))
+    counted = F.when(has_results, J.body_fields(F.col("response"))["n_results"]).otherwise(0).cast("string")
     sent = F.json_object_keys(F.get_json_object("request", "$.headers"))
 
     def differs(a: Column, b: Column) -> Column:

@@ -58,6 +58,7 @@ def test_compare_and_enrich_with_details(spark):
         (1, "A", t(10), 200, json.dumps(detail)),
         (2, "A", t(8), 200, json.dumps(search)),
         (3, "B", t(11), 404, '{"message": "Offre introuvable"}'),
+        (4, "A", t(12), 200, json.dumps(search) + " xyz"),  # newer, but no JSON object
     ])
     silver = O.silver_offers(caps)
     got = sorted(tuple(r) for r in D.compare_details(silver, dets).collect())

@@ -25,9 +25,11 @@ def test_capture_metadata_result_count(spark):
         capture(3, body_text='{"resultats": null}'),
         capture(4, body_text='{"resultats": [1,'),
         capture(5, body_text=None, status=204),
+        capture(6, body_text='{"resultats": [{"id": "A"}]} , "x": 1'),
+        capture(7, body_text='{"resultats": [{"id": "A"}]}], [{"resultats": []}'),
     ]
     got = {r.capture_id: r.result_count for r in C.capture_metadata(captures_df(spark, rows)).collect()}
-    assert got == {1: 2, 2: 0, 3: None, 4: None, 5: None}
+    assert got == {1: 2, 2: 0, 3: None, 4: None, 5: None, 6: None, 7: None}
 
 
 def test_request_audit_drops_authorization(spark):

@@ -76,9 +76,11 @@ def test_validate_whole_json_objects_and_dates(spark, tmp_root):
     batch(tmp_root, f"{d}/range=4-4", results=[{"id": "a"}], meta_text=json.dumps(META) + " xyz")
     batch(tmp_root, f"{d}/range=5-5", results=[{"id": "a"}], meta=dict(META, saved_at="10:15"))
     batch(tmp_root, f"{d}/range=6-6", results=[{"id": "a"}], meta=dict(META, saved_at="2026"))
+    batch(tmp_root, f"{d}/range=7-7", response_text='{"resultats":[{"id":"a"}]} , "x":1')
+    batch(tmp_root, f"{d}/range=8-8", response_text="[]")
     got = {r.batch_dir.rsplit("=", 1)[1]: r.reason for r in L.validate_batches(spark, tmp_root).collect()}
     assert got == {
-        "2-2": "missing_offer_id", "3-3": "malformed_json", "4-4": "malformed_json",
+        "2-2": "missing_offer_id", "3-3": "malformed_json", "4-4": "malformed_json", "7-7": "malformed_json", "8-8": "missing_results",
         "5-5": "invalid_value", "6-6": "invalid_value",
     }
     assert [r.offer_id for r in L.read_landing(spark, tmp_root).collect()] == ["a"]

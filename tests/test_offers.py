@@ -150,11 +150,15 @@ def test_only_objects_of_whole_bodies_are_offers(spark):
         capture(2, body_text='{"resultats":[{"id":"B"}]} xyz'),
         capture(3, body_text='{"resultats":[{"id":"C"}]}} '),
         capture(4, body_text=' {"resultats":[{"id":"D"}]}\n'),
+        capture(5, body_text='{"resultats":[{"id":"E"}]} , "x":1'),
+        capture(6, body_text='{"resultats":[{"id":"F"}]}],[{"resultats":[]}'),
+        capture(7, body_text=r'{"resultats":["\u007b\"id\":\"STR\"}",[{"id":"LIST"}],{"id":"G","contact":{"nom":"{x"}}]}'),
+        capture(8, body_text="{'resultats':[{'id':'H'}]}"),
     ]
     caps = captures_df(spark, rows)
-    assert sorted((r.offer_id, r.position) for r in O.sightings(caps).collect()) == [("A", 4), ("D", 0)]
+    assert sorted((r.offer_id, r.position) for r in O.sightings(caps).collect()) == [("A", 4), ("D", 0), ("G", 2)]
     counts = {r.capture_id: r.result_count for r in capture_metadata(caps).collect()}
-    assert counts == {1: 5, 2: None, 3: None, 4: 1}
+    assert counts == {1: 5, 2: None, 3: None, 4: 1, 5: None, 6: None, 7: 3, 8: None}
 
 
 def test_only_texts_with_a_date_are_instants(spark):
