@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offer_lake import schemas, session
+from offer_lake.plans.files import add_missing
 from offer_lake.sources import landing
 
 KEY = ["raw_directory_path", "offer_id"]
@@ -74,6 +75,16 @@ def append_bronze(spark: SparkSession, rows: DataFrame, table: str, loaded_at: d
     spark.catalog.refreshTable(table)
 
 
+def init_ledger(spark: SparkSession, table: str, location: str) -> str:
+    """Create the table of loaded batches beside the bronze ``table`` when absent; returns its name."""
+    db, name = f"{table}_batches".split(".", 1)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {db}.{name} (root string, batch_dir string, version string, reason string, loaded_at timestamp) "
+        f"USING parquet LOCATION '{location}/{db}.db/{name}'"
+    )
+    return f"{db}.{name}"
+
+
 def load_bronze(
     spark: SparkSession,
     root: str,
@@ -83,23 +94,52 @@ def load_bronze(
     zone_depth: int = 1,
     loaded_at: datetime | None = None,
     dates: Sequence[str] | None = None,
+    reread: bool = False,
 ) -> DataFrame:
     """Create, discover, validate, read and append a landing tree, or its search ``dates`` only.
 
     Returns the rejected batches (batch_dir, reason).  In strict mode any
     rejection fails the load before anything is loaded; the error names a
     table of all rejected batches.  Otherwise valid batches load whole and
-    rejected ones are skipped whole.  Every file is read once.
+    rejected ones are skipped whole.
+
+    The table ``<table>_batches`` remembers every batch with the size and
+    time of its files.  A later run lists the tree but opens only files that
+    are new or have changed since; ``reread`` opens all of them.
     """
     init_bronze(spark, table, location)
     session.ensure_checkpoint_dir(spark)
-    batches = landing.complete_batches(landing.checked_batches(spark, root, dates), zone_depth).checkpoint()
-    rejected = landing.rejected(batches)
+    listed = landing.list_batches(spark, root, zone_depth, dates).checkpoint()
+    return load_batches(listed, root, table, location, strict, loaded_at, reread)
+
+
+def load_batches(
+    listed: DataFrame, root: str, table: str, location: str, strict: bool = True,
+    loaded_at: datetime | None = None, reread: bool = False,
+) -> DataFrame:
+    """:func:`load_bronze` for the batches ``listed`` (batch_dir, version) of an existing bronze table."""
+    spark = listed.sparkSession
+    ledger = init_ledger(spark, table, location)
+    place = session.qualified(spark, root)
+    known = spark.table(ledger).where(F.col("root") == place).select("batch_dir", "version", "reason").distinct()
+    fresh = listed if reread else listed.join(known, ["batch_dir", "version"], "left_anti")
+    batches = landing.check_batches(fresh, root).checkpoint()
+    read = batches.select(F.col("dir").alias("batch_dir"), "reason").join(listed, "batch_dir")
+    unchanged = listed.join(known, ["batch_dir", "version"]).join(read, "batch_dir", "left_anti")
+    # Written down before the ledger grows, so that the result stays what this run found.
+    rejected = unchanged.unionByName(read).where("reason is not null").select("batch_dir", "reason").checkpoint()
     if strict and not rejected.isEmpty():
         report = session.new_work_dir(spark, "rejected") + "/batches"
         rejected.write.parquet(report)
         raise ValueError(f"landing batches rejected; see the table {report}")
+    if batches.isEmpty():
+        return rejected
     append_bronze(spark, landing.offer_rows(batches), table, loaded_at)
+    # Last, so that a load that was stopped reads its batches again.
+    loaded = F.lit(loaded_at or datetime.now(timezone.utc)).cast("timestamp")
+    entries = read.select(F.lit(place).alias("root"), "batch_dir", "version", "reason", loaded.alias("loaded_at"))
+    entries.join(known, ["batch_dir", "version"], "left_anti").select("root", "batch_dir", "version", "reason", "loaded_at").write.insertInto(ledger)
+    spark.catalog.refreshTable(ledger)
     return rejected
 
 
@@ -110,23 +150,24 @@ def backfill_by_month(
     """Load a landing tree into bronze one calendar month at a time, the newest first.
 
     Returns one row per month with its batches, the rejected ones, the rows
-    added and the rows stored after it.  Rejected batches are appended to the
-    Parquet table ``rejects`` with their reasons.  Batches without a possible
-    date in their path belong to no month.  A stopped backfill is run again
-    as it is: months already loaded add nothing.
+    added and the rows stored after it.  The Parquet table ``rejects`` gains
+    the rejected batches that it does not hold yet, with their reasons.
+    Batches without a possible date in their path belong to no month.  The
+    tree is listed once.  A stopped backfill is run again as it is: months
+    already loaded add nothing.
     """
-    date = F.regexp_extract("batch_dir", landing.DATE_IN_PATH, 1)
-    listed = landing.list_batches(spark, root, zone_depth).groupBy(date.alias("date")).agg(F.count("*").alias("n"))
-    dated = listed.where(F.try_to_date("date", "yyyy-MM-dd").isNotNull()).collect()  # one row per search date
+    session.ensure_checkpoint_dir(spark)
+    month = F.trunc(F.try_to_date(F.regexp_extract("batch_dir", landing.DATE_IN_PATH, 1), "yyyy-MM-dd"), "month")
+    listed = landing.list_batches(spark, root, zone_depth).withColumn("month", month).where("month is not null").checkpoint()
     init_bronze(spark, table, location)
     stored = spark.table(table).count()
     runs = []
-    for month in sorted({row["date"][:7] for row in dated}, reverse=True):
-        own = [row for row in dated if row["date"].startswith(month)]
-        rejected = load_bronze(spark, root, table, location, False, zone_depth, loaded_at, [row["date"] for row in own])
-        rejected.write.mode("append").parquet(rejects)
+    for row in listed.groupBy("month").agg(F.count("*").alias("n")).orderBy(F.desc("month")).collect():
+        own = listed.where(F.col("month") == F.lit(row.month)).drop("month")
+        rejected = load_batches(own, root, table, location, False, loaded_at)
+        add_missing(rejected, rejects)
         before, stored = stored, spark.table(table).count()
-        runs.append((datetime.strptime(month, "%Y-%m").date(), sum(row["n"] for row in own), rejected.count(), stored - before, stored))
+        runs.append((row.month, row.n, rejected.count(), stored - before, stored))
     return spark.createDataFrame(runs, "month date, n_batches long, n_rejected long, n_rows long, n_stored long")
 
 

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offer_lake import session
+
 
 def _filesystem(root: str):
     from pyarrow import fs
@@ -27,12 +29,24 @@ def _filesystem(root: str):
     return fs.LocalFileSystem(), root.replace("file:", "", 1)
 
 
+def _holds(filesystem, path: str, content: bytes) -> bool:
+    """Whether the file at ``path`` has exactly this content."""
+    if filesystem.get_file_info(path).size != len(content):
+        return False
+    with filesystem.open_input_stream(path) as file:
+        return file.read() == content
+
+
 def _write_one(filesystem, path: str, text: str) -> None:
+    """Write a file, unless it already holds ``text``: then its time stays, and readers see no change."""
+    content = text.encode("utf-8")
+    if _holds(filesystem, path, content):
+        return
     parent = path.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{parent}/.{path.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp"
     with filesystem.open_output_stream(tmp) as out:
-        out.write(text.encode("utf-8"))
+        out.write(content)
     filesystem.move(tmp, path)
 
 
@@ -105,22 +119,23 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def list_tree(spark: SparkSession, root: str, fan_depth: int = 4) -> DataFrame:
-    """Every file below ``root`` with its size, hidden and empty files included.
+    """Every file below ``root`` with its size and age, hidden and empty files included.
 
     The driver lists only the first ``fan_depth`` directory levels; the
     folders found there are listed recursively by the executors, so the
     bulk of a large tree is never enumerated in one place.
-    Columns: ``rel_path`` (relative to root), ``size_bytes``.
+    Columns: ``rel_path`` (relative to root), ``size_bytes``, ``modified_ns``
+    (time of the last change in nanoseconds; null where the store has none).
     """
     from pyarrow import fs as pafs
 
     filesystem, base = _filesystem(root)
     base = base.rstrip("/")
     info = filesystem.get_file_info(base)
-    schema = "rel_path string, size_bytes long"
+    schema = "rel_path string, size_bytes long, modified_ns long"
     if info.type != pafs.FileType.Directory:
         return spark.createDataFrame([], schema)
-    files: list[tuple[str, int]] = []
+    files: list[tuple[str, int, int | None]] = []
     frontier = [base]
     for _ in range(fan_depth):
         nxt = []
@@ -129,7 +144,7 @@ def list_tree(spark: SparkSession, root: str, fan_depth: int = 4) -> DataFrame:
                 if entry.type == pafs.FileType.Directory:
                     nxt.append(entry.path)
                 elif entry.type == pafs.FileType.File:
-                    files.append((entry.path[len(base) + 1:], entry.size))
+                    files.append((entry.path[len(base) + 1:], entry.size, entry.mtime_ns))
         frontier = nxt
         if not frontier:
             break
@@ -145,9 +160,20 @@ def list_tree(spark: SparkSession, root: str, fan_depth: int = 4) -> DataFrame:
             for folder in batch["folder"]:
                 for entry in filesystem2.get_file_info(pafs.FileSelector(folder, recursive=True)):
                     if entry.type == pafs.FileType.File:
-                        out.append((entry.path[len(base) + 1:], entry.size))
-            yield pd.DataFrame(out, columns=["rel_path", "size_bytes"])
+                        out.append((entry.path[len(base) + 1:], entry.size, entry.mtime_ns))
+            yield pd.DataFrame(out, columns=["rel_path", "size_bytes", "modified_ns"])
 
     parallel = max(1, min(len(frontier), spark.sparkContext.defaultParallelism * 4))
     deep = folders.repartition(parallel).mapInPandas(walk, schema)
     return top.unionByName(deep)
+
+
+def add_missing(rows: DataFrame, path: str, *partition: str) -> None:
+    """Append the rows that the Parquet table at ``path`` does not hold; no column may be null."""
+    spark = rows.sparkSession
+    if session.exists(spark, path):
+        session.ensure_checkpoint_dir(spark)
+        rows = rows.join(spark.read.parquet(path), rows.columns, "left_anti").checkpoint()
+        if rows.isEmpty():
+            return
+    rows.hint("rebalance", *partition).write.mode("append").partitionBy(*partition).parquet(path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from offer_lake import session
 from offer_lake.operators import gold, offers
 from offer_lake.plans import bronze, silver
+from offer_lake.plans.files import add_missing
 from offer_lake.plans.landing_writer import land_captures
 
 BRIDGE = ["offer_id", "source_query", "search_date", "range"]
@@ -30,17 +31,6 @@ class Lake:
         return f"{self.folder}/{name}"
 
 
-def add_missing(rows: DataFrame, path: str, *partition: str) -> None:
-    """Append the rows that the Parquet table at ``path`` does not hold; no column may be null."""
-    spark = rows.sparkSession
-    if session.exists(spark, path):
-        session.ensure_checkpoint_dir(spark)
-        rows = rows.join(spark.read.parquet(path), rows.columns, "left_anti").checkpoint()
-        if rows.isEmpty():
-            return
-    rows.hint("rebalance", *partition).write.mode("append").partitionBy(*partition).parquet(path)
-
-
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest state of a table that is stored whole with every run."""
     stored = spark.read.parquet(path)
@@ -60,13 +50,27 @@ def store_snapshot(rows: DataFrame, path: str) -> None:
     rows.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(path)
 
 
+def rows_of_new_sightings(stored: DataFrame, path: str) -> DataFrame:
+    """The bronze rows of all offers that have more of them than the silver table at ``path`` counts.
+
+    Bronze only grows, so no other offer has changed.  Just the ids are read to find them.
+    """
+    spark = stored.sparkSession
+    if not session.exists(spark, path):
+        return stored
+    counts = stored.groupBy("offer_id").agg(F.count("*").alias("n_sightings"))
+    touched = counts.join(silver.read_table(spark, path).select("offer_id", "n_sightings"), ["offer_id", "n_sightings"], "left_anti")
+    return stored.join(touched.select("offer_id"), "offer_id", "left_semi")
+
+
 def refresh_lake(captures: DataFrame, root: str, lake: Lake) -> DataFrame:
     """Land ``captures`` in zone ``new`` of the landing tree and bring all tables up to date.
 
     The tree at ``root`` may hold zones of earlier collectors, which are
     loaded too.  Writes, below the lake's folder, ``rejected_batches`` (with
     reasons), ``silver`` (one row per offer), ``bridge`` (which search
-    returned which offer) and ``weekly_offers``, which is returned.
+    returned which offer) and ``weekly_offers``, which is returned.  Landing files
+    that have not changed are not opened again.
     """
     spark = captures.sparkSession
     land_captures(captures, f"{root}/new")
@@ -74,7 +78,7 @@ def refresh_lake(captures: DataFrame, root: str, lake: Lake) -> DataFrame:
     add_missing(rejected, lake.path("rejected_batches"))
     stored = spark.table(lake.bronze)
     silver.store_changes(
-        offers.silver_from_bronze(stored), lake.path("silver"),
+        offers.silver_from_bronze(rows_of_new_sightings(stored, lake.path("silver"))), lake.path("silver"),
         ["offer_id", "raw_directory_path", "first_seen", "last_seen", "n_sightings"],
     )
     found = stored.where("offer_id <> ''").select("offer_id", F.col("query").alias("source_query"), "search_date", "range")

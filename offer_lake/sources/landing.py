@@ -48,7 +48,7 @@ REASONS = [
 def batch_files(
     spark: SparkSession, root: str, dates: Sequence[str] | None = None, names: Sequence[str] = (RESPONSE, METADATA)
 ) -> DataFrame:
-    """Non-empty files called one of ``names`` below ``root``: rel_path, dir, name.
+    """Non-empty files called one of ``names`` below ``root``: rel_path, dir, name, size_bytes, modified_ns.
 
     Hidden folders are skipped.  ``dates`` (``yyyy-MM-dd``) keeps the files
     of those search dates; a missing root gives no rows.
@@ -57,6 +57,7 @@ def batch_files(
         "rel_path",
         F.regexp_extract("rel_path", r"^(.*)/[^/]*$", 1).alias("dir"),
         F.regexp_extract("rel_path", r"([^/]*)$", 1).alias("name"),
+        "size_bytes", "modified_ns",
     ).where(F.col("name").isin(*names) & ~F.col("rel_path").rlike(HIDDEN))
     if dates is None:
         return files
@@ -74,10 +75,13 @@ def at_batch_depth(dir_col: Column, zone_depth: int) -> Column:
 
 
 def list_batches(spark: SparkSession, root: str, zone_depth: int = 1, dates: Sequence[str] | None = None) -> DataFrame:
-    """``batch_dir`` of every complete batch directory."""
+    """(batch_dir, version) of every complete batch directory; ``version`` changes with size and time of its files."""
     files = batch_files(spark, root, dates).where(at_batch_depth(F.col("dir"), zone_depth))
-    complete = files.groupBy("dir").agg(F.count("*").alias("n")).where(F.col("n") == 2)
-    return complete.select(F.col("dir").alias("batch_dir"))
+    # Without a time, files count as changed in every listing.
+    changed = F.coalesce("modified_ns", F.unix_micros(F.current_timestamp()))
+    state = F.concat_ws(" ", "name", "size_bytes", changed)
+    batches = files.groupBy(F.col("dir").alias("batch_dir")).agg(F.array_sort(F.collect_list(state)).alias("files"))
+    return batches.where(F.size("files") == 2).select("batch_dir", F.array_join("files", ", ").alias("version"))
 
 
 def discover_batches(
@@ -126,7 +130,18 @@ def _reason() -> Column:
 
 def checked_batches(spark: SparkSession, root: str, dates: Sequence[str] | None = None) -> DataFrame:
     """Every directory holding a response or metadata file: dir, both texts, and the reason to reject it."""
-    texts = read_files(batch_files(spark, root, dates), root).withColumn("text", F.col("content").cast("string"))
+    return check_files(batch_files(spark, root, dates).select("rel_path", "dir", "name"), root)
+
+
+def check_batches(batches: DataFrame, root: str) -> DataFrame:
+    """Like :func:`checked_batches` for the complete batch directories ``batch_dir`` alone."""
+    files = batches.select(F.col("batch_dir").alias("dir"), F.explode(F.array(F.lit(RESPONSE), F.lit(METADATA))).alias("name"))
+    return check_files(files.select(F.concat_ws("/", "dir", "name").alias("rel_path"), "dir", "name"), root)
+
+
+def check_files(files: DataFrame, root: str) -> DataFrame:
+    """The directories of ``files`` (rel_path, dir, name): dir, both texts, and the reason to reject it."""
+    texts = read_files(files, root).withColumn("text", F.col("content").cast("string"))
     pairs = texts.groupBy("dir").agg(
         F.max(F.when(F.col("name") == RESPONSE, F.col("text"))).alias("response"),
         F.max(F.when(F.col("name") == METADATA, F.col("text"))).alias("metadata"),
@@ -202,7 +217,7 @@ def consistency_audit(
     the comparisons that need it are left out.
     """
     files = batch_files(spark, root, dates, DOCUMENTS).where(at_batch_depth(F.col("dir"), zone_depth))
-    texts = read_files(files, root).withColumn("text", F.col("content").cast("string"))
+    texts = read_files(files.select("rel_path", "dir", "name"), root).withColumn("text", F.col("content").cast("string"))
     documents = [name.removesuffix(".json") for name in DOCUMENTS]
     batches = texts.groupBy("dir").agg(*[
         F.max(F.when(F.col("name") == f"{document}.json", F.col("text"))).alias(document) for document in documents

@@ -121,6 +121,36 @@ def test_load_bronze_idempotent_and_first_write_wins(spark, tmp_root):
     assert spark.table(table).count() == 3
 
 
+def test_second_load_opens_only_what_changed(spark, tmp_root):
+    folders = [f"{OFFERS}/search_date=2026-06-14/query=q{i}/range=0-149" for i in range(3)]
+    batch(tmp_root, folders[0], results=[{"id": "a"}])
+    batch(tmp_root, folders[1], results=[{"id": "b"}])
+    batch(tmp_root, folders[2], results=[{"x": "no id"}])
+    table, lake = "bronze_ledger.offers", tmp_root + "-lake"
+
+    def load(**options):
+        rejected = B.load_bronze(spark, tmp_root, table, lake, strict=False, **options)
+        return sorted(r.offer_id for r in spark.table(table).collect()), [r.batch_dir.split("/")[-2] for r in rejected.collect()]
+
+    assert load() == (["a", "b"], ["query=q2"])
+    # New content under the old size and time: a load that opened the file would find "z".
+    response = os.path.join(tmp_root, folders[0], "response.json")
+    times = os.stat(response)
+    with open(response, "r+") as file:
+        text = file.read().replace('"a"', '"z"')
+        file.seek(0)
+        file.write(text)
+    os.utime(response, ns=(times.st_atime_ns, times.st_mtime_ns))
+    batch(tmp_root, folders[1], results=[{"id": "b"}, {"id": "c"}])
+    assert load() == (["a", "b", "c"], ["query=q2"])
+    with pytest.raises(ValueError):
+        B.load_bronze(spark, tmp_root, table, lake)
+    batch(tmp_root, folders[2], results=[{"id": "d"}])
+    assert load() == (["a", "b", "c", "d"], [])
+    assert load(reread=True) == (["a", "b", "c", "d", "z"], [])
+    assert spark.table(f"{table}_batches").count() == 5
+
+
 def test_load_of_chosen_dates(spark, tmp_root):
     for day in ("2026-06-14", "2026-06-15", "2026-06-16"):
         batch(tmp_root, f"{OFFERS}/search_date={day}/query=q/range=0-149", results=[{"id": f"of {day}"}])
@@ -196,4 +226,4 @@ def test_backfill_by_month(spark, tmp_root):
     runs = B.backfill_by_month(spark, tmp_root, table, *places).collect()
     assert [(str(r.month), *r[1:]) for r in runs] == [("2026-06-01", 2, 1, 1, 1), ("2026-05-01", 1, 0, 2, 3)]
     assert [r.n_rows for r in B.backfill_by_month(spark, tmp_root, table, *places).collect()] == [0, 0]
-    assert {r.reason for r in spark.read.parquet(places[1]).collect()} == {"invalid_value"}
+    assert [r.reason for r in spark.read.parquet(places[1]).collect()] == ["invalid_value"]
