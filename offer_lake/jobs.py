@@ -26,6 +26,7 @@ from offer_lake.operators import technologies as Tech
 from offer_lake.plans import bronze as B
 from offer_lake.plans import landing_writer as LW
 from offer_lake.plans import silver as Sv
+from offer_lake.plans.search_index import read_words, update_index
 from offer_lake.sources import tables as T
 
 
@@ -293,7 +294,11 @@ def salary_by_technology(spark, folder):
 
 def search_offers(spark, folder):
     captures = _captures(spark, folder)
-    return S.search_offers(captures, O.silver_offers(captures))
+    index = session.new_work_dir(spark, "search-index")
+    update_index(O.silver_offers(captures), index)
+    searches = captures.select("query", "range").distinct()
+    tokens = S.search_words(searches).select(F.explode("words").alias("token"))
+    return S.answer_searches(read_words(spark, index, tokens), searches)
 
 
 def search_smoke_count(spark, folder):

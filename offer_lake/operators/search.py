@@ -29,45 +29,54 @@ def offer_words(silver: DataFrame) -> DataFrame:
     return word_rows(docs, "doc_id", "title", "description")
 
 
-def ranked_matches(silver: DataFrame, queries: DataFrame) -> DataFrame:
-    """All (query, offer_id, position) with position the 0-based rank by offer id."""
-    phrases = queries.select(F.col("query").alias("phrase_id"), words(folded("query")).alias("tokens"))
-    hits = phrase_matches(offer_words(silver), phrases).select(
-        F.col("phrase_id").alias("query"), F.col("doc_id").alias("offer_id")
-    )
-    return rank_within(hits, group=["query"], order=["offer_id"], out="position")
+def search_words(queries: DataFrame) -> DataFrame:
+    """(query, words): the distinct words of each query, sorted; spellings with the same words agree, those without any are left out."""
+    tokens = F.array_sort(F.array_distinct(words(folded("query"))))
+    return queries.select("query").distinct().select("query", tokens.alias("words")).where(F.size("words") > 0)
+
 
+def ranked_matches(doc_words: DataFrame, asked: DataFrame) -> DataFrame:
+    """All (words, offer_id, position) with position the 0-based rank by offer id."""
+    phrases = asked.select("words").distinct().select(F.col("words").alias("phrase_id"), F.col("words").alias("tokens"))
+    hits = phrase_matches(doc_words, phrases).select(F.col("phrase_id").alias("words"), F.col("doc_id").alias("offer_id"))
+    return rank_within(hits, group=["words"], order=["offer_id"], out="position")
 
-def answer_searches(silver: DataFrame, searches: DataFrame) -> DataFrame:
-    """Offers returned for each (query, range): ranks a..min(b, a+149), with totals."""
-    searches = searches.where(valid_range("range")).select(
-        "query", "range",
+
+def answer_searches(doc_words: DataFrame, searches: DataFrame) -> DataFrame:
+    """Offers returned for each (query, range): ranks a..min(b, a+149), with totals.
+
+    ``doc_words`` (doc_id, token) are the words of the offers.  Each set of
+    query words is matched and ranked once, however it is spelled.
+    """
+    asked = search_words(searches)
+    searches = searches.join(asked, "query").where(valid_range("range")).select(
+        "query", "words", "range",
         range_start("range").alias("a"),
         F.least(range_end("range"), range_start("range") + MAX_PAGE - 1).alias("hi"),
     ).where(F.col("hi") >= F.col("a"))
-    ranked = ranked_matches(silver, searches.select("query").distinct())
-    totals = ranked.groupBy("query").agg(F.count("*").alias("total"))
+    ranked = ranked_matches(doc_words, asked)
+    totals = ranked.groupBy("words").agg(F.count("*").alias("total"))
     buckets = searches.select(
         "*", F.explode(F.sequence(F.floor(F.col("a") / MAX_PAGE), F.floor(F.col("hi") / MAX_PAGE))).alias("bucket")
     )
     bucketed = ranked.withColumn("bucket", F.floor(F.col("position") / MAX_PAGE))
-    page = buckets.join(bucketed, ["query", "bucket"]).where(
+    page = buckets.join(bucketed, ["words", "bucket"]).where(
         F.col("position").between(F.col("a"), F.col("hi"))
     )
-    return page.join(totals, "query").select("query", "range", "offer_id", "position", "total")
+    return page.join(totals, "words").select("query", "range", "offer_id", "position", "total")
 
 
 def search_offers(captures: DataFrame, silver: DataFrame) -> DataFrame:
     """Answer every distinct captured (query, range) from stored offers."""
     searches = captures.select("query", "range").distinct()
-    return answer_searches(silver, searches)
+    return answer_searches(offer_words(silver), searches)
 
 
 def search_smoke_count(silver: DataFrame, query: str = "data engineer", rng: str = "0-1") -> DataFrame:
     """Returned rows and total matches for one fixed search."""
     spark = silver.sparkSession
     search = spark.createDataFrame([(query, rng)], "query string, range string")
-    rows = answer_searches(silver, search)
+    rows = answer_searches(offer_words(silver), search)
     phrases = search.select(F.col("query").alias("phrase_id"), words(folded("query")).alias("tokens"))
     total = phrase_matches(offer_words(silver), phrases).agg(F.count("*")).scalar()
     return rows.agg(F.count("*").alias("n_returned")).select("n_returned", total.alias("total"))
@@ -89,7 +98,7 @@ def search_parity(captures: DataFrame, sights: DataFrame, silver: DataFrame) ->
     session.ensure_checkpoint_dir(caps.sparkSession)
     caps = caps.checkpoint()
     captured = sights.select("capture_id", "offer_id").join(caps.select("capture_id"), "capture_id", "left_semi")
-    local = answer_searches(silver, caps.select("query", "range").distinct())
+    local = answer_searches(offer_words(silver), caps.select("query", "range").distinct())
     local_ids = caps.join(local.select("query", "range", "offer_id"), ["query", "range"]).select("capture_id", "offer_id")
     both = captured.withColumn("c", F.lit(True)).join(
         local_ids.withColumn("l", F.lit(True)), ["capture_id", "offer_id"], "full"

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offer_lake import session
 from offer_lake.functions.text import NON_WORD, SLUG_SQL
 from offer_lake.operators.gold import SALARY_RANGES_CTE, annual_pay, keyword_offers, ratio
 from offer_lake.operators.offers import SILVER_CTE
@@ -51,6 +52,7 @@ def term_patterns(terms: DataFrame) -> DataFrame:
 
 def extract_technologies(silver: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per offer and technology found in its skills, description or title."""
+    session.ensure_checkpoint_dir(silver.sparkSession)
     excluded = exclusions(terms)
 
     def scrubbed(text: Column) -> Column:
@@ -61,7 +63,7 @@ def extract_technologies(silver: DataFrame, terms: DataFrame) -> DataFrame:
         scrubbed(F.array_join(F.transform("competences", lambda c: c["libelle"]), LABEL_END)).alias("skills"),
         scrubbed(F.col("description")).alias("description"),
         scrubbed(F.col("title")).alias("title"),
-    )
+    ).checkpoint()  # read for its words and again for the patterns
     held = F.split(F.concat_ws(LABEL_END, F.lit(""), "skills", "description", "title"), NON_WORD)
     words = texts.select("offer_id", F.explode(F.array_distinct(held)).alias("word"))
     candidates = words.join(term_patterns(terms), "word").select("offer_id", "term", "pattern")

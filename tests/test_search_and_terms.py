@@ -4,8 +4,10 @@ import unicodedata
 from offer_lake.operators import offers as O
 from offer_lake.operators import search as S
 from offer_lake.operators import technologies as Tech
+from offer_lake.plans.search_index import read_words, update_index
 from offer_lake.sources import tables as T
 from tests.helpers import body, capture, captures_df, offer
+from tests.test_refresh import stored_files
 
 
 def fold_words(text):
@@ -34,6 +36,29 @@ def test_search_matches_brute_force(spark, sf001):
     assert got == expected
 
 
+def test_search_index_grows_by_what_changed(spark, tmp_root):
+    def silver(**titles):
+        return spark.createDataFrame([(k, t, None) for k, t in titles.items()], "offer_id string, title string, description string")
+
+    searches = spark.createDataFrame([(q, "0-9") for q in ("DÉV java", "java dev  dev", "java", "?!", "none")], "query string, range string")
+    tokens = S.search_words(searches).selectExpr("explode(words) token")
+
+    def found():
+        rows = S.answer_searches(read_words(spark, tmp_root, tokens), searches).collect()
+        return {q: sorted(r.offer_id for r in rows if r.query == q) for q in {r.query for r in rows}}
+
+    assert update_index(silver(a="Dev Java", b="Java", c="other"), tmp_root) == 3
+    assert found() == {"DÉV java": ["a"], "java dev  dev": ["a"], "java": ["a", "b"]}
+    files = stored_files(tmp_root)
+    assert update_index(silver(a="Dev Java", c="other"), tmp_root) == 0 and stored_files(tmp_root) == files
+    # A run that stopped before its offers were noted leaves words behind.
+    left = spark.createDataFrame([("java", "c", 1, 0)], "token string, offer_id string, run int, shard int")
+    left.withColumn("shard", S.F.expr("cast(pmod(xxhash64(token), 64) as int)")).write.mode("append").partitionBy("run", "shard").parquet(f"{tmp_root}/words")
+    assert update_index(silver(a="Dev Rust", b="Java", c="still other", d="java dév"), tmp_root) == 3
+    assert found() == {"DÉV java": ["d"], "java dev  dev": ["d"], "java": ["b", "d"]}
+    assert set(files) < set(stored_files(tmp_root))
+
+
 def test_search_smoke_count(spark):
     rows = [capture(1, body_text=body(*[offer(f"O{i}", description="Data ENGINEER" if i % 2 else "x") for i in range(7)]))]
     silver = O.silver_offers(captures_df(spark, rows))
