@@ -16,6 +16,7 @@ from offer_lake.operators import gold, offers
 from offer_lake.plans import bronze, silver
 from offer_lake.plans.files import add_missing
 from offer_lake.plans.landing_writer import land_captures
+from offer_lake.plans.search_index import update_index
 
 BRIDGE = ["offer_id", "source_query", "search_date", "range"]
 
@@ -68,9 +69,9 @@ def refresh_lake(captures: DataFrame, root: str, lake: Lake) -> DataFrame:
 
     The tree at ``root`` may hold zones of earlier collectors, which are
     loaded too.  Writes, below the lake's folder, ``rejected_batches`` (with
-    reasons), ``silver`` (one row per offer), ``bridge`` (which search
-    returned which offer) and ``weekly_offers``, which is returned.  Landing files
-    that have not changed are not opened again.
+    reasons), ``silver`` (one row per offer), ``search_index`` (their words),
+    ``bridge`` (which search returned which offer) and ``weekly_offers``, which
+    is returned.  Landing files that have not changed are not opened again.
     """
     spark = captures.sparkSession
     land_captures(captures, f"{root}/new")
@@ -81,6 +82,7 @@ def refresh_lake(captures: DataFrame, root: str, lake: Lake) -> DataFrame:
         offers.silver_from_bronze(rows_of_new_sightings(stored, lake.path("silver"))), lake.path("silver"),
         ["offer_id", "raw_directory_path", "first_seen", "last_seen", "n_sightings"],
     )
+    update_index(silver.read_table(spark, lake.path("silver")), lake.path("search_index"))
     found = stored.where("offer_id <> ''").select("offer_id", F.col("query").alias("source_query"), "search_date", "range")
     add_missing(found.distinct().select(*BRIDGE), lake.path("bridge"), "search_date")
     weekly = gold.weekly_offers_by_code(stored, silver.read_table(spark, lake.path("silver")))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offer_lake import session
-from offer_lake.operators.search import offer_words
+from offer_lake.operators.search import answer_searches, offer_words, search_words
 
 #: Folders that words are dealt to.
 SHARDS = 64
@@ -48,6 +48,12 @@ def indexed_offers(spark: SparkSession, path: str) -> DataFrame:
     return stored.groupBy("offer_id").agg(F.max_by("version", "run").alias("version"), F.max("run").alias("run"))
 
 
+def search_index(spark: SparkSession, path: str, searches: DataFrame) -> DataFrame:
+    """Answer ``searches`` (query, range) from the index alone, as :func:`answer_searches` does."""
+    tokens = search_words(searches).select(F.explode("words").alias("token"))
+    return answer_searches(read_words(spark, path, tokens), searches)
+
+
 def read_words(spark: SparkSession, path: str, tokens: DataFrame) -> DataFrame:
     """(doc_id, token): the offers that hold each of ``tokens`` (token)."""
     wanted = tokens.select("token", _shard("token").alias("shard")).distinct()

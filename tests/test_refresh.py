@@ -5,6 +5,7 @@ from datetime import date, datetime, timezone
 
 from offer_lake import session
 from offer_lake.plans.refresh import Lake, refresh_lake
+from offer_lake.plans.search_index import search_index
 from tests.helpers import body, capture, captures_df, offer
 from tests.test_landing import OFFERS, batch
 
@@ -34,5 +35,9 @@ def test_refresh_adds_only_what_is_new(spark, tmp_root):
     assert run(found) == first and stored_files(lake.folder) == files
     later = capture(2, day=date(2026, 6, 10), saved=saved, body_text=body(offer("b", "2026-06-09T00:00:00Z", romeCode="M2")))
     changed = run(found, later)
+    searches = spark.createDataFrame([("ENGINEER b", "0-9"), ("data", "0-9")], "query string, range string")
+    assert sorted((r.query, r.offer_id) for r in search_index(spark, lake.path("search_index"), searches).collect()) == [
+        ("ENGINEER b", "b"), ("data", "a"), ("data", "b"), ("data", "c"),
+    ]
     assert changed[("2026-06-01", "M2")] == (1, 1, 0, None) and ("2026-06-01", None) not in changed
     assert set(files) < set(stored_files(lake.folder))

@@ -4,7 +4,7 @@ import unicodedata
 from offer_lake.operators import offers as O
 from offer_lake.operators import search as S
 from offer_lake.operators import technologies as Tech
-from offer_lake.plans.search_index import read_words, update_index
+from offer_lake.plans.search_index import search_index, update_index
 from offer_lake.sources import tables as T
 from tests.helpers import body, capture, captures_df, offer
 from tests.test_refresh import stored_files
@@ -41,10 +41,9 @@ def test_search_index_grows_by_what_changed(spark, tmp_root):
         return spark.createDataFrame([(k, t, None) for k, t in titles.items()], "offer_id string, title string, description string")
 
     searches = spark.createDataFrame([(q, "0-9") for q in ("DÉV java", "java dev  dev", "java", "?!", "none")], "query string, range string")
-    tokens = S.search_words(searches).selectExpr("explode(words) token")
 
     def found():
-        rows = S.answer_searches(read_words(spark, tmp_root, tokens), searches).collect()
+        rows = search_index(spark, tmp_root, searches).collect()
         return {q: sorted(r.offer_id for r in rows if r.query == q) for q in {r.query for r in rows}}
 
     assert update_index(silver(a="Dev Java", b="Java", c="other"), tmp_root) == 3
