@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable
+from itertools import compress
 
 import numpy as np
 
@@ -21,6 +22,9 @@ from offer_lake.llm.texts import MEMO_WORDS
 _PLAIN = re.compile("[!-~¡-ɏ]+")
 _NONE = np.int32(1 << 30)
 
+#: Stands for the end of a line among the ids of pieces; no ids hold four such bytes in a row.
+_LINE_END = b"\xff\xff\xff\xff"
+
 #: Ids of one word, as little-endian unsigned 32-bit integers.
 Ids = bytes
 
@@ -53,7 +57,7 @@ class WordBpe:
         layout = json.loads(text)
         vocabulary, end = layout["model"]["vocab"], layout["model"]["end_of_word_suffix"]
         self.specials = [token["content"] for token in layout["added_tokens"]]
-        self.cut = regex.compile(layout["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.cut = regex.compile(f'(?:{layout["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]})|\\n')
         symbols = _byte_symbols()
         self.inner = np.array([vocabulary[s] for s in symbols], np.int32)
         self.final = np.array([vocabulary[s + end] for s in symbols], np.int32)
@@ -62,8 +66,11 @@ class WordBpe:
         order = np.argsort(pairs)
         self.pairs, self.ranks = pairs[order], order.astype(np.int32)
         self.merged = np.array([vocabulary[a + b] for a, b in merges], np.int32)
-        self.pieces: dict[str, Ids] = {}
+        # What was met lately, and what was met before that; what neither holds is encoded anew.
+        self.pieces: dict[str, Ids] = {"\n": _LINE_END}
         self.words: dict[bytes, Ids] = {}
+        self.pieces_before: dict[str, Ids] = {}
+        self.words_before: dict[bytes, Ids] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of symbols; ``_NONE`` where they don't merge."""
@@ -126,37 +133,39 @@ class WordBpe:
         """Ids of words free of ASCII white space.
 
         ``known`` may look up the ids of distinct pieces; those it doesn't
-        hold are merged.
+        hold are merged.  All words are cut in one pass, as lines of a text.
         """
-        cuts: list[list[str] | Ids] = []
-        fresh: dict[str, None] = {}
-        if len(self.pieces) > MEMO_WORDS:
-            self.pieces.clear()
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            if not _PLAIN.fullmatch(text) or ("<" in text and any(s in text for s in self.specials)):
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                cuts.append(np.array(ids, "<u4").tobytes())
-                continue
-            found = self.cut.findall(text.lower())
-            fresh.update(dict.fromkeys(piece for piece in found if piece not in self.pieces))
-            cuts.append(found)
-        pieces = list(fresh)
+        words = list(words)
+        if not words:
+            return []
+        texts = b"\n".join(words).decode("utf-8", "replace").split("\n")
+        plain = [bool(_PLAIN.fullmatch(text)) and not ("<" in text and any(s in text for s in self.specials)) for text in texts]
+        found = self.cut.findall("\n".join(compress(texts, plain)).lower())
+        if len(self.pieces) > MEMO_WORDS // 2:
+            self.pieces_before, self.pieces = self.pieces, {"\n": _LINE_END}
+        pieces = sorted(set(found).difference(self.pieces))
+        if self.pieces_before:
+            self.pieces.update((piece, self.pieces_before[piece]) for piece in pieces if piece in self.pieces_before)
+            pieces = [piece for piece in pieces if piece not in self.pieces]
         if known is not None and pieces:
-            for piece, ids in zip(pieces, known(pieces)):
-                if ids is not None:
-                    self.pieces[piece] = ids
+            self.pieces.update((piece, ids) for piece, ids in zip(pieces, known(pieces)) if ids is not None)
             pieces = [piece for piece in pieces if piece not in self.pieces]
         self.pieces.update(zip(pieces, self.merge(pieces)))
-        get = self.pieces.__getitem__
-        return [cut if isinstance(cut, bytes) else b"".join(map(get, cut)) for cut in cuts]
+        lines = iter(b"".join(map(self.pieces.__getitem__, found)).split(_LINE_END))
+        return [next(lines) if own else self._encode_by_library(text) for own, text in zip(plain, texts)]
+
+    def _encode_by_library(self, text: str) -> Ids:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode_texts(self, texts: list[bytes], known: Callable[[list[str]], list[Ids | None]] | None = None) -> list[Ids]:
         """Ids of whole texts; words met before are looked up."""
-        if len(self.words) > MEMO_WORDS:
-            self.words.clear()
+        if len(self.words) > MEMO_WORDS // 2:
+            self.words_before, self.words = self.words, {}
         split = [text.split() for text in texts]
-        fresh = list(set().union(*split).difference(self.words))
+        fresh = set().union(*split).difference(self.words)
+        again = fresh.intersection(self.words_before)
+        self.words.update((word, self.words_before[word]) for word in again)
+        fresh = list(fresh - again)
         self.words.update(zip(fresh, self.encode_words(fresh, known)))
         get = self.words.__getitem__
         return [b"".join(map(get, words)) for words in split]
