@@ -7,16 +7,20 @@ word and looked up for every other occurrence.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Distinct words a Python worker remembers before it starts afresh.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 300_000
 #: Bytes of text whose words are held at once.
 SLICE_BYTES = 4 << 20
 
@@ -27,27 +31,57 @@ class WordMemo(dict):
     def __init__(self, value: Callable[[bytes], object] | Callable[[str], object]):
         super().__init__()
         self.value = value
+        self.before: dict = {}
 
     def __missing__(self, word: bytes | str):
-        found = self[word] = self.value(word)
+        found = self.before.get(word)
+        if found is None:
+            found = self.value(word)
+        self[word] = found
         return found
 
     def trim(self) -> None:
-        """Forget everything once too many words are held."""
-        if len(self) > MEMO_WORDS:
+        """Once many words are held, forget those not met since the last time."""
+        if len(self) > MEMO_WORDS // 2:
+            self.before = dict(self)
             self.clear()
 
 
-_kept: dict[str, tuple[str, object]] = {}
+#: What a worker keeps: key, object and the stage that last used it.
+_kept: dict[str, tuple[str, object, int | None]] = {}
+
+
+def _drop_earlier(stage: int | None) -> None:
+    """Drop what only earlier stages used, and give the freed memory back to the system."""
+    earlier = [kind for kind, kept in _kept.items() if kept[2] != stage]
+    if not earlier:
+        return
+    for kind in earlier:
+        del _kept[kind]
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it, and only glibc holds on to freed memory
+    if trim is not None:
+        trim(0)
+
+
+def _current_stage() -> int | None:
+    task = TaskContext.get()
+    return task.stageId() if task else None
 
 
 def kept_in_worker(kind: str, key: str, make: Callable[[], object]):
     """One object of a kind per Python worker, reused by its later tasks.
 
-    A different ``key`` (another model, another file) replaces it.
+    A different ``key`` (another model, another file) replaces it, and before
+    anything is made, objects go that only earlier stages used.
     """
+    stage = _current_stage()
     if kind not in _kept or _kept[kind][0] != key:
-        _kept[kind] = (key, make())
+        _kept.pop(kind, None)
+        _drop_earlier(stage)
+        _kept[kind] = (key, make(), stage)
+    _kept[kind] = (*_kept[kind][:2], stage)
     return _kept[kind][1]
 
 
@@ -64,6 +98,7 @@ def text_version() -> Column:
 
 def slices(texts: pd.Series) -> Iterator[list[bytes]]:
     """The texts in order, in lists of a few megabytes."""
+    _drop_earlier(_current_stage())
     part: list[bytes] = []
     held = 0
     for text in texts:
