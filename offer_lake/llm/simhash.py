@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offer_lake import session
@@ -37,7 +37,13 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """64-bit SimHash of a text, ASCII letters folded to lower case.
 
     A bit is set if it is set in more than half of the shingle hashes
-    (XXH64, seed 42).  Fewer words than a shingle make one shingle; no word
+    (    # One text column for both steps, so that texts are shuffled and sorted once.
+    name = next(n for n in ("row_key", *(f"row_key_{i}" for i in range(len(documents.columns)))) if n not in documents.columns)
+    keyed = documents.withColumn(name, key("doc_id", text_version()))
+    chosen = first.select(key("id", "version").alias(name)).hint("merge")
+    number = f"{name}_number"
+    ranked = keyed.join(chosen, name, "left_semi").withColumn(number, F.row_number().over(Window.partitionBy(name).orderBy(name)))
+    return ranked.where(F.col(number) == 1).drop(name, number)H64, seed 42).  Fewer words than a shingle make one shingle; no word
     gives zero.
     """
     words = text.lower().split()
@@ -183,9 +189,15 @@ def first_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS
     """
     groups = simhash_groups(documents, shingle_words, radius)
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("version").alias("version"))
-    first = groups.groupBy("group").agg(F.min(order).alias("first")).select(
-        F.col("first.id").alias("_id"), F.col("first.version").alias("_first")
-    )
-    versioned = documents.withColumn("_version", text_version())
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_version") == F.col("_first"))
-    return versioned.join(first, same, "left_semi").dropDuplicates(["doc_id", "_version"]).drop("_version")
+    first = groups.groupBy("group").agg(F.min(order).alias("first")).select("first.id", "first.version")
+
+    def key(doc_id: str, version: Column | str) -> Column:
+        return F.concat_ws(" ", F.coalesce(F.col(doc_id).cast("string"), F.lit("")), version)
+
+    # One text column for both steps, so that texts are shuffled and sorted once.
+    name = next(n for n in ("row_key", *(f"row_key_{i}" for i in range(len(documents.columns)))) if n not in documents.columns)
+    keyed = documents.withColumn(name, key("doc_id", text_version()))
+    chosen = first.select(key("id", "version").alias(name)).hint("merge")
+    number = f"{name}_number"
+    ranked = keyed.join(chosen, name, "left_semi").withColumn(number, F.row_number().over(Window.partitionBy(name).orderBy(name)))
+    return ranked.where(F.col(number) == 1).drop(name, number)
