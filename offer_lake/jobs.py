@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offer_lake import session
+from offer_lake.operators import call_plan
 from offer_lake.operators import captures as C
 from offer_lake.operators import details as D
 from offer_lake.operators import gold as G
@@ -110,6 +111,10 @@ def plan_pages(spark, folder):
     return C.plan_pages(_captures(spark, folder))
 
 
+def next_day_call_plan(spark, folder):
+    return call_plan.next_day_call_plan(_captures(spark, folder))
+
+
 def daily_capture_completeness(spark, folder):
     return C.daily_capture_completeness(_captures(spark, folder))
 

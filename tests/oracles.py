@@ -7,6 +7,7 @@ from decimal import Decimal
 import duckdb
 
 from offer_lake import jobs
+from offer_lake.operators import call_plan
 from offer_lake.operators import captures as C
 from offer_lake.operators import details as D
 from offer_lake.operators import gold as G
@@ -50,6 +51,7 @@ PAIRS = {
     "landing_partitions": (jobs.landing_partitions, C.LANDING_PARTITIONS_SQL),
     "plan_pages": (jobs.plan_pages, C.PLAN_PAGES_SQL),
     "daily_capture_completeness": (jobs.daily_capture_completeness, C.DAILY_CAPTURE_COMPLETENESS_SQL),
+    "next_day_call_plan": (jobs.next_day_call_plan, call_plan.NEXT_DAY_CALL_PLAN_SQL),
     "offer_lifecycle": (jobs.offer_lifecycle, Hs.OFFER_LIFECYCLE_SQL),
     "daily_new_and_removed_offers": (jobs.daily_new_and_removed_offers, Hs.DAILY_NEW_AND_REMOVED_OFFERS_SQL),
     "offer_version_history": (jobs.offer_version_history, Hs.OFFER_VERSION_HISTORY_SQL),

@@ -1,5 +1,6 @@
 from datetime import date
 
+from offer_lake.operators import call_plan
 from offer_lake.operators import captures as C
 from tests.helpers import body, capture, captures_df, offer
 
@@ -71,6 +72,20 @@ def test_a_page_is_landed_when_one_capture_covers_it(spark):
     assert planned(0, "0-149") == planned(400, "0-149", max_pages=0) == {}
 
 
+def test_next_day_calls_start_with_the_pages_that_bring_new_offers(spark):
+    def found(cid, query, rng, total, *ids):
+        return capture(cid, query=query, rng=rng, response_headers=[{"name": "content-range", "value": f"offres 0-0/{total}"}],
+                       body_text=body(*map(offer, ids)))
+
+    rows = [found(1, "a", "0-149", 300, "x", "y"), found(2, "a", "0-149", 300, "x", "z"), found(3, "a", "150-299", 300, "y"), found(4, "b", "0-9", 200, "x")]
+    plan = call_plan.next_day_call_plan(captures_df(spark, [*rows, rows[0]]))
+    assert [tuple(r)[1:] for r in plan.orderBy("call_no").collect()] == [
+        ("a", "0-149", 0, 2, 3, 1.5, 1), ("a", "150-299", 150, 1, 0, 0.0, 2), ("b", "0-149", 0, 1, 0, 0.0, 3), ("b", "150-199", 150, 0, 0, 0.0, 4),
+    ]
+    short = call_plan.next_day_call_plan(captures_df(spark, rows), max_pages=1, max_calls=2).orderBy("call_no").collect()
+    assert [(r.slug, r.range, str(r.search_date)) for r in short] == [("a", "0-149", "2026-03-03"), ("b", "0-149", "2026-03-03")]
+
+
 def test_total_drift_matches_window(spark):
     rows = []
     for i in range(40):
