@@ -26,7 +26,7 @@ FIT_VECTORS = 16_384
 #: Vectors per cluster, about, and the most clusters.
 CLUSTER_SIZE, MOST_CLUSTERS = 2_000, 1_024
 #: Vectors in one graph; larger clusters are cut into blocks.
-BLOCK_SIZE = 4_000
+BLOCK_SIZE = 12_000
 #: Neighbours kept per vector and shard, and candidates they are chosen from.
 DEGREE, CANDIDATES = 16, 48
 #: How much closer a kept neighbour must be to a candidate to replace it.
