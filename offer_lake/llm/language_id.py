@@ -8,6 +8,7 @@ shares with the training words, backing off from four characters to one.
 from __future__ import annotations
 
 import re
+import sys
 import uuid
 
 import numpy as np
@@ -26,7 +27,9 @@ KNOWN_GRAMS, OWN_GRAMS = 20_000, 5_000
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
 
-_WORD = re.compile(r"[^\W\d_]+")
+# Letters only: digits of all scripts, fractions and other number signs are no words.
+_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+_WORD = re.compile(rf"[^\W_{_NUMBERS}]+")
 
 
 class LanguageModel:
