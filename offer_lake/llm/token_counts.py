@@ -2,8 +2,8 @@
 
 Texts are normalized as the vocabulary asks, white space included, and cut
 where no piece can reach across.  An Aho-Corasick automaton lists every
-vocabulary piece inside a part; a Viterbi pass over the part then carries, for each position, only the best
-score and the number of pieces on the way there.  Ties follow the tokenizers
+vocabulary piece inside a part; a Viterbi pass over the part then carries, for
+each position, only the best score and the number of pieces on the way there.  Ties follow the tokenizers
 library: of two equal ways to a position, the one whose last piece starts
 earlier wins, and neighbouring unknown characters count as one token unless
 the vocabulary can spell them in bytes.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections.abc import Collection
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -47,20 +48,31 @@ def load_pieces(model) -> list[tuple[str, float]]:
     return [(piece, -math.log(1 - max(score, -1e9)) - norm) for piece, score in pieces]
 
 
+def reserved_pieces(model) -> set[str]:
+    """Pieces that no text can match by spelling them: control marks, the unknown piece and single bytes."""
+    return {
+        model.id_to_piece(i) for i in range(model.get_piece_size())
+        if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)
+    }
+
+
 class UnigramCounter:
-    """Counts the tokens of words; ``pieces`` are (text, log probability) in id order."""
+    """Counts the tokens of words.
+
+    ``pieces`` are (text, log probability) in id order; text never matches the ``reserved`` ones.
+    """
 
-    def __init__(self, pieces: list[tuple[str, float]]):
+    def __init__(self, pieces: list[tuple[str, float]], reserved: Collection[str] = ()):
         import ahocorasick
 
         self.automaton = ahocorasick.Automaton()
         for piece, score in pieces:
-            if piece:
+            if piece and piece not in reserved:
                 self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
         self.unknown = min(score for _, score in pieces) - UNKNOWN_PENALTY
         self.bytes_known = {f"<0x{b:02X}>" for b in range(256)} <= {piece for piece, _ in pieces}
-        self.parts = self._parts({piece for piece, _ in pieces})
+        self.parts = self._parts({piece for piece, _ in pieces if piece not in reserved})
 
     def _parts(self, pieces: set[str]) -> re.Pattern:
         """Pattern of the parts whose tokens add up to those of the text."""
@@ -111,7 +123,7 @@ def count_tokens(documents: DataFrame, vocabulary: str | None = None) -> DataFra
 
         def make() -> tuple:
             model = load_model(path)
-            counter = UnigramCounter(load_pieces(model))
+            counter = UnigramCounter(load_pieces(model), reserved_pieces(model))
             return model.normalize, counter.parts.findall, WordMemo(counter.count)
 
         normalize, cut, counts = kept_in_worker("pieces", path, make)
