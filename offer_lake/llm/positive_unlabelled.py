@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offer_lake.llm.texts import (
-    WordMemo, as_bytes, kept_in_worker, labelled_sample, repeated_window_words, slices,
+    WordMemo, as_bytes, drawn_by_hash, kept_in_worker, labelled_sample, repeated_window_words, slices,
 )
 
 #: Texts of each kind, trusted and unlabelled, the model is fitted on at most.
@@ -115,8 +115,8 @@ def fit_positive_unlabelled(
 
     prior = estimate_prior(labels) if prior is None else prior
     good = gathered(labelled_sample(documents, labels.where("quality = 1"), "quality", fit_rows))
-    share = min(1.0, fit_rows / max(documents.count(), 1))
-    unlabelled = gathered(documents.where(F.pmod(F.xxhash64("doc_id", F.lit("unlabelled")), F.lit(1_000_000)) < int(share * 1_000_000)))
+    share = fit_rows / max(documents.count(), 1)
+    unlabelled = gathered(documents.where(drawn_by_hash(share, "doc_id", F.lit("unlabelled"))))
     width = SHAPES + 3
     if not len(good) or not len(unlabelled):
         return PositiveUnlabelledModel(np.zeros(width), float(np.log(prior / (1 - prior))), np.zeros(width), np.ones(width), prior)

@@ -96,6 +96,11 @@ def text_version() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
+def drawn_by_hash(share: float, *key: str | Column) -> Column:
+    """True for about ``share`` of all keys, the same ones every time, however small the share."""
+    return F.shiftrightunsigned(F.xxhash64(*key), 11) < F.lit(int(min(share, 1.0) * 2**53))
+
+
 def slices(texts: pd.Series) -> Iterator[list[bytes]]:
     """The texts in order, in lists of a few megabytes."""
     _drop_earlier(_current_stage())

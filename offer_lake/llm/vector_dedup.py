@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offer_lake import session
+from offer_lake.llm.texts import drawn_by_hash
 from offer_lake.operators.components import connected_components
 
 #: Cosine from which vectors are linked.
@@ -36,11 +37,12 @@ BEAM = 12
 #: Vectors with links an audit asks for, the most vectors it compares at once, and the recall that suffices.
 AUDITED, AUDIT_BLOCK, ENOUGH_RECALL = 256, 4_096, 0.99
 
+
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``unit``, the vector scaled to length one as packed doubles.
 
     ``unit`` is null for vectors that can't be compared: null, zero, or with
-    a null or non-finite component, or of another length than most.
+    a null or non-finite component.
     """
 
     @F.pandas_udf("binary")
@@ -57,9 +59,7 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
             out.append(unit)
         return pd.Series(out, dtype=object)
 
-    scaled = vectors.select("vec_id", scale("embedding").alias("unit")).checkpoint()
-    common = scaled.where("unit is not null").groupBy(F.length("unit").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return scaled.withColumn("unit", F.when(F.length("unit") == (common.n if common else 0), F.col("unit")))
+    return vectors.select("vec_id", scale("embedding").alias("unit")).checkpoint()
 
 
 def stacked(units: pd.Series) -> np.ndarray:
@@ -67,12 +67,28 @@ def stacked(units: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1)
 
 
-def fit_centres(items: DataFrame, count: int) -> np.ndarray:
-    """Cluster centres by spherical k-means over a bounded sample, drawn by hash."""
-    share = min(1.0, FIT_VECTORS / max(count, 1))
-    drawn = items.where(F.pmod(F.xxhash64("item"), F.lit(1_000_000)) < int(share * 1_000_000) + 1).select("item", "unit").collect()
-    sample = stacked(pd.Series([r.unit for r in sorted(drawn, key=lambda r: r["item"])]))
-    clusters = max(1, min(count // CLUSTER_SIZE, MOST_CLUSTERS, len(sample)))
+def by_length(units: pd.Series) -> dict[int, np.ndarray]:
+    """Places of the packed vectors of each length in bytes."""
+    lengths = np.fromiter(map(len, units), np.int64, len(units))
+    return {int(length): np.flatnonzero(lengths == length) for length in np.unique(lengths)}
+
+
+def fit_centres(items: DataFrame, count: int) -> dict[int, np.ndarray]:
+    """Cluster centres for each length of vectors, fitted on a bounded sample drawn by hash.
+
+    Lengths too rare for the sample have no centres and make one cluster each.
+    """
+    drawn = items.where(drawn_by_hash(FIT_VECTORS / max(count, 1), "item")).select("item", "unit").collect()
+    units = pd.Series([r.unit for r in sorted(drawn, key=lambda r: r["item"])], dtype=object)
+    return {
+        length: spherical_means(stacked(units.iloc[own]), min(count * len(own) // len(units) // CLUSTER_SIZE, MOST_CLUSTERS))
+        for length, own in by_length(units).items()
+    }
+
+
+def spherical_means(sample: np.ndarray, clusters: int) -> np.ndarray:
+    """Centres of about ``clusters`` clusters by spherical k-means."""
+    clusters = max(1, min(clusters, len(sample)))
     centres = sample[np.random.default_rng(0).choice(len(sample), clusters, replace=False)]
     for _ in range(10):
         own = (sample @ centres.T).argmax(axis=1)
@@ -206,7 +222,7 @@ def shard_graph(shard: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"item": items, "neighbours": [items[row[row >= 0]] for row in rows]})
 
 
-def find_links(items: DataFrame, centres: np.ndarray, overlap: int, threshold: float) -> DataFrame:
+def find_links(items: DataFrame, centres: dict[int, np.ndarray], overlap: int, threshold: float) -> DataFrame:
     """(item, other, links): what each vector links with in each shard.
 
     ``links`` counts the vectors linked, copies included, each in its own
@@ -217,12 +233,17 @@ def find_links(items: DataFrame, centres: np.ndarray, overlap: int, threshold: f
 
     @F.pandas_udf("array<int>")
     def nearest(units: pd.Series) -> pd.Series:
-        order = np.argsort(-(stacked(units) @ shared.value.T), axis=1, kind="stable")[:, :overlap]
-        return pd.Series(list(order.astype(np.int32)))
+        out = pd.Series([[0]] * len(units), dtype=object)
+        for length, own in by_length(units).items():
+            if length in shared.value:
+                order = np.argsort(-(stacked(units.iloc[own]) @ shared.value[length].T), axis=1, kind="stable")[:, :overlap]
+                out.iloc[own] = pd.Series(list(order.astype(np.int32)), own)
+        return out
 
+    # The length is part of the cluster's number, so vectors of different lengths never meet.
     dealt = items.withColumn("clusters", nearest("unit")).select(
-        "item", "unit", "copies", F.posexplode("clusters").alias("choice", "cluster")
-    ).checkpoint()
+        "item", "unit", "copies", F.posexplode("clusters").alias("choice", "number")
+    ).withColumn("cluster", F.length("unit").cast("long") * MOST_CLUSTERS + F.col("number")).drop("number").checkpoint()
     sizes = dealt.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("blocks"))
     members = dealt.join(F.broadcast(sizes), "cluster").withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int"))
     lists = (
@@ -285,18 +306,21 @@ def audit_recall(items: DataFrame, found: DataFrame, threshold: float = THRESHOL
         sample = rest.orderBy("rank").limit(size).select("item", "unit", "rank").collect()
         if not sample:
             break
-        shared = items.sparkSession.sparkContext.broadcast(([r["item"] for r in sample], stacked(pd.Series([r["unit"] for r in sample]))))
+        shared = items.sparkSession.sparkContext.broadcast(([r["item"] for r in sample], [r["unit"] for r in sample]))
 
         def compare(batches, shared=shared):
-            asked, units = np.array(shared.value[0]), shared.value[1]
+            asked, units = np.array(shared.value[0]), pd.Series(shared.value[1], dtype=object)
+            lengths = by_length(units)
             total = np.zeros(len(asked))
             for batch in batches:
-                others = stacked(batch["unit"]).T
-                for start in range(0, len(asked), AUDITED):
-                    part = slice(start, start + AUDITED)
-                    close = units[part] @ others >= threshold
-                    close &= asked[part, None] != batch["item"].to_numpy()
-                    total[part] += close @ batch["copies"].to_numpy()
+                for length, own in by_length(batch["unit"]).items():
+                    others, same = batch.iloc[own], lengths.get(length, np.zeros(0, int))
+                    matrix = stacked(others["unit"]).T
+                    for start in range(0, len(same), AUDITED):
+                        part = same[start:start + AUDITED]
+                        close = stacked(units.iloc[part]) @ matrix >= threshold
+                        close &= asked[part, None] != others["item"].to_numpy()
+                        total[part] += close @ others["copies"].to_numpy()
             yield pd.DataFrame({"item": asked, "links": total.astype(np.int64)})
 
         true = items.mapInPandas(compare, "item long, links long").groupBy("item").agg(F.sum("links").alias("all")).where(F.col("all") > 0)
@@ -310,7 +334,7 @@ def audit_recall(items: DataFrame, found: DataFrame, threshold: float = THRESHOL
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every vector.
 
-    Vectors link at a cosine of ``threshold`` or more, computed in doubles.
+    Vectors of one length link at a cosine of ``threshold`` or more, computed in doubles.
     ``component_id`` is the smallest vec_id that links can reach, and ``kept``
     marks the vector that bears it.  Vectors that can't be compared (see
     :func:`unit_vectors`) link with nothing.  Equal vectors are searched for
@@ -328,7 +352,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
     centres, overlap = fit_centres(items, count), 2
     while True:
         found = find_links(items, centres, overlap, threshold).checkpoint()
-        if overlap >= len(centres) or audit_recall(items, found, threshold) >= ENOUGH_RECALL:
+        if overlap >= max(map(len, centres.values()), default=1) or audit_recall(items, found, threshold) >= ENOUGH_RECALL:
             break
         overlap *= 2
     groups = connected_components(found, "item", "other").withColumnRenamed("node", "item")
