@@ -16,6 +16,7 @@ from offer_lake import session
 from offer_lake.operators import call_plan
 from offer_lake.operators import captures as C
 from offer_lake.operators import details as D
+from offer_lake.operators import forecast as Fc
 from offer_lake.operators import gold as G
 from offer_lake.operators import history as Hs
 from offer_lake.operators import models as M
@@ -465,6 +466,11 @@ def rome_code_classifier(spark, folder):
     return M.rome_code_classifier(_silver(spark, folder), T.occupation_codes(spark, folder))
 
 
+def forecast_new_offers(spark, folder):
+    silver = _silver_of(_captures(spark, folder), "rome_code", "date_created", "first_seen", "last_seen")
+    return Fc.forecast_new_offers(silver, T.occupation_codes(spark, folder))
+
+
 def description_topic_clusters(spark, folder):
     captures = _captures(spark, folder)
     return M.description_topic_clusters(O.silver_offers(captures), _keyed_mapping(captures))
