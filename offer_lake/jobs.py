@@ -27,6 +27,7 @@ from offer_lake.operators import similarity as Sim
 from offer_lake.operators import technologies as Tech
 from offer_lake.plans import bronze as B
 from offer_lake.plans import landing_writer as LW
+from offer_lake.plans import recovery as R
 from offer_lake.plans import silver as Sv
 from offer_lake.sources import tables as T
 
@@ -432,23 +433,30 @@ def ingest_run_report(spark, folder):
 def _collect(spark, folder):
     work = session.new_work_dir(spark, "collect")
     root = f"{work}/landing"
-    LW.land_captures(_captures(spark, folder), root)
+    landed = LW.land_captures(_captures(spark, folder), root)
     table = f"bronze_{work.rsplit('-', 1)[-1]}.offers"
     rejected = B.load_bronze(spark, root, table, f"{work}/lake", strict=False, zone_depth=0)
     rejected.write.parquet(f"{work}/rejected_batches")
     # A batch with an empty id is valid, but an empty id names no offer.
-    return work, spark.table(table).where("offer_id <> ''")
+    return work, landed, spark.table(table).where("offer_id <> ''")
 
 
 def collect_to_bronze(spark, folder):
     """Land the captures and load the tree into a new bronze table."""
-    _, offers = _collect(spark, folder)
+    _, _, offers = _collect(spark, folder)
     return offers.select(*BRONZE_COLUMNS_OUT)
 
 
+def recover_lost_offers(spark, folder):
+    """Collect to bronze, then save every returned offer that did not get there."""
+    work, landed, offers = _collect(spark, folder)
+    R.lost_sightings(_captures(spark, folder), landed, offers).write.parquet(f"{work}/lost_offers")
+    return spark.read.parquet(f"{work}/lost_offers")
+
+
 def export_bronze_jsonl(spark, folder):
     """Collect to bronze, export it as JSON lines per date, and read the export back."""
-    work, offers = _collect(spark, folder)
+    work, _, offers = _collect(spark, folder)
     out = f"{work}/export"
     B.export_bronze_jsonl(offers, out)
     return B.read_export(spark, out)

@@ -2,6 +2,7 @@
 
 import json
 import os
+from datetime import datetime, timezone
 
 from offer_lake import jobs
 from offer_lake.operators import gold as G
@@ -48,6 +49,28 @@ def test_landing_writes_four_documents_without_credentials(spark, tmp_root):
     assert texts() == first
 
 
+def test_every_returned_offer_is_in_bronze_or_reported_lost(spark, tmp_root):
+    early, late = (datetime(2026, 3, 2, hour, tzinfo=timezone.utc) for hour in (8, 9))
+    no_id = {"intitule": "no id"}
+    rows = [
+        capture(1, rng="all", body_text=body(offer("A"), offer("B"))),
+        capture(2, saved=early, body_text=body(offer("A", v=1), offer("A", v=2), offer("C"))),
+        capture(3, query="Data  ENGINEER", saved=late, body_text=body(offer("A"))),
+        capture(4, rng="150-299", saved=early, body_text=body(offer("D"), offer("E"))),
+        capture(5, rng="150-299", saved=late, body_text=body(offer("D"), offer(""), no_id)),
+        capture(6, rng="300-449", saved=early, body_text=body(offer("F"))),
+        capture(7, rng="300-449", saved=late, body_text=body()),
+        capture(8, rng="450-599", body_text="{"),
+    ]
+    folder = lake(spark, tmp_root, [*rows, rows[0], rows[3]])
+    lost = jobs.recover_lost_offers(spark, folder).collect()
+    assert sorted((r.capture_id, r.offer_id, r.reason, r.elsewhere) for r in lost) == [
+        (1, "A", "bad_range", True), (1, "B", "bad_range", False), (2, "C", "overwritten", False),
+        (4, "D", "rejected", False), (4, "E", "overwritten", False), (5, "D", "rejected", False), (6, "F", "overwritten", False),
+    ]
+    assert {r.slug for r in lost} == {"data_engineer"} and all(json.loads(r.payload)["id"] == r.offer_id for r in lost)
+
+
 def test_collected_offers_reach_bronze_and_the_export(spark, tmp_root):
     rows = [
         capture(1, body_text=body(offer("A", v=1), offer(""), offer("A", v=2))),
