@@ -98,6 +98,14 @@ def test_near_duplicates_with_many_copies(spark):
     assert ("C00", "C29") in got and got[("C00", "C29")] == 1.0
 
 
+def test_near_duplicates_broadcast_nothing_that_grows(spark):
+    texts = {f"{copy}{i}": " ".join(f"mot{i}x{j}" for j in range(40)) for i in range(30) for copy in "AB"}
+    offers = [offer(name, description=text) for name, text in texts.items()]
+    found = Sim.near_duplicate_offers(O.silver_offers(captures_df(spark, [capture(1, body_text=body(*offers))])))
+    assert len(found.collect()) == 30
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_against_all_pairs(spark, sf001):
     silver = O.silver_offers(T.captures(spark, sf001))
     got = {(r.offer_a, r.offer_b): r.similarity for r in Sim.near_duplicate_offers(silver).collect()}
