@@ -63,10 +63,19 @@ def first_per_key(rows: DataFrame) -> DataFrame:
 
 def append_bronze(spark: SparkSession, rows: DataFrame, table: str, loaded_at: datetime | None = None) -> None:
     """Insert the rows whose key is not stored yet."""
-    conformed = conform_bronze(first_per_key(rows), loaded_at)
-    stored = spark.table(table).select(*KEY, "search_date")
-    dates = conformed.select("search_date").distinct()
-    existing = stored.join(dates, "search_date", "left_semi")
+    append_unique(spark, first_per_key(rows), table, rows, loaded_at)
+
+
+def append_unique(spark: SparkSession, rows: DataFrame, table: str, dated: DataFrame, loaded_at: datetime | None = None) -> None:
+    """:func:`append_bronze` for rows that hold no key twice, whose payloads then need no grouping.
+
+    ``dated`` has every ``search_date`` of the rows, and may have more.
+    """
+    conformed = conform_bronze(rows, loaded_at)
+    # Named dates let Spark see how little is stored for them: nothing, when
+    # a day is loaded first, and then no payload is shuffled to find new keys.
+    dates = [row.search_date for row in dated.select("search_date").distinct().collect()]
+    existing = spark.table(table).where(F.col("search_date").isin(dates)).select(*KEY, "search_date")
     fresh = conformed.join(existing, [*KEY, "search_date"], "left_anti")
     # Rebalance groups rows by date for few files per partition, and lets
     # adaptive execution split a date that holds a large share of the rows.
@@ -134,7 +143,7 @@ def load_batches(
         raise ValueError(f"landing batches rejected; see the table {report}")
     if batches.isEmpty():
         return rejected
-    append_bronze(spark, landing.offer_rows(batches), table, loaded_at)
+    append_unique(spark, landing.first_offer_rows(batches), table, batches.select(landing.path_date()), loaded_at)
     # Last, so that a load that was stopped reads its batches again.
     loaded = F.lit(loaded_at or datetime.now(timezone.utc)).cast("timestamp")
     entries = read.select(F.lit(place).alias("root"), "batch_dir", "version", "reason", loaded.alias("loaded_at"))

@@ -11,7 +11,7 @@ files only.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -89,33 +89,42 @@ def write_files(df: DataFrame, root: str, path_col: str = "file_path", content_c
 
 
 #: Bytes of files that a task hands on at once.
-READ_BYTES = 32 << 20
+READ_BYTES = 8 << 20
 
 
-def read_files(files: DataFrame, root: str) -> DataFrame:
-    """``files`` with ``content``, the bytes of the file ``root/<rel_path>``.
+def read_documents(files: DataFrame, root: str, names: Sequence[str]) -> DataFrame:
+    """One row per folder ``dir`` of ``files`` (dir, name), with the text of each of its files.
 
-    Files are dealt evenly over tasks, whatever folder they lie in.
+    The text of ``response.json`` stands in the column ``response``, and so
+    on for all ``names``; it is null where ``files`` does not list the file.
+    One task reads all files of a folder, so only names are shuffled, and
+    folders are dealt evenly over tasks.
     """
-    columns = files.columns
+    columns = [name.rsplit(".", 1)[0] for name in names]
+    schema = pa.schema([("dir", pa.string()), *[(column, pa.binary()) for column in columns]])
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _filesystem(root)
+        rows, held = [], 0
         for batch in batches:
-            rows, held = [], 0
-            for row in batch.itertuples(index=False):
-                with filesystem.open_input_stream(f"{base.rstrip('/')}/{row.rel_path}") as file:
-                    content = file.read()
-                rows.append((*row, content))
-                held += len(content)
+            for row in batch.to_pylist():
+                texts: dict[str, str | bytes] = {"dir": row["dir"]}
+                for name, column in zip(names, columns):
+                    if name in row["names"]:
+                        path = f"{row['dir']}/{name}".lstrip("/")
+                        with filesystem.open_input_stream(f"{base.rstrip('/')}/{path}") as file:
+                            texts[column] = file.read()
+                        held += len(texts[column])
+                rows.append(texts)
                 if held >= READ_BYTES:
-                    yield pd.DataFrame(rows, columns=[*columns, "content"])
+                    yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, held = [], 0
-            yield pd.DataFrame(rows, columns=[*columns, "content"])
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = ", ".join(f"{name} {kind}" for name, kind in files.dtypes)
-    return files.repartition(tasks, "rel_path").mapInPandas(read, f"{schema}, content binary")
+    folders = files.repartition(tasks, "dir").groupBy("dir").agg(F.collect_set("name").alias("names"))
+    found = folders.mapInArrow(read, ", ".join(["dir string", *[f"{column} binary" for column in columns]]))
+    return found.select("dir", *[F.col(column).cast("string").alias(column) for column in columns])
 
 
 def list_tree(spark: SparkSession, root: str, fan_depth: int = 4) -> DataFrame:

@@ -27,7 +27,7 @@ from offer_lake.functions import json as J
 from offer_lake.functions.text import slug
 from offer_lake.operators.offers import instant
 from offer_lake.operators.ordering import rank_within
-from offer_lake.plans.files import list_tree, read_files
+from offer_lake.plans.files import list_tree, read_documents
 
 RESPONSE = "response.json"
 METADATA = "metadata.json"
@@ -130,22 +130,18 @@ def _reason() -> Column:
 
 def checked_batches(spark: SparkSession, root: str, dates: Sequence[str] | None = None) -> DataFrame:
     """Every directory holding a response or metadata file: dir, both texts, and the reason to reject it."""
-    return check_files(batch_files(spark, root, dates).select("rel_path", "dir", "name"), root)
+    return check_files(batch_files(spark, root, dates), root)
 
 
 def check_batches(batches: DataFrame, root: str) -> DataFrame:
     """Like :func:`checked_batches` for the complete batch directories ``batch_dir`` alone."""
     files = batches.select(F.col("batch_dir").alias("dir"), F.explode(F.array(F.lit(RESPONSE), F.lit(METADATA))).alias("name"))
-    return check_files(files.select(F.concat_ws("/", "dir", "name").alias("rel_path"), "dir", "name"), root)
+    return check_files(files, root)
 
 
 def check_files(files: DataFrame, root: str) -> DataFrame:
-    """The directories of ``files`` (rel_path, dir, name): dir, both texts, and the reason to reject it."""
-    texts = read_files(files, root).withColumn("text", F.col("content").cast("string"))
-    pairs = texts.groupBy("dir").agg(
-        F.max(F.when(F.col("name") == RESPONSE, F.col("text"))).alias("response"),
-        F.max(F.when(F.col("name") == METADATA, F.col("text"))).alias("metadata"),
-    )
+    """The directories of ``files`` (dir, name): dir, both texts, and the reason to reject it."""
+    pairs = read_documents(files, root, (RESPONSE, METADATA))
     return pairs.withColumn("facts", _response_facts(F.col("response"))).withColumn("reason", _reason()).drop("facts")
 
 
@@ -168,17 +164,28 @@ def validate_batches(spark: SparkSession, root: str, dates: Sequence[str] | None
     return rejected(checked_batches(spark, root, dates))
 
 
-def offer_rows(batches: DataFrame) -> DataFrame:
-    """One row per offer element of the valid batches among ``batches``."""
+def path_date() -> Column:
+    """Search date in the path ``dir``; null when it is impossible."""
+    return F.try_to_date(F.regexp_extract("dir", DATE_IN_PATH, 1), "yyyy-MM-dd").alias("search_date")
+
+
+def _batch_columns() -> list[Column]:
+    """What every offer of a batch takes from its directory and metadata."""
     meta = F.from_json("metadata", schemas.METADATA)
-    rows = batches.where(F.col("reason").isNull()).select(
+    return [
         F.col("dir").alias("batch_dir"),
-        F.try_to_date(F.regexp_extract("dir", DATE_IN_PATH, 1), "yyyy-MM-dd").alias("search_date"),
+        path_date(),
         meta["query"].alias("query"),
         meta["range"].alias("range"),
         meta["source"].alias("source"),
         instant(meta["saved_at"]).alias("saved_at"),
-        F.posexplode(J.offers(F.col("response"))).alias("position", "e"),
+    ]
+
+
+def offer_rows(batches: DataFrame) -> DataFrame:
+    """One row per offer element of the valid batches among ``batches``."""
+    rows = batches.where(F.col("reason").isNull()).select(
+        *_batch_columns(), F.posexplode(J.offers(F.col("response"))).alias("position", "e"),
     )
     return rows.select(
         "batch_dir",
@@ -188,6 +195,14 @@ def offer_rows(batches: DataFrame) -> DataFrame:
     )
 
 
+def first_offer_rows(batches: DataFrame) -> DataFrame:
+    """Like :func:`offer_rows`, but an id that a batch repeats counts once, at its first position."""
+    rows = batches.where(F.col("reason").isNull()).select(
+        *_batch_columns(), F.inline_outer(J.first_of_each_id(J.offers(F.col("response")))),
+    )
+    return rows.where("position is not null")
+
+
 def read_landing(
     spark: SparkSession, root: str, zone_depth: int = 1, dates: Sequence[str] | None = None
 ) -> DataFrame:
@@ -217,11 +232,8 @@ def consistency_audit(
     the comparisons that need it are left out.
     """
     files = batch_files(spark, root, dates, DOCUMENTS).where(at_batch_depth(F.col("dir"), zone_depth))
-    texts = read_files(files.select("rel_path", "dir", "name"), root).withColumn("text", F.col("content").cast("string"))
     documents = [name.removesuffix(".json") for name in DOCUMENTS]
-    batches = texts.groupBy("dir").agg(*[
-        F.max(F.when(F.col("name") == f"{document}.json", F.col("text"))).alias(document) for document in documents
-    ]).where("response is not null and metadata is not null")
+    batches = read_documents(files, root, DOCUMENTS).where("response is not null and metadata is not null")
     keyed = batches.select("*", *[
         J.object_keys(F.col(document)).alias(f"{document}_keys") for document in documents
     ])
