@@ -103,18 +103,14 @@ def bronze_rows(w: DataFrame) -> DataFrame:
     """Bronze rows of freshly landed winners, without reading the files back.
 
     Same rules as loading the landing tree: a directory whose capture has
-    an element without a string ``id`` is skipped whole.
+    an element without a string ``id`` is skipped whole, and an id that a
+    page repeats counts once, at its first position.
     """
-    e = w.select(
-        "batch_dir", "search_date", "query", "range", "saved_at",
-        F.posexplode(J.offers(F.col("body"))).alias("position", "e"),
-    ).select("*", "e.payload", J.string_id(F.col("e.id")).alias("offer_id"))
-    bad = e.groupBy("batch_dir").agg(F.bool_or(F.col("offer_id").isNull()).alias("bad"))
-    good = e.join(bad.where(~F.col("bad")).select("batch_dir"), "batch_dir", "left_semi")
-    return good.where(F.length("offer_id") > 0).select(
-        "batch_dir", F.col("position").cast("int").alias("position"), "offer_id", "search_date",
-        "query", "range", F.lit(SOURCE).alias("source"), "saved_at", "payload",
-    )
+    page = J.once(J.offers(F.col("body")), lambda offers: F.when(
+        ~F.exists(offers, lambda e: J.string_id(e["id"]).isNull()), J.first_of_each_id(offers)
+    ))
+    rows = w.select("batch_dir", "search_date", "query", "range", F.lit(SOURCE).alias("source"), "saved_at", F.inline_outer(page))
+    return rows.where(F.length("offer_id") > 0)
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------

@@ -169,7 +169,7 @@ def run_captures_to_bronze(
     def load(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         LW.land_captures(batch, landing_root)
-        B.append_bronze(spark, LW.bronze_rows(LW.winners(batch)), table)
+        B.append_unique(spark, LW.bronze_rows(LW.winners(batch)), table, batch)
         batch.unpersist()
 
     return (
