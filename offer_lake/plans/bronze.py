@@ -21,6 +21,8 @@ from offer_lake.plans.files import add_missing
 from offer_lake.sources import landing
 
 KEY = ["raw_directory_path", "offer_id"]
+#: Batches whose offers one task writes, about.
+TASK_BATCHES = 64
 
 
 def init_bronze(spark: SparkSession, table: str, location: str) -> None:
@@ -66,20 +68,26 @@ def append_bronze(spark: SparkSession, rows: DataFrame, table: str, loaded_at: d
     append_unique(spark, first_per_key(rows), table, rows, loaded_at)
 
 
-def append_unique(spark: SparkSession, rows: DataFrame, table: str, dated: DataFrame, loaded_at: datetime | None = None) -> None:
+def append_unique(
+    spark: SparkSession, rows: DataFrame, table: str, dated: DataFrame, loaded_at: datetime | None = None, together: bool = False,
+) -> None:
     """:func:`append_bronze` for rows that hold no key twice, whose payloads then need no grouping.
 
-    ``dated`` has every ``search_date`` of the rows, and may have more.
+    ``dated`` has every ``search_date`` of the rows, and may have more.  Rows
+    of a date that lie ``together`` in few tasks are written by these tasks
+    when nothing is stored for any of the dates.
     """
     conformed = conform_bronze(rows, loaded_at)
     # Named dates let Spark see how little is stored for them: nothing, when
     # a day is loaded first, and then no payload is shuffled to find new keys.
     dates = [row.search_date for row in dated.select("search_date").distinct().collect()]
     existing = spark.table(table).where(F.col("search_date").isin(dates)).select(*KEY, "search_date")
-    fresh = conformed.join(existing, [*KEY, "search_date"], "left_anti")
-    # Rebalance groups rows by date for few files per partition, and lets
-    # adaptive execution split a date that holds a large share of the rows.
-    fresh = fresh.hint("rebalance", "search_date")
+    if together and existing.isEmpty():
+        fresh = conformed
+    else:
+        # Rebalance groups rows by date for few files per partition, and lets
+        # adaptive execution split a date that holds a large share of the rows.
+        fresh = conformed.join(existing, [*KEY, "search_date"], "left_anti").hint("rebalance", "search_date")
     fresh.select(*[c for c, _ in schemas.BRONZE_COLUMNS]).write.insertInto(table)
     spark.catalog.refreshTable(table)
 
@@ -132,7 +140,8 @@ def load_batches(
     place = session.qualified(spark, root)
     known = spark.table(ledger).where(F.col("root") == place).select("batch_dir", "version", "reason").distinct()
     fresh = listed if reread else listed.join(known, ["batch_dir", "version"], "left_anti")
-    batches = landing.check_batches(fresh, root).checkpoint()
+    # Only verdicts are kept: the texts would be written once more, and valid batches are read again instead.
+    batches = landing.check_batches(fresh, root).select("dir", "reason").checkpoint()
     read = batches.select(F.col("dir").alias("batch_dir"), "reason").join(listed, "batch_dir")
     unchanged = listed.join(known, ["batch_dir", "version"]).join(read, "batch_dir", "left_anti")
     # Written down before the ledger grows, so that the result stays what this run found.
@@ -143,7 +152,9 @@ def load_batches(
         raise ValueError(f"landing batches rejected; see the table {report}")
     if batches.isEmpty():
         return rejected
-    append_unique(spark, landing.first_offer_rows(batches), table, batches.select(landing.path_date()), loaded_at)
+    valid = batches.where("reason is null").select(F.col("dir").alias("batch_dir"))
+    rows = landing.first_offer_rows(landing.read_valid_batches(valid, root, -(-valid.count() // TASK_BATCHES)))
+    append_unique(spark, rows, table, batches.select(landing.path_date()), loaded_at, together=True)
     # Last, so that a load that was stopped reads its batches again.
     loaded = F.lit(loaded_at or datetime.now(timezone.utc)).cast("timestamp")
     entries = read.select(F.lit(place).alias("root"), "batch_dir", "version", "reason", loaded.alias("loaded_at"))

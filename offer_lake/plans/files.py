@@ -92,13 +92,14 @@ def write_files(df: DataFrame, root: str, path_col: str = "file_path", content_c
 READ_BYTES = 8 << 20
 
 
-def read_documents(files: DataFrame, root: str, names: Sequence[str]) -> DataFrame:
+def read_documents(files: DataFrame, root: str, names: Sequence[str], neighbours: int | None = None) -> DataFrame:
     """One row per folder ``dir`` of ``files`` (dir, name), with the text of each of its files.
 
     The text of ``response.json`` stands in the column ``response``, and so
     on for all ``names``; it is null where ``files`` does not list the file.
     One task reads all files of a folder, so only names are shuffled, and
-    folders are dealt evenly over tasks.
+    folders are dealt evenly over tasks, or in order of their paths over
+    ``neighbours`` tasks.
     """
     columns = [name.rsplit(".", 1)[0] for name in names]
     schema = pa.schema([("dir", pa.string()), *[(column, pa.binary()) for column in columns]])
@@ -121,8 +122,11 @@ def read_documents(files: DataFrame, root: str, names: Sequence[str]) -> DataFra
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folders = files.repartition(tasks, "dir").groupBy("dir").agg(F.collect_set("name").alias("names"))
+    if neighbours is None:
+        dealt = files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "dir")
+    else:
+        dealt = files.repartitionByRange(max(neighbours, 1), "dir")
+    folders = dealt.groupBy("dir").agg(F.collect_set("name").alias("names"))
     found = folders.mapInArrow(read, ", ".join(["dir string", *[f"{column} binary" for column in columns]]))
     return found.select("dir", *[F.col(column).cast("string").alias(column) for column in columns])
 

@@ -133,10 +133,21 @@ def checked_batches(spark: SparkSession, root: str, dates: Sequence[str] | None
     return check_files(batch_files(spark, root, dates), root)
 
 
+def _both_files(batches: DataFrame) -> DataFrame:
+    return batches.select(F.col("batch_dir").alias("dir"), F.explode(F.array(F.lit(RESPONSE), F.lit(METADATA))).alias("name"))
+
+
 def check_batches(batches: DataFrame, root: str) -> DataFrame:
     """Like :func:`checked_batches` for the complete batch directories ``batch_dir`` alone."""
-    files = batches.select(F.col("batch_dir").alias("dir"), F.explode(F.array(F.lit(RESPONSE), F.lit(METADATA))).alias("name"))
-    return check_files(files, root)
+    return check_files(_both_files(batches), root)
+
+
+def read_valid_batches(batches: DataFrame, root: str, tasks: int) -> DataFrame:
+    """Like :func:`check_batches` for directories known to be valid, read in order of their paths by ``tasks`` tasks.
+
+    So a search date lies in few tasks.
+    """
+    return read_documents(_both_files(batches), root, (RESPONSE, METADATA), tasks).withColumn("reason", F.lit(None).cast("string"))
 
 
 def check_files(files: DataFrame, root: str) -> DataFrame:

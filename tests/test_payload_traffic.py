@@ -40,3 +40,21 @@ def test_first_load_of_a_day_finds_new_keys_without_repeats(spark, tmp_root):
     for _ in range(2):
         B.append_unique(spark, rows, table, rows)
     assert sorted(r.offer_id for r in spark.table(table).collect()) == ["A", "B"]
+
+
+def stored_bytes(folder):
+    return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+
+def test_loading_keeps_no_second_copy_of_the_texts(spark, tmp_root):
+    session.prepare(spark)
+    day = [capture(i, query=f"q{i}", body_text=body(offer(f"A{i}", description="long text " * 50_000))) for i in range(4)]
+    LW.land_captures(captures_df(spark, day), tmp_root + "/z")
+    kept = session.ensure_checkpoint_dir(spark).removeprefix("file:")
+    before = stored_bytes(kept)
+    table = f"copies_{os.path.basename(tmp_root).replace('-', '_')}.offers"
+    assert B.load_bronze(spark, tmp_root, table, tmp_root + "-lake").isEmpty()
+    assert sorted(r.offer_id for r in spark.table(table).collect()) == ["A0", "A1", "A2", "A3"]
+    assert stored_bytes(kept) - before < 500_000
+    dates = os.path.join(tmp_root + "-lake", table.split(".")[0] + ".db", "offers")
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(dates) for name in names) == 1
