@@ -194,13 +194,14 @@ def backfill_by_month(
 def export_bronze_jsonl(bronze: DataFrame, path: str) -> None:
     """One compact JSON line per offer, in folders ``search_date=D``.
 
-    Only the exported dates are replaced (dynamic partition overwrite).
+    Only the exported dates are replaced (dynamic partition overwrite).  Each
+    task writes the rows it reads: the stored table lies in files by date, so
+    no payload has to move for few files per folder.
     """
     # Payloads are compact JSON text already: one line each.
     lines = bronze.select(F.col("payload").alias("value"), "search_date")
     (
-        lines.hint("rebalance", "search_date")
-        .write.mode("overwrite")
+        lines.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("search_date")
         .text(path)

@@ -58,3 +58,11 @@ def test_loading_keeps_no_second_copy_of_the_texts(spark, tmp_root):
     assert stored_bytes(kept) - before < 500_000
     dates = os.path.join(tmp_root + "-lake", table.split(".")[0] + ".db", "offers")
     assert sum(name.endswith(".parquet") for _, _, names in os.walk(dates) for name in names) == 1
+
+
+def test_export_writes_rows_where_they_are_read(spark, tmp_root):
+    bronze = spark.range(0, 4, 1, 2).selectExpr("concat('{\"id\":\"', id, '\"}') as payload", "date'2026-06-01' as search_date")
+    for _ in range(2):
+        B.export_bronze_jsonl(bronze, tmp_root + "/export")
+    assert sorted(r.offer_id for r in B.read_export(spark, tmp_root + "/export").collect()) == ["0", "1", "2", "3"]
+    assert sum(name.startswith("part-") for name in os.listdir(tmp_root + "/export/search_date=2026-06-01")) == 2
