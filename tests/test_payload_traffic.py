@@ -7,6 +7,7 @@ import pyarrow as pa
 from offer_lake import session
 from offer_lake.plans import bronze as B
 from offer_lake.plans import landing_writer as LW
+from offer_lake.plans.recovery import lost_sightings
 from offer_lake.sources import landing as L
 from tests.helpers import body, capture, captures_df, offer
 
@@ -66,3 +67,15 @@ def test_export_writes_rows_where_they_are_read(spark, tmp_root):
         B.export_bronze_jsonl(bronze, tmp_root + "/export")
     assert sorted(r.offer_id for r in B.read_export(spark, tmp_root + "/export").collect()) == ["0", "1", "2", "3"]
     assert sum(name.startswith("part-") for name in os.listdir(tmp_root + "/export/search_date=2026-06-01")) == 2
+
+
+def test_payloads_are_fetched_for_lost_sightings_only(spark, tmp_root):
+    session.prepare(spark)
+    page = captures_df(spark, [capture(1, body_text=body(offer("A"), offer("B"), offer("B", intitule="again")))])
+    landed = LW.land_captures(page, tmp_root)
+    bronze = LW.bronze_rows(LW.winners(page)).where("offer_id = 'A'").withColumnRenamed("batch_dir", "raw_directory_path")
+    lost = lost_sightings(page.union(page), landed, bronze)
+    assert [(r.offer_id, r.reason, "again" in r.payload) for r in lost.collect()] == [("B", "rejected", False)]
+    plan = lost._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    grouped = next(i for i, line in enumerate(plan) if "min_by" in line)
+    assert "Join LeftSemi" in "".join(plan[grouped:])
