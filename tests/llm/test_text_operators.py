@@ -2,6 +2,7 @@
 
 import collections
 import os
+import tracemalloc
 import re
 import zlib
 
@@ -21,7 +22,7 @@ from offer_lake.llm.source_mixing import fill_targets, mix_sources
 from offer_lake.llm.token_counts import UnigramCounter, count_tokens, load_model, load_pieces
 from offer_lake.llm.token_files import read_token_files, write_token_files
 from offer_lake.llm.vector_dedup import audit_recall, near_duplicate_vectors
-from offer_lake.llm.word_bpe import default_tokenizer
+from offer_lake.llm.word_bpe import WordBpe, default_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DDL = "doc_id long, text string, lang string, source string, n_chars long, extra string"
@@ -304,3 +305,20 @@ def test_very_long_lines_and_words(spark, tmp_root):
     coded = encode_and_decode(long_texts, ship_lexicon(long_texts)).where("doc_id = 2").first()
     assert coded.token_ids == library.encode(rows[1][1], add_special_tokens=False).ids
     assert quality_rules(spark.createDataFrame(rows[:1], DDL), fit_quality(long_texts, spark.createDataFrame([], "doc_id long, quality int"))).first().word_chars == 300_000
+
+
+def test_encoder_remembers_words_only_and_gets_texts_a_few_megabytes_at_a_time(docs):
+    bpe = WordBpe(default_tokenizer())
+    letters = str.maketrans("0123456789", "abcdefghij")
+    text = " ".join(f"x{i}".translate(letters) for i in range(40_000)).encode()
+    tracemalloc.start()
+    try:
+        bpe.encode_texts([text])
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert len(bpe.words) == 40_000 and held < 200 * 40_000, held
+    conf = docs.sparkSession.conf
+    conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    encode_and_decode(docs, "never opened")
+    assert conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "8m"
