@@ -307,6 +307,24 @@ def test_very_long_lines_and_words(spark, tmp_root):
     assert quality_rules(spark.createDataFrame(rows[:1], DDL), fit_quality(long_texts, spark.createDataFrame([], "doc_id long, quality int"))).first().word_chars == 300_000
 
 
+def test_encoder_looks_up_every_distinct_word_once():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, word, default=None):
+            self.lookups += 1
+            return super().get(word, default)
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+    bpe = WordBpe(default_tokenizer())
+    bpe.words = Counted()
+    bpe.encode_texts([b"many words " * 1000, b"", b"many more"])
+    assert bpe.words.lookups <= 4  # many, words, more and the nothing after a last space
+
+
 def test_encoder_remembers_words_only_and_gets_texts_a_few_megabytes_at_a_time(docs):
     bpe = WordBpe(default_tokenizer())
     letters = str.maketrans("0123456789", "abcdefghij")
