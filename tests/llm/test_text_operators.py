@@ -19,6 +19,7 @@ from offer_lake.llm.positive_unlabelled import fit_positive_unlabelled, score_qu
 from offer_lake.llm.quality_rules import fit_quality, quality_rules
 from offer_lake.llm.simhash import BLOCK_SIZE, linked_in_shard, simhash_groups
 from offer_lake.llm.source_mixing import fill_targets, mix_sources
+from offer_lake.llm.texts import kept_in_worker
 from offer_lake.llm.token_counts import UnigramCounter, count_tokens, load_model, load_pieces
 from offer_lake.llm.token_files import read_token_files, write_token_files
 from offer_lake.llm.vector_dedup import audit_recall, near_duplicate_vectors
@@ -307,6 +308,15 @@ def test_very_long_lines_and_words(spark, tmp_root):
     assert quality_rules(spark.createDataFrame(rows[:1], DDL), fit_quality(long_texts, spark.createDataFrame([], "doc_id long, quality int"))).first().word_chars == 300_000
 
 
+def test_memory_used_to_make_a_model_is_given_back(monkeypatch):
+    returned = []
+    monkeypatch.setattr("offer_lake.llm.texts.gc.collect", lambda: returned.append("model" in made))
+    made = []
+    for _ in range(2):
+        kept_in_worker("made for a test", "key", lambda: made.append("model"))
+    assert made == ["model"] and returned[-1:] == [True]
+
+
 def test_encoder_looks_up_every_distinct_word_once():
     class Counted(dict):
         lookups = 0
