@@ -18,7 +18,7 @@ from offer_lake.llm.line_dedup import remove_repeated_lines
 from offer_lake.llm.positive_unlabelled import fit_positive_unlabelled, score_quality
 from offer_lake.llm.quality_rules import fit_quality, quality_rules
 from offer_lake.llm.simhash import BLOCK_SIZE, linked_in_shard, simhash_groups
-from offer_lake.llm.source_mixing import fill_targets, mix_sources
+from offer_lake.llm.source_mixing import BLOCK_WORDS, fill_targets, mix_sources, shard_blocks
 from offer_lake.llm.texts import kept_in_worker
 from offer_lake.llm.token_counts import UnigramCounter, count_tokens, load_model, load_pieces
 from offer_lake.llm.token_files import read_token_files, write_token_files
@@ -165,6 +165,32 @@ def test_mix_meets_targets_and_never_takes_a_document_thrice(spark):
     assert sorted(mixed) == sorted(mix_sources(frame).collect())
 
 
+def test_mix_holds_the_texts_of_all_drawn_blocks(spark):
+    rows = [(i % 250 or None, "\n ".join(f"{'abc'[i % 3]}{i % 250}x{k}" for k in range(i % 90)), None if i % 3 == 2 else "ab"[i % 3]) for i in range(300)]
+    rows += rows[:40]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).cache()
+    mixed = mix.collect()
+    assert collections.Counter((r.doc_id, r.source, r.size) for r in mixed) == collections.Counter((i, s, len(t.split())) for i, t, s in rows)
+    texts = {(i, s, len(t.split())): t for i, t, s in rows}
+    for row in mixed:
+        assert sum(len(p.text.split()) for p in row.passages) == row.taken
+        assert all(p.text in texts[row.doc_id, row.source, row.size] for p in row.passages)
+    blocks = shard_blocks(mix).collect()
+    assert sum(len(b.text.split()) for b in blocks) == sum(r.taken for r in mixed)
+    sources = {r.source: r for r in mixed}
+    for source, row in sources.items():
+        drawn = [b for b in blocks if b.source == source]
+        assert sorted(b.draw for b in drawn) == list(range(len(drawn)))
+        count = -(-row.source_size // BLOCK_WORDS)
+        assert len(drawn) == round(row.target / row.source_size * count)
+        short = [b for b in drawn if len(b.text.split()) != BLOCK_WORDS]
+        assert len(short) <= 2 and all(len(b.text.split()) == row.source_size % BLOCK_WORDS for b in short)
+        first = [b.text for b in drawn if b.draw < count]
+        if len(first) == count:  # every word of the source is read once before any is read again
+            words = collections.Counter(word for text in first for word in text.split())
+            assert words == collections.Counter(word for _, text, s in rows if s == source for word in text.split())
+
+
 def test_languages_and_quality_on_held_out_texts(spark, sf001):
     documents = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
